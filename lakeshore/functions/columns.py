@@ -132,3 +132,13 @@ def add_interval(ts: Column | str, amount: int, unit: str) -> Column:
 def load_time(at=None) -> Column:
     """One load timestamp for every row of a run (the query start by default)."""
     return F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
+
+
+def exact_mean(c: Column | str) -> Column:
+    """Mean of the non-NULL values as a double, from an exact decimal sum.
+
+    Unlike a running double sum, the result does not depend on the order in
+    which partitions are combined. NULL when there are no values.
+    """
+    c = _col(c)
+    return F.try_divide(F.sum(c.cast(MONEY)).cast("double"), F.count(c).cast("double"))

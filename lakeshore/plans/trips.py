@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore import schemas, session
-from lakeshore.functions.columns import (MONEY, payment_description, surrogate_key,
+from lakeshore.functions.columns import (MONEY, PAYMENT_DESCRIPTIONS, exact_mean,
+                                         payment_description, surrogate_key,
                                          truncate_wall_clock)
 from lakeshore.operators import quality
 from lakeshore.operators.relational import first_per_key, union_common, union_tagged
@@ -107,7 +108,7 @@ def fact_trips(green_staged: DataFrame, yellow_staged: DataFrame, dim_zones: Dat
 
 
 def _double_mean(c: str):
-    return F.avg(F.col(c).cast("double"))
+    return exact_mean(c)
 
 
 def monthly_zone_revenue(fact: DataFrame) -> DataFrame:
@@ -356,3 +357,190 @@ def hourly_revenue_by_zone_report(spark: SparkSession, data_dir: str,
 def register_zone_table(spark: SparkSession, path: str, name: str = "taxi_zones") -> DataFrame:
     """Register zone lookup files as a catalog table without copying them."""
     return register_table(spark, name, path)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (registered as views under their own
+# names) that state what the models return; the tests compare each model with them.
+
+def _money_sql(c: str) -> str:
+    return f"CAST({c} AS DECIMAL(38,9))"
+
+
+def _staged_sql(table: str, schema, prefix: str) -> str:
+    pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
+    others = [f.name for f in schema.fields if f.name not in ("VendorID", pickup)]
+    order = ", ".join(f"{c} ASC NULLS LAST" for c in others)
+    green = "trip_type" in schema.fieldNames()
+    payment = " ".join(f"WHEN {k} THEN '{v}'" for k, v in PAYMENT_DESCRIPTIONS.items())
+    return f"""
+SELECT md5(CAST(VendorID AS VARCHAR) || '-' || strftime({pickup}, '%Y-%m-%d %H:%M:%S')) AS tripid,
+       VendorID AS vendorid, RatecodeID AS ratecodeid, PULocationID AS pickup_locationid,
+       DOLocationID AS dropoff_locationid, {pickup} AS pickup_datetime,
+       {dropoff} AS dropoff_datetime, store_and_fwd_flag, passenger_count,
+       {_money_sql('trip_distance')} AS trip_distance,
+       {'trip_type' if green else '1'} AS trip_type,
+       {_money_sql('fare_amount')} AS fare_amount, {_money_sql('extra')} AS extra,
+       {_money_sql('mta_tax')} AS mta_tax, {_money_sql('tip_amount')} AS tip_amount,
+       {_money_sql('tolls_amount')} AS tolls_amount,
+       {_money_sql('ehail_fee' if green else '0')} AS ehail_fee,
+       {_money_sql('improvement_surcharge')} AS improvement_surcharge,
+       {_money_sql('total_amount')} AS total_amount, payment_type,
+       CASE payment_type {payment} END AS payment_type_description,
+       {_money_sql('congestion_surcharge')} AS congestion_surcharge
+FROM (SELECT *, row_number() OVER (PARTITION BY VendorID, {pickup} ORDER BY {order}) AS rn
+      FROM {table} WHERE VendorID IS NOT NULL) AS ranked
+WHERE rn = 1"""
+
+
+STAGED_YELLOW_TRIPS_SQL = _staged_sql("yellow_trips", schemas.YELLOW_TRIPS, "tpep")
+STAGED_GREEN_TRIPS_SQL = _staged_sql("green_trips", schemas.GREEN_TRIPS, "lpep")
+
+ZONE_SEED_SQL = "SELECT locationid, borough, zone, service_zone FROM taxi_zones"
+
+DIM_ZONES_SQL = """
+SELECT locationid, borough, zone, replace(service_zone, 'Boro', 'Green') AS service_zone
+FROM taxi_zones"""
+
+FACT_TRIPS_SQL = f"""
+WITH trips AS (
+  SELECT *, 'Green' AS service_type FROM ({STAGED_GREEN_TRIPS_SQL}) AS g
+  UNION ALL
+  SELECT *, 'Yellow' AS service_type FROM ({STAGED_YELLOW_TRIPS_SQL}) AS y),
+known AS (SELECT * FROM ({DIM_ZONES_SQL}) AS d WHERE borough IS DISTINCT FROM 'Unknown')
+SELECT t.tripid, t.vendorid, t.service_type, t.ratecodeid, t.pickup_locationid,
+       pu.borough AS pickup_borough, pu.zone AS pickup_zone, t.dropoff_locationid,
+       dz.borough AS dropoff_borough, dz.zone AS dropoff_zone, t.pickup_datetime,
+       t.dropoff_datetime, t.store_and_fwd_flag, t.passenger_count, t.trip_distance, t.trip_type,
+       t.fare_amount, t.extra, t.mta_tax, t.tip_amount, t.tolls_amount, t.ehail_fee,
+       t.improvement_surcharge, t.total_amount, t.payment_type, t.payment_type_description,
+       t.congestion_surcharge
+FROM trips t
+JOIN known pu ON t.pickup_locationid = pu.locationid
+JOIN known dz ON t.dropoff_locationid = dz.locationid"""
+
+MONTHLY_ZONE_REVENUE_SQL = f"""
+SELECT pickup_zone AS revenue_zone, date_trunc('month', pickup_datetime) AS revenue_month,
+       service_type,
+       sum(fare_amount) AS revenue_monthly_fare, sum(extra) AS revenue_monthly_extra,
+       sum(mta_tax) AS revenue_monthly_mta_tax, sum(tip_amount) AS revenue_monthly_tip_amount,
+       sum(tolls_amount) AS revenue_monthly_tolls_amount,
+       sum(ehail_fee) AS revenue_monthly_ehail_fee,
+       sum(improvement_surcharge) AS revenue_monthly_improvement_surcharge,
+       sum(total_amount) AS revenue_monthly_total_amount,
+       sum(congestion_surcharge) AS revenue_monthly_congestion_surcharge,
+       count(tripid) AS total_monthly_trips,
+       CAST(sum(CAST(passenger_count AS DECIMAL(38,9))) AS DOUBLE) / count(passenger_count) AS avg_montly_passenger_count,
+       CAST(sum(CAST(trip_distance AS DECIMAL(38,9))) AS DOUBLE) / count(trip_distance) AS avg_montly_trip_distance
+FROM ({FACT_TRIPS_SQL}) AS fact
+GROUP BY 1, 2, 3"""
+
+FACT_TRIPID_DUPLICATES_SQL = f"""
+SELECT tripid, count(*) AS occurrences FROM ({FACT_TRIPS_SQL}) AS fact
+WHERE tripid IS NOT NULL GROUP BY tripid HAVING count(*) > 1"""
+
+TRIP_ZONE_ORPHANS_SQL = f"""
+WITH staged AS (
+  SELECT 'Green' AS service_type, * FROM ({STAGED_GREEN_TRIPS_SQL}) AS g
+  UNION ALL
+  SELECT 'Yellow' AS service_type, * FROM ({STAGED_YELLOW_TRIPS_SQL}) AS y),
+roles AS (
+  SELECT service_type, 'pickup' AS role, pickup_locationid AS locationid FROM staged
+  UNION ALL
+  SELECT service_type, 'dropoff' AS role, dropoff_locationid AS locationid FROM staged)
+SELECT service_type, role, locationid, count(*) AS trips FROM roles
+WHERE locationid IS NOT NULL AND locationid NOT IN (SELECT locationid FROM taxi_zones)
+GROUP BY 1, 2, 3"""
+
+PAYMENT_TYPE_VIOLATIONS_SQL = f"""
+WITH staged AS (
+  SELECT 'Green' AS service_type, * FROM ({STAGED_GREEN_TRIPS_SQL}) AS g
+  UNION ALL
+  SELECT 'Yellow' AS service_type, * FROM ({STAGED_YELLOW_TRIPS_SQL}) AS y)
+SELECT service_type, payment_type, count(*) AS trips FROM staged
+WHERE payment_type IS NOT NULL AND payment_type NOT IN (1, 2, 3, 4, 5, 6)
+GROUP BY 1, 2"""
+
+
+def _model_test_sql(model: str, staged: str) -> str:
+    severity_dropoff = "error" if model == "stg_green_trips" else "warn"
+    return f"""
+SELECT '{model}' AS model, 'unique' AS test, 'tripid' AS column_name, 'warn' AS severity,
+       (SELECT count(*) FROM (SELECT tripid FROM ({staged}) s WHERE tripid IS NOT NULL
+        GROUP BY tripid HAVING count(*) > 1) d) AS failures
+UNION ALL
+SELECT '{model}', 'not_null', 'tripid', 'warn',
+       (SELECT count(*) FROM ({staged}) s WHERE tripid IS NULL)
+UNION ALL
+SELECT '{model}', 'relationships', 'pickup_locationid', 'warn',
+       (SELECT count(*) FROM ({staged}) s WHERE pickup_locationid IS NOT NULL
+        AND pickup_locationid NOT IN (SELECT locationid FROM taxi_zones))
+UNION ALL
+SELECT '{model}', 'relationships', 'dropoff_locationid', '{severity_dropoff}',
+       (SELECT count(*) FROM ({staged}) s WHERE dropoff_locationid IS NOT NULL
+        AND dropoff_locationid NOT IN (SELECT locationid FROM taxi_zones))
+UNION ALL
+SELECT '{model}', 'accepted_values', 'payment_type', 'warn',
+       (SELECT count(DISTINCT payment_type) FROM ({staged}) s WHERE payment_type IS NOT NULL
+        AND payment_type NOT IN (1, 2, 3, 4, 5, 6))"""
+
+
+TRIP_MODEL_TESTS_SQL = f"""
+SELECT model, test, column_name, severity, failures,
+       CASE WHEN failures = 0 THEN 'pass' ELSE severity END AS status
+FROM ({_model_test_sql('stg_green_trips', STAGED_GREEN_TRIPS_SQL)}
+      UNION ALL {_model_test_sql('stg_yellow_trips', STAGED_YELLOW_TRIPS_SQL)}
+      UNION ALL
+      SELECT 'monthly_zone_revenue', 'not_null', 'revenue_monthly_total_amount', 'error',
+             (SELECT count(*) FROM ({MONTHLY_ZONE_REVENUE_SQL}) m
+              WHERE revenue_monthly_total_amount IS NULL)) AS t"""
+
+SERVICE_UNION_COMMON_SQL = """
+SELECT VendorID, lpep_pickup_datetime AS pickup_datetime, lpep_dropoff_datetime AS dropoff_datetime,
+       store_and_fwd_flag, RatecodeID, PULocationID, DOLocationID, passenger_count, trip_distance,
+       fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount,
+       payment_type, congestion_surcharge, 'green' AS service_type
+FROM green_trips
+UNION ALL
+SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime, store_and_fwd_flag, RatecodeID,
+       PULocationID, DOLocationID, passenger_count, trip_distance, fare_amount, extra, mta_tax,
+       tip_amount, tolls_amount, improvement_surcharge, total_amount, payment_type,
+       congestion_surcharge, 'yellow'
+FROM yellow_trips"""
+
+TRIPS_PER_SERVICE_SQL = f"""
+SELECT service_type, count(*) AS count FROM ({SERVICE_UNION_COMMON_SQL}) u GROUP BY 1"""
+
+MONTHLY_REVENUE_BY_ZONE_ID_SQL = f"""
+SELECT PULocationID AS revenue_zone, date_trunc('month', pickup_datetime) AS revenue_month,
+       service_type,
+       sum({_money_sql('fare_amount')}) AS revenue_monthly_fare,
+       sum({_money_sql('extra')}) AS revenue_monthly_extra,
+       sum({_money_sql('mta_tax')}) AS revenue_monthly_mta_tax,
+       sum({_money_sql('tip_amount')}) AS revenue_monthly_tip_amount,
+       sum({_money_sql('tolls_amount')}) AS revenue_monthly_tolls_amount,
+       sum({_money_sql('improvement_surcharge')}) AS revenue_monthly_improvement_surcharge,
+       sum({_money_sql('total_amount')}) AS revenue_monthly_total_amount,
+       sum({_money_sql('congestion_surcharge')}) AS revenue_monthly_congestion_surcharge,
+       CAST(sum(CAST(passenger_count AS DECIMAL(38,9))) AS DOUBLE) / count(passenger_count) AS avg_montly_passenger_count,
+       CAST(sum(CAST(trip_distance AS DECIMAL(38,9))) AS DOUBLE) / count(trip_distance) AS avg_montly_trip_distance
+FROM ({SERVICE_UNION_COMMON_SQL}) u
+GROUP BY 1, 2, 3"""
+
+HOURLY_REVENUE_BY_ZONE_SQL = f"""
+WITH g AS (
+  SELECT date_trunc('hour', lpep_pickup_datetime) AS hour, PULocationID AS zone,
+         sum({_money_sql('total_amount')}) AS amount, count(*) AS number_records
+  FROM green_trips WHERE lpep_pickup_datetime >= TIMESTAMP '2020-01-01 00:00:00' GROUP BY 1, 2),
+y AS (
+  SELECT date_trunc('hour', tpep_pickup_datetime) AS hour, PULocationID AS zone,
+         sum({_money_sql('total_amount')}) AS amount, count(*) AS number_records
+  FROM yellow_trips WHERE tpep_pickup_datetime >= TIMESTAMP '2020-01-01 00:00:00' GROUP BY 1, 2),
+j AS (
+  SELECT coalesce(g.hour, y.hour) AS hour, coalesce(g.zone, y.zone) AS zone,
+         g.amount AS green_amount, g.number_records AS green_number_records,
+         y.amount AS yellow_amount, y.number_records AS yellow_number_records
+  FROM g FULL OUTER JOIN y ON g.hour = y.hour AND g.zone = y.zone)
+SELECT j.hour, z.locationid AS zone_id, j.green_amount, j.green_number_records, j.yellow_amount,
+       j.yellow_number_records, z.borough, z.zone AS zone_name, z.service_zone
+FROM j JOIN taxi_zones z ON j.zone = z.locationid"""

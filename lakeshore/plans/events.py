@@ -320,8 +320,8 @@ HOURLY_TABLE_SCHEMA = StructType(schemas.FLAT_EVENT.fields + [StructField("sourc
 
 def event_hourly_backfill(spark: SparkSession, data_dir: str, first_hour: datetime | None = None,
                           last_hour: datetime | None = None) -> DataFrame:
-    """Backfill the archive's hours into table ``github_data_hourly`` and return it."""
-    path = session.table_location(spark, "github_data_hourly")
+    """Backfill the archive's hours into a fresh hour-partitioned table and return it."""
+    path = session.run_location(spark, "github_data_hourly")
     hourly_backfill(_archive(spark, data_dir), path, first_hour, last_hour)
     return spark.read.schema(HOURLY_TABLE_SCHEMA).parquet(path)
 

@@ -146,7 +146,8 @@ def monthly_backfill(trips: DataFrame, ts: str, path: str, first: str, last: str
 
 
 def _backfill_job(spark, trips, ts, name, first, last, files):
-    path = session.table_location(spark, name)
+    # Each call loads into its own table folder, so the result is exactly this run's load.
+    path = session.run_location(spark, name)
     monthly_backfill(trips, ts, path, first, last, files)
     return register_table(spark, name, path, partitioned=True)
 

@@ -97,10 +97,39 @@ def id_checks(clean: DataFrame) -> DataFrame:
     return dupes.unionByName(nulls)
 
 
+def latest_order():
+    """Newest first (NULL timestamps last), then id."""
+    return [F.col("created_at_timestamp").desc_nulls_last(), F.col("id").asc_nulls_last()]
+
+
 def latest(clean: DataFrame, n: int = 1_000_000) -> DataFrame:
-    """The newest ``n`` rows: created_at_timestamp descending (NULL last), then id."""
-    return top_k(clean, n, [F.col("created_at_timestamp").desc_nulls_last(),
-                            F.col("id").asc_nulls_last()])
+    """The newest ``n`` rows: created_at_timestamp descending (NULL last), then id.
+
+    Two phases keep wide rows out of the top-n heaps: the top ``n`` of the
+    narrow sort key gives the key of the n-th row (one row reaches the driver);
+    only rows at or before that key are kept, and the final top-n runs over
+    about ``n`` rows.
+    """
+    keys = clean.select("created_at_timestamp", "id")
+    cutoff = (top_k(keys, n, latest_order())
+              .orderBy(F.col("created_at_timestamp").asc_nulls_first(), F.col("id").desc_nulls_first())
+              .limit(1).collect())
+    if not cutoff:
+        return clean.limit(0)
+    ts, last_id = cutoff[0]
+    ts_col, id_col = F.col("created_at_timestamp"), F.col("id")
+    if ts is None and last_id is None:
+        return top_k(clean, n, latest_order())
+    if ts is None:
+        # the cut falls among rows without a timestamp, which sort last
+        within = ts_col.isNotNull() | (id_col.isNotNull() & (id_col <= F.lit(last_id)))
+    else:
+        at_cut = ts_col == F.lit(ts)
+        within = (ts_col > F.lit(ts)) | (at_cut & (id_col.isNull() if last_id is None else
+                                                   (id_col.isNotNull() & (id_col <= F.lit(last_id)))))
+        if last_id is None:
+            within = (ts_col > F.lit(ts)) | at_cut
+    return top_k(clean.where(within), n, latest_order())
 
 
 def pushes(flat: DataFrame) -> DataFrame:

@@ -172,3 +172,15 @@ def test_top_destination_keeps_ties(spark):
     df = spark.createDataFrame([(1,), (1,), (2,), (2,), (3,)], "d int")
     got = sorted((r.d, r["count"]) for r in rows_at_max(count_by(df, ["d"]), "count").collect())
     assert got == [(1, 2), (2, 2)]
+
+
+def test_latest_matches_a_full_sort(spark):
+    base = dt.datetime(2026, 3, 1)
+    data = [(str(i % 7), base + dt.timedelta(minutes=i % 5)) for i in range(30)]
+    data += [("x", None), (None, None), (None, base), ("3", base + dt.timedelta(minutes=4))]
+    df = spark.createDataFrame(data, "id string, created_at_timestamp timestamp")
+    order = events.latest_order()
+    for n in (1, 3, 7, 12, 31, 33, 34, 50):
+        want = [tuple(r) for r in df.orderBy(*order).collect()][:n]
+        got = [tuple(r) for r in events.latest(df, n).collect()]
+        assert got == want, n

@@ -114,3 +114,8 @@ def read_jdbc(spark: SparkSession, url: str, table: str, properties: Mapping[str
                   .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
                   .option("numPartitions", str(num_partitions or 8)))
     return reader.load()
+
+
+def with_file_name(df: DataFrame, name: str = "source_file") -> DataFrame:
+    """Add the name of the file each row was read from (for period-per-file loads)."""
+    return df.withColumn(name, F.col("_metadata.file_name"))

@@ -20,7 +20,7 @@ from lakeshore.functions.columns import (MONEY, PAYMENT_DESCRIPTIONS, exact_mean
 from lakeshore.operators import quality
 from lakeshore.operators.relational import first_per_key, union_common, union_tagged
 from lakeshore.sources.readers import bind_by_name, read_table
-from lakeshore.sources.writers import register_table, replace_table, write_parquet
+from lakeshore.sources.writers import materialize, register_table, replace_table, write_parquet
 
 ACCEPTED_PAYMENT_TYPES = [1, 2, 3, 4, 5, 6]
 
@@ -284,7 +284,11 @@ def trip_model_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     the report to fail the run when an error-severity test fails.
     """
     green, yellow, zones = _inputs(spark, data_dir)
-    green_stg, yellow_stg = stage_green(green), stage_yellow(yellow)
+    # Staged rows feed the fact table and ten tests: store them once so the
+    # deduplicating shuffle runs once per service.
+    green_stg = materialize(stage_green(green), session.checkpoint_location(spark, "stg_green_trips"))
+    yellow_stg = materialize(stage_yellow(yellow),
+                             session.checkpoint_location(spark, "stg_yellow_trips"))
     green_stg.createOrReplaceTempView("stg_green_trips")
     yellow_stg.createOrReplaceTempView("stg_yellow_trips")
     dim = replace_table(zone_dimension(zones), "dim_zones", session.table_location(spark, "dim_zones"))

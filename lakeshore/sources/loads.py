@@ -19,7 +19,10 @@ def backfill(df: DataFrame, path: str, period: Column, period_start: Column,
     overwrite: a period that is loaded again replaces its earlier files, and
     periods outside the run are left as they are. The range predicate is on the
     source timestamp, so Parquet statistics skip data outside the run.
-    ``files_per_period`` spreads each period over at most that many files.
+    ``files_per_period`` spreads each period over at most that many files, each
+    written by its own task; size it as (largest period) / (target file size),
+    since one task writes each file. Without it every task writes its own file
+    per period it holds, which never concentrates a large period in few tasks.
     """
     picked = (df.where((period_start >= F.lit(first_start)) & (period_start < F.lit(end_exclusive)))
                 .withColumn(period_column, period))

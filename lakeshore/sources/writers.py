@@ -75,3 +75,14 @@ def append_table(df: DataFrame, name: str, path: str,
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return register_table(df.sparkSession, name, path, partitioned=bool(partition_by))
+
+
+def materialize(df: DataFrame, location: str) -> DataFrame:
+    """Write ``df`` once as Parquet at ``location`` and return the stored rows.
+
+    Used to cut lineage when one result feeds several later passes, so the
+    work behind it runs once. ``location`` should lie in a folder every
+    executor can reach (see :func:`lakeshore.session.checkpoint_location`).
+    """
+    df.write.mode("errorifexists").parquet(location)
+    return df.sparkSession.read.parquet(location)

@@ -59,6 +59,11 @@ def parse_utc_timestamp(text: Column | str) -> Column:
                   F.try_to_timestamp(text, F.lit(ISO_UTC_FORMAT)))
 
 
+def parse_wall_clock(text: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
+    """Wall-clock (no zone) timestamp of text in ``fmt``; other text gives NULL."""
+    return F.try_to_timestamp(_col(text), F.lit(fmt)).cast("timestamp_ntz")
+
+
 def to_wall_clock(ts: Column) -> Column:
     """A session-zone timestamp as a wall-clock (no zone) timestamp."""
     return ts.cast("timestamp_ntz")

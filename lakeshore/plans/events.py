@@ -8,6 +8,7 @@ native string functions, so no Python runs per row.
 
 from __future__ import annotations
 
+import re
 from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -305,17 +306,17 @@ def ingest_hours(raw: DataFrame, hourly_path: str, table_name: str, table_path:
     table, so loading an hour twice appends it twice. Refuses the whole load
     when an hour holds more than ``max_bad_records`` unreadable lines.
     """
-    report = file_load_report(raw, max_bad_records=max_bad_records)
-    failed = [r.source_file for r in report.where(F.col("status") == "failed")
-              .select("source_file").collect()]
+    report = file_load_report(raw, max_bad_records=max_bad_records).select("source_file", "status")
+    files = report.collect()   # one row per file of this load
+    failed = sorted(r.source_file for r in files if r.status == "failed")
     if failed:
         raise TooManyBadRecords(f"more than {max_bad_records} unreadable lines in: {failed}")
     hourly = flat_events(raw, keep=("source_file",)).withColumn("source_hour", source_hour())
     (hourly.drop("source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_hour").parquet(hourly_path))
-    hours = hourly.select("source_hour").distinct()
-    loaded = (raw.sparkSession.read.parquet(hourly_path)
-              .join(hours, "source_hour", "left_semi").select(*schemas.FLAT_EVENT_COLUMNS))
+    hours = sorted({re.sub(r"\.json\.gz$", "", r.source_file) for r in files})
+    loaded = (raw.sparkSession.read.schema(HOURLY_TABLE_SCHEMA).parquet(hourly_path)
+              .where(F.col("source_hour").isin(hours)).select(*schemas.FLAT_EVENT_COLUMNS))
     return append_table(loaded, table_name, table_path)
 
 

@@ -64,15 +64,20 @@ def _stage(raw: DataFrame, schema, prefix: str) -> DataFrame:
     return trips.select(*[c[name].alias(name) for name in STAGED_COLUMNS])
 
 
-def stage_yellow(raw: DataFrame) -> DataFrame:
+def _capped(df: DataFrame, limit: int | None) -> DataFrame:
+    # An optional row cap for quick trial runs; no cap unless asked for.
+    return df if limit is None else df.limit(limit)
+
+
+def stage_yellow(raw: DataFrame, limit: int | None = None) -> DataFrame:
     """Staged yellow trips: NULL vendors dropped, one row per vendor and pickup second,
     hashed trip key, money as decimal(38,9), payment description; trip_type 1, e-hail fee 0."""
-    return _stage(raw, schemas.YELLOW_TRIPS, "tpep")
+    return _capped(_stage(raw, schemas.YELLOW_TRIPS, "tpep"), limit)
 
 
-def stage_green(raw: DataFrame) -> DataFrame:
+def stage_green(raw: DataFrame, limit: int | None = None) -> DataFrame:
     """Staged green trips, as :func:`stage_yellow` with trip type and e-hail fee from the data."""
-    return _stage(raw, schemas.GREEN_TRIPS, "lpep")
+    return _capped(_stage(raw, schemas.GREEN_TRIPS, "lpep"), limit)
 
 
 def zone_dimension(zones: DataFrame) -> DataFrame:

@@ -97,3 +97,32 @@ def test_hourly_backfill_is_idempotent(spark, sf001, scratch):
     assert spark.read.parquet(path).count() == first
     hours = {r.source_hour for r in spark.read.parquet(path).select("source_hour").distinct().collect()}
     assert hours <= {f"2026-03-01-{h}" for h in range(6)}
+
+
+def test_conversions_round_trip(spark, sf001, scratch):
+    from lakeshore.sources.convert import csv_to_parquet, json_to_parquet
+    from lakeshore.sources.readers import read_csv_inferred, read_csv_untyped
+    zones = read_table(spark, sf001, "taxi_zones")
+    zones.select("zone", "service_zone", "locationid", "borough").write.option("header", True).csv(f"{scratch}/z")
+    back = csv_to_parquet(spark, f"{scratch}/z", f"{scratch}/zp", schemas.TAXI_ZONES, files=2)
+    assert sorted(back.collect()) == sorted(zones.collect())
+    assert len({r[0] for r in back.select(F.input_file_name()).collect()}) <= 2
+    assert read_csv_untyped(spark, f"{scratch}/z").schema["locationid"].dataType.simpleString() == "string"
+    assert read_csv_inferred(spark, f"{scratch}/z").schema["locationid"].dataType.simpleString() == "int"
+    with open(f"{scratch}/e.json", "w") as f:
+        f.write('{"id": "1", "type": "PushEvent", "created_at": "2026-03-01T00:00:00Z", '
+                '"actor": {"id": 5, "login": "a"}, "payload": {"commits": []}}\n')
+        f.write("not json at all\n")   # an unreadable line, made up for the test
+    flat = json_to_parquet(spark, f"{scratch}/e.json", f"{scratch}/ep", schemas.RAW_EVENT,
+                           columns=["id", "actor_id", "payload_commits"], required=["id", "type"],
+                           file_column="source_file")
+    assert [tuple(r) for r in flat.collect()] == [("1", 5, "[]")]
+
+
+def test_wall_clock_parsing_and_staging_cap(spark, sf001):
+    from lakeshore.functions.columns import parse_wall_clock
+    from lakeshore.plans import trips
+    df = spark.createDataFrame([("2021-01-15 23:59:59",), ("junk",), (None,)], "s string")
+    got = [r.t for r in df.select(parse_wall_clock("s").alias("t")).collect()]
+    assert got == [dt.datetime(2021, 1, 15, 23, 59, 59), None, None]
+    assert trips.stage_yellow(read_table(spark, sf001, "yellow_trips"), limit=100).count() == 100

@@ -89,6 +89,16 @@ def test_report(tests: Sequence[DataTest]) -> DataFrame:
     return out
 
 
+def run_outcome(report: DataFrame) -> DataFrame:
+    """One row: 'failed' when an error-severity test failed, else 'passed', with counts."""
+    errors = F.count(F.when(F.col("status") == "error", F.lit(1)))
+    warnings = F.count(F.when(F.col("status") == "warn", F.lit(1)))
+    return report.agg(
+        F.when(errors > 0, F.lit("failed")).otherwise(F.lit("passed")).alias("run_status"),
+        errors.alias("failed_errors"), warnings.alias("warnings"),
+        F.current_timestamp().alias("checked_at"))
+
+
 def assert_passed(report: DataFrame) -> None:
     """Fail the run when an error-severity test has failures (warnings pass)."""
     failed = report.where(F.col("status") == "error").select("model", "test", "column_name").collect()

@@ -19,7 +19,7 @@ from lakeshore.functions.columns import (MONEY, PAYMENT_DESCRIPTIONS, exact_mean
                                          truncate_wall_clock)
 from lakeshore.operators import quality
 from lakeshore.operators.relational import first_per_key, union_common, union_tagged
-from lakeshore.sources.readers import bind_by_name, read_table
+from lakeshore.sources.readers import apply_types, bind_by_name, read_table
 from lakeshore.sources.writers import materialize, register_table, replace_table, write_parquet
 
 ACCEPTED_PAYMENT_TYPES = [1, 2, 3, 4, 5, 6]
@@ -250,10 +250,14 @@ def staged_green_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return stage_green(read_table(spark, data_dir, "green_trips"))
 
 
+# Type overrides of the zone lookup; every other column stays text.
+ZONE_COLUMN_TYPES = {"locationid": "int"}
+
+
 def zone_seed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the zone lookup into the catalog as table ``taxi_zone_lookup``, typed per column."""
     session.prepare(spark)
-    zones = bind_by_name(read_table(spark, data_dir, "taxi_zones"), schemas.TAXI_ZONES)
+    zones = apply_types(read_table(spark, data_dir, "taxi_zones"), ZONE_COLUMN_TYPES)
     return replace_table(zones, "taxi_zone_lookup", session.table_location(spark, "taxi_zone_lookup"))
 
 
@@ -301,7 +305,12 @@ def trip_model_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
                          session.table_location(spark, "fact_trips"))
     mart = replace_table(monthly_zone_revenue(fact), "dm_monthly_zone_revenue",
                          session.table_location(spark, "dm_monthly_zone_revenue"))
-    return quality.test_report(model_tests(green_stg, yellow_stg, zones, mart))
+    report = replace_table(quality.test_report(model_tests(green_stg, yellow_stg, zones, mart)),
+                           "model_test_report", session.table_location(spark, "model_test_report"))
+    # The run's outcome: failed when an error-severity test failed.
+    replace_table(quality.run_outcome(report), "model_test_run",
+                  session.table_location(spark, "model_test_run"))
+    return report
 
 
 def fact_tripid_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,12 +80,16 @@ def read_seed(spark: SparkSession, path: str,
 
     Placeholder texts such as NA or N/A are kept as text: only an empty field is NULL.
     """
-    raw = spark.read.option("header", True).csv(path)
-    overrides = {k.lower(): v for k, v in (column_types or {}).items()}
-    return raw.select(*[
+    return apply_types(spark.read.option("header", True).csv(path), column_types or {})
+
+
+def apply_types(df: DataFrame, column_types: Mapping[str, str]) -> DataFrame:
+    """Cast the listed columns (names case-insensitive); other columns pass unchanged."""
+    overrides = {k.lower(): v for k, v in column_types.items()}
+    return df.select(*[
         (_lenient_cast(F.col(f"`{c}`"), overrides[c.lower()]) if c.lower() in overrides
          else F.col(f"`{c}`")).alias(c)
-        for c in raw.columns])
+        for c in df.columns])
 
 
 def read_json_lines(spark: SparkSession, path: str, schema: StructType,

@@ -184,3 +184,11 @@ def test_latest_matches_a_full_sort(spark):
         want = [tuple(r) for r in df.orderBy(*order).collect()][:n]
         got = [tuple(r) for r in events.latest(df, n).collect()]
         assert got == want, n
+
+
+def test_model_test_run_is_marked_failed_on_errors(spark):
+    df = spark.createDataFrame([(None,)], "k int")
+    bad = quality.test_report([quality.not_null_test("m", df, "k", "error")])
+    good = quality.test_report([quality.not_null_test("m", df, "k", "warn")])
+    assert quality.run_outcome(bad).first().run_status == "failed"
+    assert quality.run_outcome(good).first().run_status == "passed"

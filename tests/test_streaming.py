@@ -34,3 +34,32 @@ def test_ingest_and_counts_survive_a_restart(spark, sf001, scratch):
     assert sorted(got.collect(), key=str) == sorted(batch.collect(), key=str)
     want_hours = events.events_per_hour_by_type(batch)
     assert sorted(spark.read.parquet(per_hour).collect(), key=str) == sorted(want_hours.collect(), key=str)
+
+
+def test_ingest_counts_unreadable_lines_and_reads_file_names(spark, scratch):
+    import gzip
+    import json
+    import os
+    landing = f"{scratch}/flat_landing"
+    os.makedirs(landing)
+    # made-up archive lines for the test, one of them unreadable
+    good = {"id": "1", "type": "PushEvent", "created_at": "2026-03-01T00:10:00Z",
+            "actor": {"id": 7, "login": "a"}, "repo": {"id": 9, "name": "r"},
+            "payload": {"commits": [{"message": "Fix bug #1"}]}, "public": True}
+    with gzip.open(f"{landing}/2026-03-01-0.json.gz", "wt") as f:
+        f.write(json.dumps(good) + "\n")
+        f.write("{not json\n")
+    with gzip.open(f"{landing}/2026-03-01-1.json.gz", "wt") as f:
+        f.write(json.dumps(dict(good, id="2", created_at="2026-03-01T01:00:00Z")) + "\n")
+    raw = streams.archive_stream(spark, landing)
+    files = (raw.writeStream.format("memory").queryName("archive_names")
+             .trigger(availableNow=True).start())
+    files.awaitTermination()
+    names = {r.source_file for r in spark.sql("SELECT source_file FROM archive_names").collect()}
+    assert names == {"2026-03-01-0.json.gz", "2026-03-01-1.json.gz"}
+    query = streams.ingest(spark, landing, f"{scratch}/t", f"{scratch}/c")
+    seen = [p.observedMetrics.get("archive_lines") for p in query.recentProgress]
+    unreadable = sum(m["unreadable"] for m in seen if m is not None)
+    readable = sum(m["readable"] for m in seen if m is not None)
+    assert (unreadable, readable) == (1, 2)
+    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/t").collect()) == ["1", "2"]

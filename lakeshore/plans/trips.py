@@ -205,18 +205,20 @@ def model_tests(green_staged: DataFrame, yellow_staged: DataFrame, zones: DataFr
 def zone_orphans(staged_by_service: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
     """(service_type, role, locationid, trips) for non-NULL zone ids absent from the lookup.
 
-    Trips are counted per id first, so only the distinct ids meet the lookup.
+    Each service is read once: both roles of a trip become two (role, id) rows,
+    which are counted per id before they meet the lookup, so the anti join sees
+    one row per distinct (role, id).
     """
     out = None
     for service, df in staged_by_service.items():
-        for role in ("pickup", "dropoff"):
-            ids = (df.where(F.col(f"{role}_locationid").isNotNull())
-                     .groupBy(F.col(f"{role}_locationid").alias("locationid"))
-                     .agg(F.count(F.lit(1)).alias("trips")))
-            orphans = quality.orphan_rows(ids, "locationid", zones, "locationid")
-            part = orphans.select(F.lit(service).alias("service_type"), F.lit(role).alias("role"),
-                                  "locationid", "trips")
-            out = part if out is None else out.unionByName(part)
+        roles = df.select(F.explode(F.array(*[
+            F.struct(F.lit(role).alias("role"), F.col(f"{role}_locationid").alias("locationid"))
+            for role in ("pickup", "dropoff")])).alias("r")).select("r.*")
+        ids = (roles.where(F.col("locationid").isNotNull())
+                    .groupBy("role", "locationid").agg(F.count(F.lit(1)).alias("trips")))
+        orphans = quality.orphan_rows(ids, "locationid", zones, "locationid")
+        part = orphans.select(F.lit(service).alias("service_type"), "role", "locationid", "trips")
+        out = part if out is None else out.unionByName(part)
     return out
 
 

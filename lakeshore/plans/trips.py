@@ -18,9 +18,10 @@ from lakeshore.functions.columns import (MONEY, PAYMENT_DESCRIPTIONS, exact_mean
                                          payment_description, surrogate_key,
                                          truncate_wall_clock)
 from lakeshore.operators import quality
-from lakeshore.operators.relational import first_per_key, union_common, union_tagged
+from lakeshore.operators.relational import (first_per_key, join_dimension, union_common,
+                                            union_tagged)
 from lakeshore.sources.readers import apply_types, bind_by_name, read_table
-from lakeshore.sources.writers import materialize, register_table, replace_table, write_parquet
+from lakeshore.sources.writers import materialize, replace_table, write_parquet
 
 ACCEPTED_PAYMENT_TYPES = [1, 2, 3, 4, 5, 6]
 
@@ -175,12 +176,12 @@ def revenue_by_zone(green_hourly: DataFrame, yellow_hourly: DataFrame, zones: Da
     y = yellow_hourly.select("hour", "zone", F.col("amount").alias("yellow_amount"),
                              F.col("number_records").alias("yellow_number_records"))
     both = g.join(y, ["hour", "zone"], "full_outer")
-    z = zones.select(F.col("locationid").alias("zone_id"), "borough",
-                     F.col("zone").alias("zone_name"), "service_zone")
-    labelled = both.join(z, both["zone"] == z["zone_id"])
-    return labelled.select("hour", "zone_id", "green_amount", "green_number_records",
-                           "yellow_amount", "yellow_number_records", "borough", "zone_name",
-                           "service_zone")
+    labelled = join_dimension(both, zones, "zone", "locationid",
+                              {"borough": "borough", "zone": "zone_name",
+                               "service_zone": "service_zone"})
+    return labelled.select("hour", F.col("zone").alias("zone_id"), "green_amount",
+                           "green_number_records", "yellow_amount", "yellow_number_records",
+                           "borough", "zone_name", "service_zone")
 
 
 def model_tests(green_staged: DataFrame, yellow_staged: DataFrame, zones: DataFrame,
@@ -374,11 +375,6 @@ def hourly_revenue_by_zone_report(spark: SparkSession, data_dir: str,
     return spark.read.parquet(j_path)
 
 
-def register_zone_table(spark: SparkSession, path: str, name: str = "taxi_zones") -> DataFrame:
-    """Register zone lookup files as a catalog table without copying them."""
-    return register_table(spark, name, path)
-
-
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables (registered as views under their own
 # names) that state what the models return; the tests compare each model with them.

@@ -5,7 +5,6 @@ import json
 from pyspark.sql import functions as F
 
 from lakeshore import schemas
-from lakeshore.functions import text
 from lakeshore.functions.columns import (divisibility_label, parse_utc_timestamp,
                                          payment_description, range_bucket, route_label)
 from lakeshore.functions.flatten import flatten

@@ -16,6 +16,8 @@ log makes appends exactly-once.
 
 from __future__ import annotations
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -103,12 +105,32 @@ def _replace_each_batch(path: str):
     return write
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, n: int | None):
+    """Start a stateful query with ``n`` state partitions (kept by its checkpoint after that)."""
+    if n is None:
+        yield
+        return
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(n))
+    try:
+        yield
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
 def running_result(result: DataFrame, path: str, checkpoint: str, available_now: bool = True,
-                   interval: str = "1 minute") -> StreamingQuery:
-    """Keep the full current result of a streaming aggregate stored at ``path``."""
+                   interval: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
+    """Keep the full current result of a streaming aggregate stored at ``path``.
+
+    ``state_partitions`` fixes the number of state-store partitions when the
+    query first starts (a restarted query keeps the number in its checkpoint);
+    every micro-batch runs one task per state partition.
+    """
     writer = (result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
               .foreachBatch(_replace_each_batch(path)))
-    query = _trigger(writer, available_now, interval).start()
+    with _state_partitions(result.sparkSession, state_partitions):
+        query = _trigger(writer, available_now, interval).start()
     return _run(query) if available_now else query
 
 
@@ -161,7 +183,9 @@ def _aggregate_job(spark, source_dir, name, build, files_per_trigger, from_raw=F
     session.prepare(spark)
     data, checkpoint = _paths(spark, name)
     raw = archive_stream(spark, source_dir, files_per_trigger)
-    running_result(build(raw if from_raw else clean_stream(raw)), data, checkpoint)
+    # one state partition per core of the cluster
+    running_result(build(raw if from_raw else clean_stream(raw)), data, checkpoint,
+                   state_partitions=spark.sparkContext.defaultParallelism)
     return spark.read.parquet(data)
 
 

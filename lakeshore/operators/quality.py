@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -99,6 +99,60 @@ def run_outcome(report: DataFrame) -> DataFrame:
         F.current_timestamp().alias("checked_at"))
 
 
+@dataclass
+class RowCheck:
+    """A test decided row by row: ``failing`` marks offending rows; with
+    ``distinct_of`` the failures are the distinct values of that column among them."""
+
+    test: str
+    column_name: str
+    severity: str
+    failing: Column
+    distinct_of: Column | None = None
+
+
+def with_parent_flag(df: DataFrame, column: str, parent: DataFrame, field: str,
+                     flag: str) -> DataFrame:
+    """Add ``flag``: the parent key matching ``column``, NULL when there is none.
+
+    Parent keys are deduplicated first, so the join never multiplies rows.
+    """
+    keys = parent.select(F.col(field).alias(flag)).where(F.col(flag).isNotNull()).dropDuplicates()
+    return df.join(keys, df[column] == keys[flag], "left")
+
+
+def not_null_check(column: str, severity: str = "warn") -> RowCheck:
+    return RowCheck("not_null", column, severity, F.col(column).isNull())
+
+
+def relationships_check(column: str, flag: str, severity: str = "warn") -> RowCheck:
+    return RowCheck("relationships", column, severity,
+                    F.col(column).isNotNull() & F.col(flag).isNull())
+
+
+def accepted_values_check(column: str, values: Sequence, severity: str = "warn") -> RowCheck:
+    c = F.col(column)
+    return RowCheck("accepted_values", column, severity, c.isNotNull() & ~c.isin(list(values)), c)
+
+
+def row_checks_report(model: str, df: DataFrame, checks: Sequence[RowCheck]) -> DataFrame:
+    """All row-level checks of one model in a single aggregation, one output row per check."""
+    aggs = []
+    for i, check in enumerate(checks):
+        if check.distinct_of is None:
+            aggs.append(F.count(F.when(check.failing, F.lit(1))).alias(f"__f{i}"))
+        else:
+            aggs.append(F.count_distinct(F.when(check.failing, check.distinct_of)).alias(f"__f{i}"))
+    rows = F.array(*[
+        F.struct(F.lit(model).alias("model"), F.lit(c.test).alias("test"),
+                 F.lit(c.column_name).alias("column_name"), F.lit(c.severity).alias("severity"),
+                 F.col(f"__f{i}").cast("bigint").alias("failures"))
+        for i, c in enumerate(checks)])
+    report = df.agg(*aggs).select(F.inline(rows))
+    return report.withColumn(
+        "status", F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity")))
+
+
 def assert_passed(report: DataFrame) -> None:
     """Fail the run when an error-severity test has failures (warnings pass)."""
     failed = report.where(F.col("status") == "error").select("model", "test", "column_name").collect()

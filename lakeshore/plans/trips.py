@@ -184,23 +184,33 @@ def revenue_by_zone(green_hourly: DataFrame, yellow_hourly: DataFrame, zones: Da
                            "borough", "zone_name", "service_zone")
 
 
-def model_tests(green_staged: DataFrame, yellow_staged: DataFrame, zones: DataFrame,
-                mart: DataFrame) -> list[quality.DataTest]:
-    """The declared tests of the staging models and the mart."""
-    tests = []
+def model_test_report(green_staged: DataFrame, yellow_staged: DataFrame, zones: DataFrame,
+                      mart: DataFrame) -> DataFrame:
+    """The declared tests of the staging models and the mart, one row per test.
+
+    Per staging model, the not-null, relationship and accepted-value tests are
+    conditional counts of one aggregation (zone ids joined as flags), and the
+    uniqueness test is one grouping on the trip key: two passes, not five.
+    """
+    parts = []
     for model, df in (("stg_green_trips", green_staged), ("stg_yellow_trips", yellow_staged)):
-        tests += [
-            quality.unique_test(model, df, "tripid"),
-            quality.not_null_test(model, df, "tripid"),
-            quality.relationships_test(model, df, "pickup_locationid", zones, "locationid"),
-            quality.relationships_test(
-                model, df, "dropoff_locationid", zones, "locationid",
-                severity="error" if model == "stg_green_trips" else "warn"),
-            quality.accepted_values_test(model, df, "payment_type", ACCEPTED_PAYMENT_TYPES),
-        ]
-    tests.append(quality.not_null_test("monthly_zone_revenue", mart, "revenue_monthly_total_amount",
-                                       severity="error"))
-    return tests
+        flagged = quality.with_parent_flag(df, "pickup_locationid", zones, "locationid", "__pu_zone")
+        flagged = quality.with_parent_flag(flagged, "dropoff_locationid", zones, "locationid",
+                                           "__do_zone")
+        dropoff_severity = "error" if model == "stg_green_trips" else "warn"
+        parts.append(quality.row_checks_report(model, flagged, [
+            quality.not_null_check("tripid"),
+            quality.relationships_check("pickup_locationid", "__pu_zone"),
+            quality.relationships_check("dropoff_locationid", "__do_zone", dropoff_severity),
+            quality.accepted_values_check("payment_type", ACCEPTED_PAYMENT_TYPES),
+        ]))
+        parts.append(quality.unique_test(model, df, "tripid").summary())
+    parts.append(quality.row_checks_report("monthly_zone_revenue", mart, [
+        quality.not_null_check("revenue_monthly_total_amount", "error")]))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out
 
 
 def zone_orphans(staged_by_service: dict[str, DataFrame], zones: DataFrame) -> DataFrame:
@@ -308,7 +318,7 @@ def trip_model_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
                          session.table_location(spark, "fact_trips"))
     mart = replace_table(monthly_zone_revenue(fact), "dm_monthly_zone_revenue",
                          session.table_location(spark, "dm_monthly_zone_revenue"))
-    report = replace_table(quality.test_report(model_tests(green_stg, yellow_stg, zones, mart)),
+    report = replace_table(model_test_report(green_stg, yellow_stg, zones, mart),
                            "model_test_report", session.table_location(spark, "model_test_report"))
     # The run's outcome: failed when an error-severity test failed.
     replace_table(quality.run_outcome(report), "model_test_run",

@@ -191,3 +191,18 @@ def test_model_test_run_is_marked_failed_on_errors(spark):
     good = quality.test_report([quality.not_null_test("m", df, "k", "warn")])
     assert quality.run_outcome(bad).first().run_status == "failed"
     assert quality.run_outcome(good).first().run_status == "passed"
+
+
+def test_one_pass_row_checks_match_separate_checks(spark):
+    df = spark.createDataFrame([(1, 1, 9), (1, 7, None), (2, None, 3), (None, 0, 1), (5, 7, 2)],
+                               "k int, p int, z int")
+    parent = spark.createDataFrame([(1,), (2,), (2,), (3,)], "id int")
+    flagged = quality.with_parent_flag(df, "z", parent, "id", "__z")
+    one = quality.row_checks_report("m", flagged, [
+        quality.not_null_check("k"), quality.relationships_check("z", "__z", "error"),
+        quality.accepted_values_check("p", [1, 2])])
+    separate = quality.test_report([
+        quality.not_null_test("m", df, "k"), quality.relationships_test("m", df, "z", parent, "id", "error"),
+        quality.accepted_values_test("m", df, "p", [1, 2])])
+    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, separate.collect()))
+    assert flagged.count() == df.count()

@@ -35,6 +35,15 @@ def backfill(df: DataFrame, path: str, period: Column, period_start: Column,
      .partitionBy(period_column).parquet(path))
 
 
+def period_from_file_name(pattern: str = r"(\d{4}-\d{2})") -> Column:
+    """The period named in the source file's name (first group of ``pattern``).
+
+    Lets one multi-path read load many monthly or hourly files at once while
+    each row keeps the period of its file.
+    """
+    return F.regexp_extract(F.col("_metadata.file_name"), pattern, 1)
+
+
 def unreadable(df: DataFrame, fields: Sequence[str] = ("id", "type", "created_at")) -> Column:
     """True for a line that parsed to nothing: all of ``fields`` are NULL."""
     cond = None

@@ -149,6 +149,34 @@ def events_per_minute(clean: DataFrame) -> DataFrame:
     return events.events_per_minute(clean)
 
 
+def windowed_counts(clean: DataFrame, duration: str, watermark: str, by_type: bool,
+                    label: str = "start") -> DataFrame:
+    """Tumbling-window counts with bounded state: rows later than ``watermark`` behind
+    the newest event are dropped, and a window is emitted once, when it closes.
+
+    ``label`` picks the window's start or end as its timestamp. Use this mode when
+    state must stay bounded; without a watermark nothing is ever dropped.
+    """
+    keys = [F.window("created_at_timestamp", duration).alias("w")]
+    if by_type:
+        keys.append(F.col("type"))
+    counts = (clean.where(F.col("created_at_timestamp").isNotNull())
+                   .withWatermark("created_at_timestamp", watermark)
+                   .groupBy(*keys).agg(F.count(F.lit(1)).alias("count")))
+    return counts.select(*(["type"] if by_type else []),
+                         F.col(f"w.{label}").alias("window_" + label), "count")
+
+
+def closed_windows(result: DataFrame, path: str, checkpoint: str, available_now: bool = True,
+                   interval: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
+    """Append each closed window once to a Parquet table (exactly once via the sink's log)."""
+    writer = (result.writeStream.format("parquet").outputMode("append")
+              .option("checkpointLocation", checkpoint))
+    with _state_partitions(result.sparkSession, state_partitions):
+        query = _trigger(writer, available_now, interval).start(path)
+    return _run(query) if available_now else query
+
+
 def top_words(raw: DataFrame, k: int = 50) -> DataFrame:
     """Running word counts of push events, output as the current top ``k``."""
     words = events.commit_words(events.flat_events(raw))

@@ -126,3 +126,13 @@ def test_wall_clock_parsing_and_staging_cap(spark, sf001):
     got = [r.t for r in df.select(parse_wall_clock("s").alias("t")).collect()]
     assert got == [dt.datetime(2021, 1, 15, 23, 59, 59), None, None]
     assert trips.stage_yellow(read_table(spark, sf001, "yellow_trips"), limit=100).count() == 100
+
+
+def test_period_from_file_names_in_one_read(spark, scratch):
+    from lakeshore.sources.loads import period_from_file_name
+    for month, n in (("2021-01", 2), ("2021-02", 3)):
+        with open(f"{scratch}/trips_{month}.csv", "w") as f:
+            f.write("VendorID,tpep_pickup_datetime\n" + "".join(f"1,{month}-05 10:00:00\n" for _ in range(n)))
+    df = read_csv_typed(spark, f"{scratch}/trips_*.csv", schemas.YELLOW_TRIPS)
+    got = dict(df.groupBy(period_from_file_name().alias("period")).count().collect())
+    assert got == {"2021-01": 2, "2021-02": 3}

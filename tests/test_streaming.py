@@ -63,3 +63,34 @@ def test_ingest_counts_unreadable_lines_and_reads_file_names(spark, scratch):
     readable = sum(m["readable"] for m in seen if m is not None)
     assert (unreadable, readable) == (1, 2)
     assert sorted(r.id for r in spark.read.parquet(f"{scratch}/t").collect()) == ["1", "2"]
+
+
+def test_watermarked_windows_emit_closed_windows_once(spark, scratch):
+    import datetime as dt
+    import gzip
+    import json
+    import os
+    landing = f"{scratch}/wm_landing"
+    os.makedirs(landing)
+
+    def land(name, times):
+        # made-up archive lines for the test
+        with gzip.open(f"{landing}/{name}.json.gz", "wt") as f:
+            for i, t in enumerate(times):
+                f.write(json.dumps({"id": f"{name}-{i}", "type": "PushEvent", "created_at": t}) + "\n")
+
+    table, ckpt = f"{scratch}/wm", f"{scratch}/wm_ckpt"
+
+    def run():
+        raw = streams.archive_stream(spark, landing, files_per_trigger=1)
+        counts = streams.windowed_counts(streams.clean_stream(raw), "1 hour", "30 minutes", by_type=True)
+        streams.closed_windows(counts, table, ckpt, state_partitions=2)
+
+    land("a", ["2026-03-01T10:05:00Z", "2026-03-01T10:59:59Z"])
+    land("b", ["2026-03-01T12:10:00Z"])
+    run()
+    land("c", ["2026-03-01T10:30:00Z",            # too late: behind the watermark, dropped
+               "2026-03-01T14:00:00Z"])
+    run()
+    got = {(r.window_start, r["count"]) for r in spark.read.parquet(table).collect()}
+    assert got == {(dt.datetime(2026, 3, 1, 10), 2), (dt.datetime(2026, 3, 1, 12), 1)}

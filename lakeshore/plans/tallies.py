@@ -22,7 +22,7 @@ def positive_words_without_apostrophe(tallies: DataFrame) -> DataFrame:
     kept = tallies.where((F.col("word_count") > 0) & F.col("word").isNotNull()
                          & ~F.col("word").contains("'"))
     return (kept.groupBy("word").agg(F.sum("word_count").alias("sum_word_count"))
-                .orderBy(F.col("sum_word_count").desc()))
+                .orderBy(F.col("sum_word_count").desc(), F.col("word").asc()))
 
 
 def grid_population(lines: DataFrame) -> DataFrame:
@@ -80,7 +80,7 @@ def word_tally_no_apostrophe(spark: SparkSession, data_dir: str) -> DataFrame:
     path = session.table_location(spark, "word_tally_no_apostrophe_csv")
     write_csv(result, path)
     return (read_csv_export(spark, path, "word string, sum_word_count bigint")
-            .orderBy(F.col("sum_word_count").desc()))
+            .orderBy(F.col("sum_word_count").desc(), F.col("word").asc()))
 
 
 def population_by_country_table(spark: SparkSession, data_dir: str) -> DataFrame:

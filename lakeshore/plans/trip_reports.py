@@ -213,14 +213,19 @@ def fhv_after_date_by_base(spark: SparkSession, data_dir: str,
     """Trips with pickup date later than ``after``, ordered by base (NULL first)."""
     trips = fhv(spark, data_dir)
     start = datetime.combine(after, datetime.min.time()) + timedelta(days=1)
+    # Order within a base is open: the other columns break ties, so a very common
+    # base is split over several range partitions instead of sorted by one task.
     return (trips.where(F.col("pickup_datetime") >= _ts(start))
-                 .orderBy(F.col("dispatching_base_num").asc_nulls_first()))
+                 .orderBy(F.col("dispatching_base_num").asc_nulls_first(),
+                          *[F.col(c).asc_nulls_last() for c in schemas.FHV_TRIPS.fieldNames()[1:]]))
 
 
 def fhv_sr_flag_sorted(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trips that carry a shared-ride flag, highest flag first."""
     trips = fhv(spark, data_dir)
-    return trips.where(F.col("SR_Flag").isNotNull()).orderBy(F.col("SR_Flag").desc())
+    others = [c for c in schemas.FHV_TRIPS.fieldNames() if c != "SR_Flag"]
+    return (trips.where(F.col("SR_Flag").isNotNull())
+                 .orderBy(F.col("SR_Flag").desc(), *[F.col(c).asc_nulls_last() for c in others]))
 
 
 def fhv_distinct_bases(spark: SparkSession, data_dir: str) -> DataFrame:

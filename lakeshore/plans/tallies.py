@@ -45,8 +45,10 @@ def population_by_country(lines: DataFrame, at=None) -> DataFrame:
 def exact_median(values: DataFrame, column: str, name: str = "median") -> DataFrame:
     """Exact median of ``column`` (mean of the two middle values for an even count).
 
-    Meant for aggregated inputs such as one value per country: Spark's exact
-    percentile keeps all values of the group in one buffer.
+    Meant for aggregated inputs such as one value per country (at most 26^3
+    three-letter codes): Spark's exact percentile keeps all values of the group
+    in one buffer, so the input must have such a bound; use :func:`approx_median`
+    for unbounded inputs.
     """
     return values.agg(F.median(F.col(column).cast("double")).alias(name))
 

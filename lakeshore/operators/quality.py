@@ -66,18 +66,22 @@ class DataTest:
 
 
 def unique_test(model, df, column, severity="warn") -> DataTest:
+    """Declared test: non-NULL values of ``column`` occurring more than once."""
     return DataTest(model, "unique", column, severity, duplicate_values(df, column))
 
 
 def not_null_test(model, df, column, severity="warn") -> DataTest:
+    """Declared test: rows whose ``column`` is NULL."""
     return DataTest(model, "not_null", column, severity, null_rows(df, column))
 
 
 def relationships_test(model, df, column, parent, field, severity="warn") -> DataTest:
+    """Declared test: rows whose non-NULL ``column`` has no parent ``field``."""
     return DataTest(model, "relationships", column, severity, orphan_rows(df, column, parent, field))
 
 
 def accepted_values_test(model, df, column, values, severity="warn") -> DataTest:
+    """Declared test: distinct non-NULL values outside ``values``."""
     return DataTest(model, "accepted_values", column, severity, unaccepted_values(df, column, values))
 
 
@@ -122,15 +126,18 @@ def with_parent_flag(df: DataFrame, column: str, parent: DataFrame, field: str,
 
 
 def not_null_check(column: str, severity: str = "warn") -> RowCheck:
+    """Row check: ``column`` is NULL."""
     return RowCheck("not_null", column, severity, F.col(column).isNull())
 
 
 def relationships_check(column: str, flag: str, severity: str = "warn") -> RowCheck:
+    """Row check: non-NULL ``column`` whose parent flag ``flag`` is NULL."""
     return RowCheck("relationships", column, severity,
                     F.col(column).isNotNull() & F.col(flag).isNull())
 
 
 def accepted_values_check(column: str, values: Sequence, severity: str = "warn") -> RowCheck:
+    """Row check: distinct non-NULL values of ``column`` outside ``values``."""
     c = F.col(column)
     return RowCheck("accepted_values", column, severity, c.isNotNull() & ~c.isin(list(values)), c)
 

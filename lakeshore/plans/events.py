@@ -134,6 +134,7 @@ def latest(clean: DataFrame, n: int = 1_000_000) -> DataFrame:
 
 
 def pushes(flat: DataFrame) -> DataFrame:
+    """Rows of type exactly 'PushEvent'."""
     return flat.where(F.col("type") == PUSH)
 
 
@@ -230,22 +231,27 @@ def read_clean_hours(spark: SparkSession, path: str, first_hour: datetime,
 
 
 def event_total_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of clean event rows, repeated rows included."""
     return clean_event_rows(spark, data_dir).agg(F.count(F.lit(1)).alias("count"))
 
 
 def events_per_hour_by_type_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events per type and UTC hour (labelled by its start)."""
     return events_per_hour_by_type(clean_event_rows(spark, data_dir))
 
 
 def events_per_minute_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events per UTC minute (labelled by its end)."""
     return events_per_minute(clean_event_rows(spark, data_dir))
 
 
 def event_type_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean events per type and their percentage of all rows."""
     return event_type_share(clean_event_rows(spark, data_dir))
 
 
 def events_id_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Offending values of the unique and not-null checks on the event id."""
     return id_checks(clean_event_rows(spark, data_dir))
 
 
@@ -260,14 +266,17 @@ def events_freshness(spark: SparkSession, data_dir: str, as_of: datetime = FRESH
 
 
 def latest_events(spark: SparkSession, data_dir: str, n: int = 1_000_000) -> DataFrame:
+    """The newest ``n`` clean events."""
     return latest(clean_event_rows(spark, data_dir), n)
 
 
 def commit_count_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Push events per number of commits."""
     return commit_count_distribution(_event_rows(spark, data_dir))
 
 
 def push_commit_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Commits and cleaned words of every push row."""
     return push_commit_stats(_event_rows(spark, data_dir))
 
 
@@ -279,14 +288,17 @@ def commit_word_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_commit_words(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """The ``k`` most frequent cleaned commit words."""
     return top_words(commit_words(_event_rows(spark, data_dir)), k)
 
 
 def commit_word_count_plain(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each raw whitespace-separated commit token."""
     return plain_token_counts(_event_rows(spark, data_dir))
 
 
 def event_flatten_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every archive line with all nested fields flattened."""
     return flatten_all(_archive(spark, data_dir))
 
 
@@ -370,6 +382,7 @@ def tolerant_load(raw: DataFrame, table_name: str, table_path: str,
 
 def event_load_tolerant(spark: SparkSession, data_dir: str,
                         max_bad_records: int = MAX_BAD_RECORDS) -> DataFrame:
+    """Per-file load report of the archive; accepted files append to a fresh flat table."""
     root = session.run_location(spark, "event_load_tolerant")
     return tolerant_load(_archive(spark, data_dir), "github_data", f"{root}/github_data",
                          max_bad_records)

@@ -73,6 +73,7 @@ def _grid(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_tally_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total count per exact word text over all pre-counted corpora."""
     return word_totals(_tallies(spark, data_dir))
 
 
@@ -93,10 +94,12 @@ def population_by_country_table(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def median_country_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median of the per-country population totals."""
     return exact_median(population_by_country(_grid(spark, data_dir)), "population")
 
 
 def approx_median_country_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median of the per-country totals (rank error 1/10,000 of n)."""
     return approx_median(population_by_country(_grid(spark, data_dir)), "population")
 
 

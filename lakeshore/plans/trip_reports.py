@@ -39,18 +39,22 @@ def _read(spark: SparkSession, data_dir: str, name: str, schema) -> DataFrame:
 
 
 def yellow(spark, data_dir):
+    """Yellow trips bound by name to their declared schema."""
     return _read(spark, data_dir, "yellow_trips", schemas.YELLOW_TRIPS)
 
 
 def green(spark, data_dir):
+    """Green trips bound by name to their declared schema (their own column order)."""
     return _read(spark, data_dir, "green_trips", schemas.GREEN_TRIPS)
 
 
 def fhv(spark, data_dir):
+    """For-hire trips bound by name to their declared schema."""
     return _read(spark, data_dir, "fhv_trips", schemas.FHV_TRIPS)
 
 
 def hvfhv(spark, data_dir):
+    """High-volume for-hire trips bound by name to their declared schema."""
     return _read(spark, data_dir, "hvfhv_trips", schemas.HVFHV_TRIPS)
 
 
@@ -122,6 +126,7 @@ def trips_per_month_label(trips: DataFrame, ts: str) -> DataFrame:
 
 
 def yellow_trips_per_month_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yellow trips per 'Jan 2021'-style month label."""
     return trips_per_month_label(yellow(spark, data_dir), "tpep_pickup_datetime")
 
 
@@ -242,6 +247,7 @@ def approx_distinct_bases(spark: SparkSession, data_dir: str, rsd: float = 0.01)
 
 
 def fhv_trips_per_month_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For-hire trips per 'Jan 2019'-style month label."""
     return trips_per_month_label(fhv(spark, data_dir), "pickup_datetime")
 
 
@@ -285,6 +291,7 @@ def fhv_monthly_backfill(spark: SparkSession, data_dir: str, first: str = "2019-
 # ---------------------------------------------------------------- high-volume for-hire trips
 
 def hvfhv_trips_per_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """High-volume trips per pickup day (wall-clock midnight)."""
     trips = hvfhv(spark, data_dir)
     return count_by(trips, [truncate_wall_clock("day", "pickup_datetime").alias("day")])
 
@@ -300,6 +307,7 @@ def hvfhv_longest_trips(spark: SparkSession, data_dir: str, k: int = 20) -> Data
 
 
 def base_counts(trips: DataFrame) -> DataFrame:
+    """Trips per dispatching base (exact text) -> (dispatching_base_num, c)."""
     return trips.groupBy("dispatching_base_num").agg(F.count(F.lit(1)).alias("c"))
 
 
@@ -345,6 +353,7 @@ def location_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hvfhv_license_trips(spark: SparkSession, data_dir: str, license_num: str = "HV0003") -> DataFrame:
+    """Times and zone ids of every trip of one licence (exact text)."""
     trips = hvfhv(spark, data_dir)
     return (trips.where(F.col("hvfhs_license_num") == license_num)
                  .select("pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID"))

@@ -299,11 +299,13 @@ def monthly_zone_revenue_table(spark: SparkSession, data_dir: str) -> DataFrame:
                          session.table_location(spark, "dm_monthly_zone_revenue"))
 
 
-def trip_model_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_model_test_report(spark: SparkSession, data_dir: str,
+                           fail_on_error: bool = False) -> DataFrame:
     """Build staging views, the zone, fact and mart tables, then run the declared tests.
 
-    Returns one row per test. A pipeline calls :func:`quality.assert_passed` on
-    the report to fail the run when an error-severity test fails.
+    Returns one row per test and stores the report and the run's outcome
+    ('failed' when an error-severity test failed). With ``fail_on_error`` the
+    run also raises :class:`quality.DataTestFailure` in that case.
     """
     green, yellow, zones = _inputs(spark, data_dir)
     # Staged rows feed the fact table and ten tests: store them once so the
@@ -323,6 +325,8 @@ def trip_model_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
     # The run's outcome: failed when an error-severity test failed.
     replace_table(quality.run_outcome(report), "model_test_run",
                   session.table_location(spark, "model_test_run"))
+    if fail_on_error:
+        quality.assert_passed(report)
     return report
 
 

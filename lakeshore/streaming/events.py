@@ -201,6 +201,7 @@ def ingest_job(spark: SparkSession, source_dir: str, name: str = "github_data_cl
 
 def word_table_job(spark: SparkSession, source_dir: str, name: str = "words_data_stream",
                    files_per_trigger: int | None = None) -> DataFrame:
+    """Drain ``source_dir`` into the word table ``name`` and return it."""
     session.prepare(spark)
     data, checkpoint = _paths(spark, name)
     commit_word_stream(spark, source_dir, data, checkpoint, files_per_trigger)
@@ -219,20 +220,24 @@ def _aggregate_job(spark, source_dir, name, build, files_per_trigger, from_raw=F
 
 def event_count_job(spark: SparkSession, source_dir: str, name: str = "event_count_stream",
                     files_per_trigger: int | None = None) -> DataFrame:
+    """Drain ``source_dir`` into the running event count and return it."""
     return _aggregate_job(spark, source_dir, name, event_count, files_per_trigger)
 
 
 def events_per_hour_job(spark: SparkSession, source_dir: str, name: str = "events_per_hour_stream",
                         files_per_trigger: int | None = None) -> DataFrame:
+    """Drain ``source_dir`` into the hourly counts by type and return them."""
     return _aggregate_job(spark, source_dir, name, events_per_hour, files_per_trigger)
 
 
 def events_per_minute_job(spark: SparkSession, source_dir: str,
                           name: str = "events_per_minute_stream",
                           files_per_trigger: int | None = None) -> DataFrame:
+    """Drain ``source_dir`` into the per-minute counts and return them."""
     return _aggregate_job(spark, source_dir, name, events_per_minute, files_per_trigger)
 
 
 def top_words_job(spark: SparkSession, source_dir: str, name: str = "top_words_stream",
                   files_per_trigger: int | None = None) -> DataFrame:
+    """Drain ``source_dir`` into the current top words and return them."""
     return _aggregate_job(spark, source_dir, name, top_words, files_per_trigger, from_raw=True)

@@ -203,16 +203,20 @@ def fhv_listed_bases_count(spark: SparkSession, data_dir: str, bases=tuple(LISTE
 EXCLUDED_BASES = ["B74020", "B78805", "B70452"]
 
 
-def fhv_excluded_bases(spark: SparkSession, data_dir: str, bases=tuple(EXCLUDED_BASES),
-                       threshold: int = 25) -> DataFrame:
-    """Trips not from the excluded bases whose shared-ride flag is above a threshold or NULL."""
-    trips = fhv(spark, data_dir)
+def exclude_bases(trips: DataFrame, bases, threshold: int) -> DataFrame:
+    """Trips with a non-NULL base outside ``bases`` whose flag is above ``threshold`` or NULL."""
     base = F.col("dispatching_base_num")
     flag = F.col("SR_Flag")
     return trips.where(base.isNotNull() & ~base.isin(list(bases))
                        & ((flag > threshold) | flag.isNull()))
 
 
+def fhv_excluded_bases(spark: SparkSession, data_dir: str, bases=tuple(EXCLUDED_BASES),
+                       threshold: int = 25) -> DataFrame:
+    """Trips not from the excluded bases whose shared-ride flag is above a threshold or NULL."""
+    return exclude_bases(fhv(spark, data_dir), bases, threshold)
+
+
 def fhv_after_date_by_base(spark: SparkSession, data_dir: str,
                            after: date = date(2019, 5, 1)) -> DataFrame:
     """Trips with pickup date later than ``after``, ordered by base (NULL first)."""

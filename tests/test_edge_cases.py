@@ -206,3 +206,36 @@ def test_one_pass_row_checks_match_separate_checks(spark):
         quality.accepted_values_test("m", df, "p", [1, 2])])
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, separate.collect()))
     assert flagged.count() == df.count()
+
+
+def test_exclusion_filter_rules(spark):
+    from lakeshore.plans import trip_reports
+    df = spark.createDataFrame([(None, 30), ("B1", 25), ("B1", 26), ("B1", None), ("B74020", 30),
+                                ("b74020", 30)], "dispatching_base_num string, SR_Flag int")
+    got = sorted(tuple(r) for r in trip_reports.exclude_bases(df, ["B74020"], 25).collect())
+    assert sorted(got, key=str) == sorted([("B1", 26), ("B1", None), ("b74020", 30)], key=str)
+
+
+def test_outer_join_keeps_one_sided_hours(spark):
+    t = dt.datetime(2021, 1, 1, 10)
+    yellow = spark.createDataFrame([(t, 1, 5.0), (t, 2, 7.0)],
+                                   "tpep_pickup_datetime timestamp_ntz, PULocationID int, total_amount double")
+    green = spark.createDataFrame([(t, 1, 3.0)],
+                                  "lpep_pickup_datetime timestamp_ntz, PULocationID int, total_amount double")
+    zones = spark.createDataFrame([(1, "A", "Z1", "Boro Zone"), (2, "Unknown", "NV", "N/A")],
+                                  "locationid int, borough string, zone string, service_zone string")
+    out = trips.revenue_by_zone(trips.hourly_zone_revenue(green, "lpep_pickup_datetime", dt.datetime(2020, 1, 1)),
+                                trips.hourly_zone_revenue(yellow, "tpep_pickup_datetime", dt.datetime(2020, 1, 1)),
+                                zones)
+    rows = {r.zone_id: r for r in out.collect()}
+    assert rows[2].green_amount is None and rows[2].green_number_records is None
+    assert float(rows[2].yellow_amount) == 7.0 and rows[2].borough == "Unknown"
+    assert float(rows[1].green_amount) == 3.0 and rows[1].yellow_number_records == 1
+
+
+def test_fact_drops_null_zone_ids(spark):
+    t = dt.datetime(2021, 1, 1, 0, 30, 10)
+    yellow = trips.stage_yellow(spark.createDataFrame([_yellow_row(1, t, pu=None)], YELLOW))
+    zones = spark.createDataFrame([(1, "A", "Z1", "Boro Zone"), (2, "B", "Z2", "Yellow Zone")],
+                                  "locationid int, borough string, zone string, service_zone string")
+    assert trips.fact_trips(yellow.limit(0), yellow, zones).count() == 0

@@ -212,7 +212,7 @@ def test_exclusion_filter_rules(spark):
     from lakeshore.plans import trip_reports
     df = spark.createDataFrame([(None, 30), ("B1", 25), ("B1", 26), ("B1", None), ("B74020", 30),
                                 ("b74020", 30)], "dispatching_base_num string, SR_Flag int")
-    got = sorted(tuple(r) for r in trip_reports.exclude_bases(df, ["B74020"], 25).collect())
+    got = [tuple(r) for r in trip_reports.exclude_bases(df, ["B74020"], 25).collect()]
     assert sorted(got, key=str) == sorted([("B1", 26), ("B1", None), ("b74020", 30)], key=str)
 
 

@@ -136,3 +136,11 @@ def test_period_from_file_names_in_one_read(spark, scratch):
     df = read_csv_typed(spark, f"{scratch}/trips_*.csv", schemas.YELLOW_TRIPS)
     got = dict(df.groupBy(period_from_file_name().alias("period")).count().collect())
     assert got == {"2021-01": 2, "2021-02": 3}
+
+
+def test_lenient_integer_casts_from_text(spark, scratch):
+    with open(f"{scratch}/t.csv", "w") as f:
+        f.write("VendorID,passenger_count,trip_distance\n1.0,2,1.5\nabc,,x\n")
+    got = [tuple(r) for r in read_csv_typed(spark, f"{scratch}/t.csv", schemas.YELLOW_TRIPS)
+           .select("VendorID", "passenger_count", "trip_distance").collect()]
+    assert got == [(1, 2, 1.5), (None, None, None)]

@@ -12,7 +12,9 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -
     """Keep one row per key: the first when ordered by ``order_by`` ascending, NULLs last.
 
     Planned as a window with a group limit of one, which Spark also applies
-    before the shuffle, so a hot key sends at most one row per map task.
+    before the shuffle, so a hot key sends at most one row per map task. Rows
+    are sorted by ``keys`` then ``order_by``; listing the most selective key
+    first makes that sort cheaper.
     """
     rank_col = "__row_in_key"
     window = Window.partitionBy(*keys).orderBy(*[F.col(c).asc_nulls_last() for c in order_by])

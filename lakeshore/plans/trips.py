@@ -42,7 +42,9 @@ def _stage(raw: DataFrame, schema, prefix: str) -> DataFrame:
     pickup, dropoff = f"{prefix}_pickup_datetime", f"{prefix}_dropoff_datetime"
     trips = bind_by_name(raw, schema).where(F.col("VendorID").isNotNull())
     others = [f.name for f in schema.fields if f.name not in ("VendorID", pickup)]
-    trips = first_per_key(trips, ["VendorID", pickup], others)
+    # The near-unique pickup time leads the key: the sort then settles most
+    # comparisons on its prefix instead of falling through to the other columns.
+    trips = first_per_key(trips, [pickup, "VendorID"], others)
     has_trip_type = "trip_type" in schema.fieldNames()
     c = {
         "tripid": surrogate_key(F.col("VendorID"), F.date_format(pickup, "yyyy-MM-dd HH:mm:ss")),

@@ -111,14 +111,16 @@ def latest(clean: DataFrame, n: int = 1_000_000) -> DataFrame:
     only rows at or before that key are kept, and the final top-n runs over
     about ``n`` rows.
     """
-    keys = clean.select("created_at_timestamp", "id")
+    # The cut is compared as integer microseconds, independent of any time zone.
+    micros = F.unix_micros(F.col("created_at_timestamp"))
+    keys = clean.select(micros.alias("created_at_timestamp"), "id")
     cutoff = (top_k(keys, n, latest_order())
               .orderBy(F.col("created_at_timestamp").asc_nulls_first(), F.col("id").desc_nulls_first())
               .limit(1).collect())
     if not cutoff:
         return clean.limit(0)
     ts, last_id = cutoff[0]
-    ts_col, id_col = F.col("created_at_timestamp"), F.col("id")
+    ts_col, id_col = micros, F.col("id")
     if ts is None and last_id is None:
         return top_k(clean, n, latest_order())
     if ts is None:

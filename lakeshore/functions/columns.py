@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from datetime import date, datetime, timedelta, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -59,6 +60,29 @@ def parse_utc_timestamp(text: Column | str) -> Column:
                   F.try_to_timestamp(text, F.lit(ISO_UTC_FORMAT)))
 
 
+_EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
+
+
+def wall_clock(value) -> Column:
+    """A wall-clock (no zone) timestamp literal from a datetime, date or text.
+
+    Built from text, so neither the session's nor the Python process's time
+    zone can shift it.
+    """
+    if isinstance(value, datetime):
+        value = value.strftime("%Y-%m-%d %H:%M:%S.%f")
+    elif isinstance(value, date):
+        value = value.isoformat()
+    return F.lit(str(value)).cast("timestamp_ntz")
+
+
+def utc_instant(value: datetime) -> Column:
+    """An instant literal; a datetime without a zone is read as UTC."""
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=timezone.utc)
+    return F.timestamp_micros(F.lit((value - _EPOCH) // timedelta(microseconds=1)))
+
+
 def parse_wall_clock(text: Column | str, fmt: str = "yyyy-MM-dd HH:mm:ss") -> Column:
     """Wall-clock (no zone) timestamp of text in ``fmt``; other text gives NULL."""
     return F.try_to_timestamp(_col(text), F.lit(fmt)).cast("timestamp_ntz")
@@ -136,7 +160,7 @@ def add_interval(ts: Column | str, amount: int, unit: str) -> Column:
 
 def load_time(at=None) -> Column:
     """One load timestamp for every row of a run (the query start by default)."""
-    return F.current_timestamp() if at is None else F.lit(at).cast("timestamp")
+    return F.current_timestamp() if at is None else utc_instant(at)
 
 
 def exact_mean(c: Column | str) -> Column:

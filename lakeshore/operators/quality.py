@@ -13,6 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.functions.columns import utc_instant
+
 
 class DataTestFailure(RuntimeError):
     """Raised when an error-severity data test fails."""
@@ -170,7 +172,7 @@ def assert_passed(report: DataFrame) -> None:
 
 def freshness(df: DataFrame, loaded_at: str, as_of, max_age_hours: float) -> DataFrame:
     """One row: newest load time, its age in hours at ``as_of``, and pass/error."""
-    as_of_col = F.lit(as_of).cast("timestamp")
+    as_of_col = utc_instant(as_of)
     newest = df.agg(F.max(loaded_at).alias("newest"))
     age = ((F.unix_micros(as_of_col) - F.unix_micros(F.col("newest"))).cast("double")
            / F.lit(3_600_000_000.0))

@@ -9,7 +9,7 @@ native string functions, so no Python runs per row.
 from __future__ import annotations
 
 import re
-from datetime import datetime, timedelta
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeshore import schemas, session
 from lakeshore.functions import text
-from lakeshore.functions.columns import add_interval, parse_utc_timestamp
+from lakeshore.functions.columns import add_interval, parse_utc_timestamp, wall_clock
 from lakeshore.functions.flatten import JSON_OPTIONS, flatten
 from lakeshore.operators import quality
 from lakeshore.operators.relational import count_by, top_k
@@ -179,8 +179,8 @@ def source_hour(file_column: str = "source_file"):
 
 
 def hour_start(label):
-    """Start instant of an hour label 'yyyy-MM-dd-H'."""
-    return F.to_timestamp(label, "yyyy-MM-dd-H")
+    """Start of an hour label 'yyyy-MM-dd-H' (UTC wall clock, no zone)."""
+    return F.to_timestamp_ntz(label, F.lit("yyyy-MM-dd-H"))
 
 
 # ---------------------------------------------------------------- jobs
@@ -200,15 +200,14 @@ def clean_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_events(_event_rows(spark, data_dir))
 
 
-CLEAN_READ_SCHEMA = schemas.CLEAN_EVENT
-
-
 def events_clean_table(spark: SparkSession, data_dir: str, grain: str = "day") -> DataFrame:
-    """Rebuild table ``github_data_clean`` in full, partitioned by UTC day, and return it."""
+    """Rebuild table ``github_data_clean`` in full, partitioned by UTC day (or ``grain``),
+    and return it."""
+    column = {"day": "created_date", "hour": "created_hour", "month": "created_month"}[grain]
     clean = layout.with_time_partition(clean_event_rows(spark, data_dir), "created_at_timestamp",
-                                       "created_date", grain)
+                                       column, grain)
     path = session.table_location(spark, "github_data_clean")
-    layout.write_layout(clean, path, partition_by=["created_date"])
+    layout.write_layout(clean, path, partition_by=[column])
     register_table(spark, "github_data_clean", path, partitioned=True)
     return spark.read.table("github_data_clean").select(*schemas.CLEAN_EVENT_COLUMNS)
 
@@ -257,7 +256,7 @@ def events_id_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     return id_checks(clean_event_rows(spark, data_dir))
 
 
-FRESHNESS_AS_OF = datetime(2026, 3, 1, 4, 0, 0)
+FRESHNESS_AS_OF = datetime(2026, 3, 1, 4, 0, 0, tzinfo=timezone.utc)
 
 
 def events_freshness(spark: SparkSession, data_dir: str, as_of: datetime = FRESHNESS_AS_OF,
@@ -352,9 +351,9 @@ def hourly_backfill(raw: DataFrame, path: str, first_hour: datetime | None = Non
     rows = flat_events(raw, keep=("source_file",)).withColumn("source_hour", source_hour())
     start = hour_start(F.col("source_hour"))
     if first_hour is not None:
-        rows = rows.where(start >= F.lit(first_hour).cast("timestamp"))
+        rows = rows.where(start >= wall_clock(first_hour))
     if last_hour is not None:
-        rows = rows.where(start < F.lit(last_hour + timedelta(hours=1)).cast("timestamp"))
+        rows = rows.where(start < wall_clock(last_hour + timedelta(hours=1)))
     (rows.drop("source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("source_hour").parquet(path))
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lakeshore import schemas, session
 from lakeshore.functions.columns import (divisibility_label, duration_minutes, exact_mean,
-                                         month_label,
+                                         month_label, wall_clock,
                                          period_label, route_label, truncate_wall_clock)
 from lakeshore.operators.relational import count_by, rows_at_max, top_k
 from lakeshore.sources import layout
@@ -26,7 +26,7 @@ from lakeshore.sources.writers import register_table
 
 
 def _ts(value) -> F.Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return wall_clock(value)
 
 
 def _count(df: DataFrame, name: str = "count") -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lakeshore import schemas, session
 from lakeshore.functions.columns import (MONEY, PAYMENT_DESCRIPTIONS, exact_mean,
                                          payment_description, surrogate_key,
-                                         truncate_wall_clock)
+                                         truncate_wall_clock, wall_clock)
 from lakeshore.operators import quality
 from lakeshore.operators.relational import (first_per_key, join_dimension, union_common,
                                             union_tagged)
@@ -160,7 +160,7 @@ def monthly_revenue_by_zone_id(trips: DataFrame) -> DataFrame:
 
 def hourly_zone_revenue(trips: DataFrame, pickup: str, since) -> DataFrame:
     """(hour, zone, amount, number_records) for trips picked up at or after ``since``."""
-    recent = trips.where(F.col(pickup) >= F.lit(since).cast("timestamp_ntz"))
+    recent = trips.where(F.col(pickup) >= wall_clock(since))
     return (recent.groupBy(truncate_wall_clock("hour", pickup).alias("hour"),
                            F.col("PULocationID").alias("zone"))
                   .agg(F.sum(F.col("total_amount").cast(MONEY)).alias("amount"),

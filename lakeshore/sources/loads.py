@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lakeshore.functions.columns import wall_clock
+
 _FILE = "__file"
 
 
@@ -15,6 +17,8 @@ def backfill(df: DataFrame, path: str, period: Column, period_start: Column,
              period_column: str = "period") -> None:
     """Load every period whose start lies in [first_start, end_exclusive).
 
+    The bounds are wall-clock values (datetime, date or text) or Columns.
+
     Rows are written partitioned by ``period_column`` with dynamic partition
     overwrite: a period that is loaded again replaces its earlier files, and
     periods outside the run are left as they are. The range predicate is on the
@@ -24,7 +28,9 @@ def backfill(df: DataFrame, path: str, period: Column, period_start: Column,
     since one task writes each file. Without it every task writes its own file
     per period it holds, which never concentrates a large period in few tasks.
     """
-    picked = (df.where((period_start >= F.lit(first_start)) & (period_start < F.lit(end_exclusive)))
+    low = first_start if isinstance(first_start, Column) else wall_clock(first_start)
+    high = end_exclusive if isinstance(end_exclusive, Column) else wall_clock(end_exclusive)
+    picked = (df.where((period_start >= low) & (period_start < high))
                 .withColumn(period_column, period))
     if files_per_period:
         spread = F.pmod(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]),

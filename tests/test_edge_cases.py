@@ -239,3 +239,27 @@ def test_fact_drops_null_zone_ids(spark):
     zones = spark.createDataFrame([(1, "A", "Z1", "Boro Zone"), (2, "B", "Z2", "Yellow Zone")],
                                   "locationid int, borough string, zone string, service_zone string")
     assert trips.fact_trips(yellow.limit(0), yellow, zones).count() == 0
+
+
+def test_date_literals_ignore_the_local_time_zone(spark, sf001):
+    import os
+    import time
+    from lakeshore.plans import trip_reports
+    from tests.compare import same_rows
+    from tests.conftest import duck
+    before = os.environ.get("TZ")
+    os.environ["TZ"] = "America/New_York"
+    time.tzset()
+    try:
+        con = duck(sf001)
+        same_rows(trip_reports.trips_on_date(spark, sf001), con, trip_reports.TRIPS_ON_DATE_SQL)
+        same_rows(trip_reports.fhv_year_count(spark, sf001), con, trip_reports.FHV_YEAR_COUNT_SQL)
+        # collected instants are shown in the local zone, so compare the computed columns
+        got = events.events_freshness(spark, sf001).select("age_hours", "status")
+        same_rows(got, con, f"SELECT age_hours, status FROM ({events.EVENTS_FRESHNESS_SQL}) f")
+    finally:
+        if before is None:
+            del os.environ["TZ"]
+        else:
+            os.environ["TZ"] = before
+        time.tzset()

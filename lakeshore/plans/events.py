@@ -389,7 +389,7 @@ def event_load_tolerant(spark: SparkSession, data_dir: str,
                          max_bad_records)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw tables that state what each job returns.
 
 CLEAN_EVENTS_SQL = r"""

@@ -103,7 +103,7 @@ def approx_median_country_population(spark: SparkSession, data_dir: str) -> Data
     return approx_median(population_by_country(_grid(spark, data_dir)), "population")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 
 WORD_TALLY_TOTALS_SQL = """
 SELECT word, CAST(sum(word_count) AS BIGINT) AS word_count FROM word_tallies GROUP BY word"""

@@ -372,7 +372,7 @@ def hvfhv_base_labels(spark: SparkSession, data_dir: str) -> DataFrame:
                         "PULocationID", "DOLocationID")
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw tables that state what each report returns.
 
 TRIPS_ON_DATE_SQL = """

@@ -391,7 +391,7 @@ def hourly_revenue_by_zone_report(spark: SparkSession, data_dir: str,
     return spark.read.parquet(j_path)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- DuckDB statements
 # DuckDB statements over the raw tables (registered as views under their own
 # names) that state what the models return; the tests compare each model with them.
 

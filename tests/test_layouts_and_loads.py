@@ -144,3 +144,11 @@ def test_lenient_integer_casts_from_text(spark, scratch):
     got = [tuple(r) for r in read_csv_typed(spark, f"{scratch}/t.csv", schemas.YELLOW_TRIPS)
            .select("VendorID", "passenger_count", "trip_distance").collect()]
     assert got == [(1, 2, 1.5), (None, None, None)]
+
+
+def test_command_line_runner(spark, sf001, scratch):
+    from lakeshore.__main__ import main, resolve
+    from lakeshore.plans import trips
+    assert resolve("plans.trips:dim_zones_table") is trips.dim_zones_table
+    assert main(["plans.trip_reports:busiest_base", sf001, "--output", f"{scratch}/out"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").count() == 1

@@ -10,8 +10,10 @@ Aggregates run without a watermark, because late events must still be
 counted in their own hour or minute; their state therefore grows with the
 number of distinct groups (hours, minutes, words). Results are written with
 ``foreachBatch`` as a full replacement per micro-batch, which is idempotent
-when a batch is retried. Row outputs use the Parquet file sink, whose commit
-log makes appends exactly-once.
+when a batch is retried. The clean-table ingest writes each micro-batch into
+its own folder (replaced on retry) together with its count of skipped lines;
+the word table uses the Parquet file sink, whose commit log makes appends
+exactly-once. An optional watermark mode bounds the state of window counts.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from lakeshore import schemas, session
 from lakeshore.plans import events
@@ -70,23 +72,59 @@ def _trigger(writer, available_now: bool, interval: str):
         processingTime=interval)
 
 
+INGESTED_SCHEMA = StructType(schemas.CLEAN_EVENT.fields + [
+    StructField("batch_id", LongType()), StructField("created_date", DateType())])
+REJECTS_SCHEMA = StructType([StructField("source_file", StringType()),
+                             StructField("unreadable", LongType()),
+                             StructField("batch_id", LongType())])
+
+
+def _ingest_batch(table_path: str, rejects_path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        # Each micro-batch owns one folder per output and replaces it when
+        # retried, so a batch that runs again never duplicates rows.
+        batch = batch.persist()
+        try:
+            (batch.where(unreadable(batch)).groupBy("source_file")
+                  .agg(F.count(F.lit(1)).alias("unreadable"))
+                  .write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}"))
+            (clean_stream(batch).withColumn("created_date", F.to_date("created_at_timestamp"))
+                  .write.mode("overwrite").partitionBy("created_date")
+                  .parquet(f"{table_path}/batch_id={batch_id}"))
+        finally:
+            batch.unpersist()
+    return write
+
+
 def ingest(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
            files_per_trigger: int | None = None, available_now: bool = True,
-           interval: str = "1 minute") -> StreamingQuery:
+           interval: str = "1 minute", rejects_path: str | None = None) -> StreamingQuery:
     """Append the clean rows of newly arrived files to a table partitioned by UTC day.
 
-    With ``available_now`` the run drains the files present and stops; else it
-    keeps running on ``interval``. Unreadable lines are skipped and counted in
-    the query progress (observed metric ``archive_lines``).
+    Unreadable lines are skipped; per micro-batch and file their number is
+    stored in ``rejects_path`` (default: ``<table_path>_rejects``) and also
+    reported in the query progress (observed metric ``archive_lines``). With
+    ``available_now`` the run drains the files present and stops; else it keeps
+    running on ``interval``. Read the results with :func:`read_ingested` and
+    :func:`read_rejects`.
     """
     raw = counted(archive_stream(spark, source_dir, files_per_trigger))
-    clean = clean_stream(raw).withColumn("created_date", F.to_date("created_at_timestamp"))
-    writer = (clean.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).partitionBy("created_date"))
-    query = _trigger(writer, available_now, interval).start(table_path)
+    writer = (raw.writeStream.option("checkpointLocation", checkpoint)
+              .foreachBatch(_ingest_batch(table_path, rejects_path or f"{table_path}_rejects")))
+    query = _trigger(writer, available_now, interval).start()
     return _run(query) if available_now else query
 
 
+def read_ingested(spark: SparkSession, table_path: str) -> DataFrame:
+    """The clean rows appended by :func:`ingest` (day partitions prune on ``created_date``)."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(table_path)
+
+
+def read_rejects(spark: SparkSession, rejects_path: str) -> DataFrame:
+    """Unreadable lines skipped by :func:`ingest`, per micro-batch and source file."""
+    return spark.read.schema(REJECTS_SCHEMA).parquet(rejects_path)
+
+
 def commit_word_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint: str,
                        files_per_trigger: int | None = None, available_now: bool = True,
                        interval: str = "1 minute") -> StreamingQuery:
@@ -196,7 +234,7 @@ def ingest_job(spark: SparkSession, source_dir: str, name: str = "github_data_cl
     session.prepare(spark)
     data, checkpoint = _paths(spark, name)
     ingest(spark, source_dir, data, checkpoint, files_per_trigger)
-    return spark.read.parquet(data).select(*schemas.CLEAN_EVENT_COLUMNS)
+    return read_ingested(spark, data).select(*schemas.CLEAN_EVENT_COLUMNS)
 
 
 def word_table_job(spark: SparkSession, source_dir: str, name: str = "words_data_stream",

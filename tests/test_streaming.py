@@ -30,7 +30,7 @@ def test_ingest_and_counts_survive_a_restart(spark, sf001, scratch):
     run()
     run()                                  # nothing new: nothing repeated
     batch = events.clean_events(events.flat_events(archive))
-    got = spark.read.parquet(table).select(*batch.columns)
+    got = streams.read_ingested(spark, table).select(*batch.columns)
     assert sorted(got.collect(), key=str) == sorted(batch.collect(), key=str)
     want_hours = events.events_per_hour_by_type(batch)
     assert sorted(spark.read.parquet(per_hour).collect(), key=str) == sorted(want_hours.collect(), key=str)
@@ -62,7 +62,9 @@ def test_ingest_counts_unreadable_lines_and_reads_file_names(spark, scratch):
     unreadable = sum(m["unreadable"] for m in seen if m is not None)
     readable = sum(m["readable"] for m in seen if m is not None)
     assert (unreadable, readable) == (1, 2)
-    assert sorted(r.id for r in spark.read.parquet(f"{scratch}/t").collect()) == ["1", "2"]
+    assert sorted(r.id for r in streams.read_ingested(spark, f"{scratch}/t").collect()) == ["1", "2"]
+    rejects = [(r.source_file, r.unreadable) for r in streams.read_rejects(spark, f"{scratch}/t_rejects").collect()]
+    assert rejects == [("2026-03-01-0.json.gz", 1)]
 
 
 def test_watermarked_windows_emit_closed_windows_once(spark, scratch):

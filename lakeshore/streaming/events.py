@@ -237,6 +237,18 @@ def ingest_job(spark: SparkSession, source_dir: str, name: str = "github_data_cl
     return read_ingested(spark, data).select(*schemas.CLEAN_EVENT_COLUMNS)
 
 
+def ingest_rejects_job(spark: SparkSession, source_dir: str,
+                       name: str = "github_data_clean_stream",
+                       files_per_trigger: int | None = None) -> DataFrame:
+    """Drain ``source_dir`` into the clean table ``name``; return the unreadable lines
+    skipped per source file."""
+    session.prepare(spark)
+    data, checkpoint = _paths(spark, name)
+    ingest(spark, source_dir, data, checkpoint, files_per_trigger)
+    return (read_rejects(spark, f"{data}_rejects").groupBy("source_file")
+            .agg(F.sum("unreadable").alias("unreadable")))
+
+
 def word_table_job(spark: SparkSession, source_dir: str, name: str = "words_data_stream",
                    files_per_trigger: int | None = None) -> DataFrame:
     """Drain ``source_dir`` into the word table ``name`` and return it."""

@@ -122,3 +122,16 @@ def test_exact_median_with_a_small_buffer_matches_the_full_median(spark):
             statistics.median(data)
     empty = spark.createDataFrame([(None,)], "x double")
     assert tallies.exact_median(empty, "x", max_buffer=0).first().median is None
+
+
+def test_range_bucket_matches_counting_bounds(spark):
+    from lakeshore.functions.columns import range_bucket
+    rng = random.Random(13)
+    settings = [(0, 43, 5), (-10, 10, 3), (5, 5, 1), (1, 100, 7)]
+    values = [rng.randint(-20, 120) for _ in range(300)] + [None]
+    df = spark.createDataFrame([(v,) for v in values], "x int")
+    cols = [range_bucket("x", a, b, c).alias(f"b{i}") for i, (a, b, c) in enumerate(settings)]
+    for row in df.select("x", *cols).collect():
+        for i, (a, b, c) in enumerate(settings):
+            want = None if row.x is None else sum(1 for bound in range(a, b + 1, c) if bound <= row.x)
+            assert row[f"b{i}"] == want, (row.x, a, b, c)

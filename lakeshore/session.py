@@ -44,10 +44,13 @@ def storage_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
     Jobs that store tables or stream checkpoints put them below this folder,
-    so that every executor (and a restarted job) sees them. A session without
-    that setting uses its catalog's warehouse folder instead.
+    so that every executor (and a restarted job) sees them. Without that
+    setting, the checkpoint folder given to ``SparkContext.setCheckpointDir``
+    is used, and failing that the catalog's warehouse folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
+    root = (spark.conf.get("spark.checkpoint.dir", None)
+            or spark.sparkContext.getCheckpointDir()
+            or spark.conf.get("spark.sql.warehouse.dir"))
     return root.rstrip("/")
 
 

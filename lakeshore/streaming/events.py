@@ -23,7 +23,8 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import (DateType, LongType, StringType, StructField, StructType,
+                               TimestampType)
 
 from lakeshore import schemas, session
 from lakeshore.plans import events
@@ -249,6 +250,27 @@ def ingest_rejects_job(spark: SparkSession, source_dir: str,
             .agg(F.sum("unreadable").alias("unreadable")))
 
 
+def closed_windows_job(spark: SparkSession, source_dir: str, name: str = "closed_windows_stream",
+                       duration: str = "1 hour", watermark: str = "2 hours",
+                       files_per_trigger: int | None = None) -> DataFrame:
+    """Drain ``source_dir`` into per-type window counts appended as windows close.
+
+    Windows close once the newest event time seen is ``watermark`` past their
+    end; rows arriving later than that are dropped, which keeps state bounded.
+    """
+    session.prepare(spark)
+    data, checkpoint = _paths(spark, name)
+    raw = archive_stream(spark, source_dir, files_per_trigger)
+    counts = windowed_counts(clean_stream(raw), duration, watermark, by_type=True)
+    closed_windows(counts, data, checkpoint, state_partitions=spark.sparkContext.defaultParallelism)
+    return spark.read.schema(CLOSED_WINDOWS_SCHEMA).parquet(data)
+
+
+CLOSED_WINDOWS_SCHEMA = StructType([StructField("type", StringType()),
+                                    StructField("window_start", TimestampType()),
+                                    StructField("count", LongType())])
+
+
 def word_table_job(spark: SparkSession, source_dir: str, name: str = "words_data_stream",
                    files_per_trigger: int | None = None) -> DataFrame:
     """Drain ``source_dir`` into the word table ``name`` and return it."""

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore import session
+from lakeshore import schemas, session
 from lakeshore.functions.columns import finite_or_null, load_time, split_field
-from lakeshore.sources.readers import read_table
+from lakeshore.sources.readers import bind_by_name, read_table
 from lakeshore.sources.writers import read_csv_export, replace_table, write_csv
 
 
@@ -92,7 +92,7 @@ def approx_median(values: DataFrame, column: str, name: str = "approx_median",
 
 def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
-    return read_table(spark, data_dir, "word_tallies")
+    return bind_by_name(read_table(spark, data_dir, "word_tallies"), schemas.WORD_TALLIES)
 
 
 def _grid(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -152,3 +152,13 @@ def test_command_line_runner(spark, sf001, scratch):
     assert resolve("plans.trips:dim_zones_table") is trips.dim_zones_table
     assert main(["plans.trip_reports:busiest_base", sf001, "--output", f"{scratch}/out"]) == 0
     assert spark.read.parquet(f"{scratch}/out").count() == 1
+
+
+def test_clean_table_grain_is_a_parameter(spark, sf001):
+    hourly = events.events_clean_table(spark, sf001, grain="hour")
+    stored = spark.read.table("github_data_clean")
+    assert "created_hour" in stored.columns and "created_date" not in stored.columns
+    assert hourly.count() == events.clean_event_rows(spark, sf001).count()
+    daily = events.events_clean_table(spark, sf001)
+    assert "created_date" in spark.read.table("github_data_clean").columns
+    assert daily.count() == hourly.count()

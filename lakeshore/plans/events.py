@@ -208,8 +208,8 @@ def events_clean_table(spark: SparkSession, data_dir: str, grain: str = "day") -
                                        column, grain)
     path = session.table_location(spark, "github_data_clean")
     layout.write_layout(clean, path, partition_by=[column])
-    register_table(spark, "github_data_clean", path, partitioned=True)
-    return spark.read.table("github_data_clean").select(*schemas.CLEAN_EVENT_COLUMNS)
+    stored = register_table(spark, "github_data_clean", path, partitioned=True)
+    return stored.select(*schemas.CLEAN_EVENT_COLUMNS)
 
 
 def events_hour_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
 
@@ -55,8 +56,15 @@ def storage_root(spark: SparkSession) -> str:
 
 
 def table_location(spark: SparkSession, name: str) -> str:
-    """Fixed location of a named table that is rebuilt or replaced on each run."""
-    return f"{storage_root(spark)}/lakeshore/tables/{name}"
+    """A fresh version folder of a named table, for one rebuild.
+
+    Jobs write each rebuild into a new version and then point the catalog name
+    at it, so the switch is atomic for readers and results read from the
+    previous version stay valid. Older versions are left for a retention
+    policy to remove.
+    """
+    version = f"{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    return f"{storage_root(spark)}/lakeshore/tables/{name}/{version}"
 
 
 def run_location(spark: SparkSession, name: str) -> str:

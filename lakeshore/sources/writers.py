@@ -48,13 +48,16 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
 
 
 def register_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> DataFrame:
-    """Register Parquet files as a named table without copying them."""
+    """Register Parquet files as a named table without copying them.
+
+    Returns the rows read from ``path`` itself, so the result stays tied to
+    these files even after the name is pointed at a newer version.
+    """
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-    table = spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.createTable(name, path=path, source="parquet")
     if partitioned:
         spark.catalog.recoverPartitions(name)
-        table = spark.read.table(name)
-    return table
+    return spark.read.parquet(path)
 
 
 def replace_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] | None = None,

@@ -161,4 +161,5 @@ def test_clean_table_grain_is_a_parameter(spark, sf001):
     assert hourly.count() == events.clean_event_rows(spark, sf001).count()
     daily = events.events_clean_table(spark, sf001)
     assert "created_date" in spark.read.table("github_data_clean").columns
+    # each rebuild is a new version: the earlier result stays readable
     assert daily.count() == hourly.count()

@@ -24,7 +24,7 @@ from lakeshore.operators.relational import count_by, top_k
 from lakeshore.sources import layout
 from lakeshore.sources.loads import accepted_rows, file_load_report, unreadable
 from lakeshore.sources.readers import bind_by_name, read_table
-from lakeshore.sources.writers import append_table, register_table
+from lakeshore.sources.writers import append_table, register_table, stored_schema
 
 PUSH = "PushEvent"
 
@@ -208,7 +208,8 @@ def events_clean_table(spark: SparkSession, data_dir: str, grain: str = "day") -
                                        column, grain)
     path = session.table_location(spark, "github_data_clean")
     layout.write_layout(clean, path, partition_by=[column])
-    stored = register_table(spark, "github_data_clean", path, partitioned=True)
+    stored = register_table(spark, "github_data_clean", path, partitioned=True,
+                            schema=stored_schema(clean, [column]))
     return stored.select(*schemas.CLEAN_EVENT_COLUMNS)
 
 

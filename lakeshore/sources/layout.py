@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.columns import range_bucket
-from lakeshore.sources.writers import register_table
+from lakeshore.sources.writers import register_table, stored_schema
 
 _SPREAD = "__spread"
 
@@ -62,7 +62,8 @@ def store_layout(df: DataFrame, name: str, path: str, partition_by: Sequence[str
                  cluster_by: Sequence[str] = ()) -> DataFrame:
     """Rebuild table ``name`` in full with the given layout; returns the stored table."""
     write_layout(df, path, partition_by, cluster_by)
-    return register_table(df.sparkSession, name, path, partitioned=bool(partition_by))
+    return register_table(df.sparkSession, name, path, partitioned=bool(partition_by),
+                          schema=stored_schema(df, partition_by))
 
 
 def with_time_partition(df: DataFrame, ts: str, name: str, grain: str = "day") -> DataFrame:

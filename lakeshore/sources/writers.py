@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def _sized(df: DataFrame, files: int | None) -> DataFrame:
@@ -47,17 +48,29 @@ def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
     writer.save()
 
 
-def register_table(spark: SparkSession, name: str, path: str, partitioned: bool = False) -> DataFrame:
+def stored_schema(df: DataFrame, partition_by: Sequence[str] = ()) -> StructType:
+    """Schema of ``df`` as read back after a write partitioned by ``partition_by``
+    (partition columns move to the end)."""
+    keys = {c.lower() for c in partition_by}
+    fields = [f for f in df.schema.fields if f.name.lower() not in keys]
+    tail = [next(f for f in df.schema.fields if f.name.lower() == c.lower()) for c in partition_by]
+    return StructType(fields + tail)
+
+
+def register_table(spark: SparkSession, name: str, path: str, partitioned: bool = False,
+                   schema: StructType | None = None) -> DataFrame:
     """Register Parquet files as a named table without copying them.
 
     Returns the rows read from ``path`` itself, so the result stays tied to
-    these files even after the name is pointed at a newer version.
+    these files even after the name is pointed at a newer version. A known
+    ``schema`` spares reading it back from the file footers.
     """
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     spark.catalog.createTable(name, path=path, source="parquet")
     if partitioned:
         spark.catalog.recoverPartitions(name)
-    return spark.read.parquet(path)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(path)
 
 
 def replace_table(df: DataFrame, name: str, path: str, partition_by: Sequence[str] | None = None,
@@ -67,7 +80,8 @@ def replace_table(df: DataFrame, name: str, path: str, partition_by: Sequence[st
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
-    return register_table(df.sparkSession, name, path, partitioned=bool(partition_by))
+    return register_table(df.sparkSession, name, path, partitioned=bool(partition_by),
+                          schema=stored_schema(df, partition_by or ()))
 
 
 def append_table(df: DataFrame, name: str, path: str,

@@ -89,3 +89,12 @@ def test_ordered_reports_keep_their_order(spark, sf001):
     assert bases == sorted(bases, key=lambda b: (b is not None, (b or "").encode()))
     sums = [r.sum_word_count for r in tallies.word_tally_no_apostrophe(spark, sf001).collect()]
     assert sums == sorted(sums, reverse=True)
+
+
+def test_every_statement_is_compared():
+    used = {sql for _, sql in CASES}
+    for module in (events, tallies, trip_reports, trips):
+        for name in dir(module):
+            if name.endswith("_SQL") and not name.startswith("_"):
+                assert getattr(module, name) in used or any(
+                    getattr(module, name) in sql for sql in used), f"{module.__name__}.{name}"

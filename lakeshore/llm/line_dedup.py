@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import read_table, sized
+from lakeshore.llm.common import read_table, sized, text_key
 
 
 def _key(line: Column) -> Column:
@@ -15,13 +15,15 @@ def _key(line: Column) -> Column:
 def repeated_lines(docs: DataFrame, site: str, max_ratio: float, min_pages: int) -> DataFrame:
     """Keys of each site's boilerplate lines, as rows (site, lines).
 
-    Each page counts a line once, however often it holds it. A site has fewer
-    than (lines per page / ``max_ratio``) such lines, so its list is short.
+    Pages with equal texts count once, so a text that is copied often does not
+    make boilerplate of its lines. A site has fewer than (lines per page /
+    ``max_ratio``) such lines, so its list is short.
     """
     keys = F.array_distinct(F.transform(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != ""), _key))
-    pages = docs.groupBy(F.col(site).alias("site")).agg(F.count("*").alias("pages"))
-    counts = (docs.select(F.col(site).alias("on"), F.explode(keys).alias("line"))
-              .groupBy("on", "line").agg(F.count("*").alias("holding")).where(F.col("holding") >= min_pages))
+    texts = docs.select(F.col(site).alias("site"), text_key(F.col("text")).alias("page"), keys.alias("keys"))
+    pages = texts.groupBy("site").agg(F.countDistinct("page").alias("pages"))
+    counts = (texts.select(F.col("site").alias("on"), "page", F.explode("keys").alias("line"))
+              .groupBy("on", "line").agg(F.countDistinct("page").alias("holding")).where(F.col("holding") >= min_pages))
     return (counts.join(pages, F.col("on").eqNullSafe(F.col("site")))
             .where(F.col("holding") > F.col("pages") * max_ratio)
             .groupBy("site").agg(F.collect_set("line").alias("lines")))
@@ -33,8 +35,8 @@ def drop_repeated_lines(docs: DataFrame, site: str = "source", max_ratio: float
     Lines are compared without outer spaces, by a 64-bit key within their site.
     Lines on fewer than ``min_pages`` pages and blank lines stay. Every row stays,
     in place of its text the remaining lines, and ``lines_dropped`` says how many
-    went. A NULL text stays NULL; pages with a NULL site form one site. Repeated
-    rows count as pages of their own. ``n_chars``, if there, follows the text.
+    went. A NULL text stays NULL; pages with a NULL site form one site. Pages
+    with equal texts count as one, repeated rows included. ``n_chars``, if there, follows the text.
     """
     found = sized(repeated_lines(docs.select(site, "text"), site, max_ratio, min_pages)
                   .withColumnsRenamed({"site": "boilerplate_site", "lines": "boilerplate_lines"}), 100_000)

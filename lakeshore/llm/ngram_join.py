@@ -19,79 +19,72 @@ SEEDS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64) * np.uint64(0x9E3779B
 BLOCK = 512
 
 
-def _sketches(texts: list[bytes], words: int, runs: int, levels: int) -> tuple[list[bytes | None], np.ndarray, np.ndarray]:
-    """Of each text: the key of its shingle set, 128 one-bit minima, and its paths.
-
-    A path starts at its run. Each step samples one of 128 coordinates by a hash
-    of the path so far and appends the set's smallest shingle there, so two sets
-    stay together with a probability equal to their similarity.
-    """
+def _sketches(texts: list[bytes], words: int) -> tuple[list[bytes | None], np.ndarray, np.ndarray]:
+    """Of each text: the key of its shingle set, 128 one-bit minima, and 64 minima of 32 bits."""
     hashes, offsets = shingle_hashes(texts, words)
     full = np.flatnonzero(np.diff(offsets))
     keys: list[bytes | None] = [None] * len(texts)
-    bits, paths = np.zeros((len(texts), 2), np.int64), np.zeros((len(texts), runs, levels), np.int64)
+    bits, minima = np.zeros((len(texts), 2), np.int64), np.zeros((len(texts), COORDINATES // 2), np.uint32)
     if not len(full):
-        return keys, bits, paths
+        return keys, bits, minima
     for place in full:
         own = np.unique(hashes[offsets[place]:offsets[place + 1]])
         keys[place] = own.sum().tobytes() + mix(own).sum().tobytes()
-    minima = np.empty((len(full), COORDINATES), np.uint64)
+    lowest = np.empty((len(full), COORDINATES), np.uint64)
     for k, seed in enumerate(SEEDS):
-        minima[:, k] = np.minimum.reduceat((hashes ^ (seed >> np.uint64(7))) * seed, offsets[full])
-    minima = mix(minima)
-    bits[full] = np.packbits((minima & np.uint64(1)).astype(bool), axis=1).view(np.int64)
-    path = np.broadcast_to(mix(np.arange(1, runs + 1, dtype=np.uint64)), (len(full), runs))
-    for level in range(levels):
-        step = (path >> np.uint64(20)) % np.uint64(COORDINATES)
-        path = mix(path * np.uint64(31) + np.take_along_axis(minima, step.astype(np.int64), axis=1))
-        paths[full, :, level] = path.view(np.int64)
-    return keys, bits, paths
-
-
-def shingle_sketches(docs: DataFrame, words: int, runs: int, levels: int) -> DataFrame:
-    """One row per document: doc_id, text_key, node (key of its shingle set, NULL without words), sketch, paths."""
+        lowest[:, k] = np.minimum.reduceat((hashes ^ (seed >> np.uint64(7))) * seed, offsets[full])
+    lowest = mix(lowest)
+    bits[full] = np.packbits((lowest & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+    minima[full] = lowest[:, ::2] >> np.uint64(32)
+    return keys, bits, minima
+
+
+def shingle_sketches(docs: DataFrame, words: int) -> DataFrame:
+    """One row per document: doc_id, text_key, node (key of its shingle set, NULL without words), bits and minima."""
     def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             for start, texts in portions(frame["text"].tolist()):
-                keys, bits, paths = _sketches(texts, words, runs, levels)
+                keys, bits, minima = _sketches(texts, words)
                 part = frame.iloc[start:start + len(texts)]
                 yield pd.DataFrame({"doc_id": part["doc_id"], "text_key": part["text_key"], "node": keys, "bits0": bits[:, 0], "bits1": bits[:, 1],
-                                    "paths": paths.reshape(len(texts), -1).tolist()})
+                                    "minima": [m.tobytes() for m in minima]})
 
     return (docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
-            .mapInPandas(sketch, "doc_id long, text_key binary, node binary, bits0 long, bits1 long, paths array<long>"))
+            .mapInPandas(sketch, "doc_id long, text_key binary, node binary, bits0 long, bits1 long, minima binary"))
 
 
 def _near(a: str, b: str, reach: int) -> Column:
     return F.bit_count(F.col(f"{a}.bits0").bitwiseXOR(F.col(f"{b}.bits0"))) + F.bit_count(F.col(f"{a}.bits1").bitwiseXOR(F.col(f"{b}.bits1"))) <= reach
 
 
-def candidate_links(nodes: DataFrame, runs: int, levels: int, small: int, reach: int) -> DataFrame:
+def candidate_links(nodes: DataFrame, runs: int, small: int, reach: int) -> DataFrame:
     """Pairs (a, b) of nodes that share a path and whose sketches differ in at most ``reach`` bits.
 
+    A path starts at its run. Each step samples a coordinate by a hash of the path
+    so far and appends the set's minimum there, which is a random shingle of the
+    set. So two sets stay together with a probability equal to their similarity.
     Buckets of up to ``small`` nodes are compared in full. In a larger bucket the
     smallest node is compared with all others. What is near it leaves with it,
-    and the rest goes on along its paths. Behind the last level this repeats
-    within the same buckets until they are small, so no bucket is left out.
+    and the rest goes one step on, until no large bucket is left.
     """
-    item = F.struct("node", "bits0", "bits1").alias("item")
-    frontier = nodes.select(item, F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"), "paths").select(
-        "item", F.slice("paths", F.col("run") * levels + 1, levels).alias("paths"))
-    found, level = [], 0
+    coordinate = (F.pmod("path", F.lit(COORDINATES // 2)) * 4 + 1).cast("int")
+    step = F.xxhash64("path", F.substring("minima", coordinate, F.lit(4)))
+    frontier = nodes.select(F.struct("node", "bits0", "bits1").alias("item"), "minima", F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run")).select(
+        "item", "minima", F.xxhash64("run").alias("path"))
+    found = []
     while True:
-        here = frontier.withColumn("path", F.element_at("paths", min(level, levels - 1) + 1))
+        here = frontier.withColumn("path", step)
         buckets = here.groupBy("path").agg(F.count("*").alias("n"), F.min("item").alias("hub")).where(F.col("n") > small)
         large = sized(buckets.select("path", "hub"), 200_000)
-        pairs = (here.join(large, "path", "left_anti").groupBy("path").agg(F.array_sort(F.collect_list("item")).alias("items"))
+        pairs = (here.select("path", "item").join(large, "path", "left_anti").groupBy("path").agg(F.array_sort(F.collect_list("item")).alias("items"))
                  .where("size(items) > 1").select("items", F.posexplode("items").alias("place", "one"))
                  .select("one", F.explode(F.slice("items", F.col("place") + 2, small)).alias("two")))
         found.append(cut(pairs.where(_near("one", "two", reach)).select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()))
         if large.isEmpty():
             return reduce(DataFrame.unionByName, found)
-        rest = here.join(large, "path")
-        rest = cut(rest.withColumn("near", _near("item", "hub", reach)))
+        rest = cut(here.join(large, "path").withColumn("near", _near("item", "hub", reach)))
         found.append(rest.where("near and item.node != hub.node").select(F.col("hub.node").alias("a"), F.col("item.node").alias("b")))
-        frontier, level = rest.where("not near").select("item", "paths"), level + 1
+        frontier = rest.where("not near").select("item", "minima", "path")
 
 
 def _similar(left: list[np.ndarray], right: list[np.ndarray], least: float) -> np.ndarray:
@@ -139,16 +132,16 @@ def _links_in_cell(frame: pd.DataFrame, least: float) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"node": [], "n_links": [], "link": []})
 
 
-def similar_documents(docs: DataFrame, least: float = 0.8, words: int = 5, runs: int = 10, levels: int = 6,
-                      small: int = 32, block: int = BLOCK) -> DataFrame:
+def similar_documents(docs: DataFrame, least: float = 0.8, words: int = 5, runs: int = 10, small: int = 32,
+                      block: int = BLOCK) -> DataFrame:
     """Class and number of links of every document.
 
     Two documents are linked if the sets of their ``words``-word shingles have a
     Jaccard similarity of at least ``least``. Words are lower-cased runs of
     letters and digits. Documents with equal sets are treated as one until the
-    end. A pair of similarity s stays together for k levels of a run with
+    end. A pair of similarity s stays together for k steps of a run with
     probability s^k, and ten runs miss a pair at 0.8 in small buckets with
-    a probability of 1e-7 at the first level and 0.06 at the sixth. Candidates
+    a probability of 1e-7 after one step and 0.06 after six. Candidates
     are then compared by their whole sets.
 
     Returns doc_id, text_key (key of the text), class_key (key of the class, NULL
@@ -157,14 +150,14 @@ def similar_documents(docs: DataFrame, least: float = 0.8, words: int = 5, runs:
     Texts that are NULL or have no word are linked with nothing and are classes
     of their own. Rows that repeat count as documents. A NULL id stays NULL.
     """
-    sketches = cut(shingle_sketches(docs, words, runs, levels))
+    sketches = cut(shingle_sketches(docs, words))
     nodes = sketches.where("node is not null").groupBy("node").agg(
         F.min("doc_id").alias("first_id"), F.count("*").alias("copies"), F.min("text_key").alias("text_key"),
-        F.any_value("bits0").alias("bits0"), F.any_value("bits1").alias("bits1"), F.any_value("paths").alias("paths"))
+        F.any_value("bits0").alias("bits0"), F.any_value("bits1").alias("bits1"), F.any_value("minima").alias("minima"))
     nodes = cut(nodes)
     # 128 one-bit minima of two sets at 0.8 differ in 13 bits on average, with a deviation of 3.4.
     reach = int(COORDINATES * (1 - least) / 2 + 3 * (COORDINATES * (1 - least) / 2) ** 0.5)
-    roots = components(candidate_links(nodes, runs, levels, small, reach))
+    roots = components(candidate_links(nodes, runs, small, reach))
     roots = cut(roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct()))
     chosen = roots.join(roots.groupBy("root").agg(F.count("*").alias("size")), "root").join(nodes.select("node", "copies", "text_key"), "node")
 

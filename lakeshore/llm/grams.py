@@ -22,7 +22,7 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(32))
 
 
-def portions(texts: list[str | None], n_bytes: int = 1_000_000) -> Iterator[tuple[int, list[bytes]]]:
+def portions(texts: list[str | None], n_bytes: int = 400_000) -> Iterator[tuple[int, list[bytes]]]:
     """Lower-cased UTF-8 texts in runs of about ``n_bytes``, each with the place of its first text.
 
     Whole texts only: one text longer than ``n_bytes`` is a run of its own. NULL counts as empty.

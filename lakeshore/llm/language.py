@@ -56,7 +56,7 @@ def _plane(x: np.ndarray, y: np.ndarray, penalty: float = 1e-3, steps: int = 150
     return mean[:-1], mean[-1]
 
 
-def train(labelled: DataFrame, per_language: int = 500) -> LanguageModel:
+def train(labelled: DataFrame, per_language: int = 250) -> LanguageModel:
     """Fit a model on ``text`` and ``lang`` of about ``per_language`` rows of each language."""
     sample, _ = labelled_sample(labelled, "lang", per_language)
     texts, labels = [], []

@@ -77,7 +77,8 @@ def disclosing_terms(found: DataFrame, words: DataFrame, threshold: float, least
     """Spans of terms near personal data that give it away, as rows (text_key, start, end).
 
     ``found`` has text_key, text and spans of each distinct text with personal
-    data. A term near an entity discloses it if seeing the term removes at least
+    data; ``words`` has the distinct words of every text and the share it counts.
+    A term near an entity discloses it if seeing the term removes at least
     ``threshold`` of the entity's information: PMI(entity; term) / IC(entity), from
     the numbers of distinct texts that hold the entity, the term, and both.
     """
@@ -97,8 +98,8 @@ def disclosing_terms(found: DataFrame, words: DataFrame, threshold: float, least
     if both.isEmpty():
         return near.select("text_key", "start", "end").limit(0)
     terms = sized(both.select("term").distinct())
-    alone = (words.select("text_key", F.explode("words").alias("term")).join(terms, "term").groupBy("term").agg(F.countDistinct("text_key").alias("n_term")))
-    total = words.agg(F.countDistinct("text_key").alias("n_texts"))
+    alone = words.select("share", F.explode("words").alias("term")).join(terms, "term").groupBy("term").agg(F.round(F.sum("share")).alias("n_term"))
+    total = words.agg(F.round(F.sum("share")).alias("n_texts"))
     information = -F.log2(F.col("n_entity") / F.col("n_texts"))
     shared = F.log2(F.col("n_both") * F.col("n_texts") / (F.col("n_entity") * F.col("n_term")))
     disclosing = both.join(alone, "term").join(F.broadcast(total)).where((information > 0) & (shared >= information * threshold)).select("entity", "term")
@@ -117,7 +118,9 @@ def personal_data(docs: DataFrame, threshold: float = 0.9, least_texts: int = 3,
     base = cut(texts.select("doc_id", "text_key", base_spans(F.col("text")).alias("base")))
     several = sized(base.where(F.size("base") > 0).groupBy("text_key").agg(F.any_value("base").alias("spans")))
     found = texts.select("text_key", "text").join(several, "text_key").dropDuplicates(["text_key"])
-    words = texts.select("text_key", F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words"))
+    # Each of n copies of a text counts as one nth, so that all together count once.
+    copies = sized(base.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1"))
+    words = texts.join(copies, "text_key", "left").select((1 / F.coalesce("copies", F.lit(1))).alias("share"), F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words"))
     terms = disclosing_terms(found, words, threshold, least_texts, reach)
     extra = sized(terms.groupBy("text_key").agg(F.collect_list(F.struct(F.col("start"), F.lit(4).alias("kind"), F.col("end"), F.lit("").alias("match"))).alias("terms")))
     apart = lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))

@@ -93,12 +93,14 @@ def calibrated(model: ToxicityModel, texts: list[str], labels: np.ndarray, row_w
     return ToxicityModel(model.embeddings, model.layer, model.bias - np.array([0, cut], np.float32))
 
 
-def train(labelled: DataFrame, per_label: int = 2000) -> ToxicityModel:
+def train(labelled: DataFrame, per_label: int = 2000, texts: DataFrame | None = None) -> ToxicityModel:
     """Fit a model on ``text`` and ``toxic`` (0 or 1) of about ``per_label`` rows of each label.
 
+    With ``texts``, the labels have a doc_id instead, and the texts are looked up there.
+
     Rows weigh so that both labels keep their shares of all labelled rows.
     """
-    sample, shares = labelled_sample(labelled.where("toxic in (0, 1)"), "toxic", per_label)
+    sample, shares = labelled_sample(labelled.where("toxic in (0, 1)"), "toxic", per_label, texts=texts)
     weights = np.array([1 / shares[label] for label, _ in sample])
     texts, labels = [text for _, text in sample], np.array([label for label, _ in sample], int)
     weights = weights / weights.mean() if len(weights) else weights
@@ -124,6 +126,6 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     fifth = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5))
     labels = read_table(spark, data_dir, "labels").select("doc_id", "toxic")
-    model = train(docs.where(fifth != 0).join(labels, "doc_id"))
+    model = train(labels.where(fifth != 0), texts=docs)
     return (docs.select("doc_id", F.coalesce(fifth == 0, F.lit(False)).alias("held_out"), toxicity(F.col("text"), model).alias("score"))
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))

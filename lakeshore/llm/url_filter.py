@@ -19,20 +19,20 @@ from lakeshore.llm.common import read_table
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
 
 
-def write_rules(rules: dict[str, str], folder: str) -> str:
-    """Write rules (host and path, and ``block`` or ``allow``) to one file and return its path.
+def write_rules(rules: dict[str, str]) -> str:
+    """Write rules (host and path, and ``block`` or ``allow``) to a new local file and return its path.
 
     The file holds, sorted by digest: the number of rules, the 64-bit digest of
     each, where each string starts, and then a letter for the verdict and the
-    string of each. Its name is a digest of what it holds.
+    string of each.
     """
     entries = sorted((xxhash.xxh64_intdigest(rule), rule.encode(), verdict) for rule, verdict in rules.items())
     strings = [verdict[:1].encode() + rule for _, rule, verdict in entries]
     starts = np.cumsum([0] + [len(s) for s in strings])
-    body = b"".join([np.array([len(entries), *(e[0] for e in entries), *starts], np.uint64).tobytes(), *strings])
-    path = os.path.join(folder, f"url-rules-{xxhash.xxh64_hexdigest(body)}")
-    with open(path, "wb") as file:
-        file.write(body)
+    handle, path = tempfile.mkstemp(prefix="url-rules-")
+    with os.fdopen(handle, "wb") as file:
+        file.write(np.array([len(entries), *(e[0] for e in entries), *starts], np.uint64).tobytes())
+        file.writelines(strings)
     return path
 
 
@@ -82,7 +82,7 @@ def judge_urls(urls: DataFrame, rules: dict[str, str], default: str = "allow") -
     that have the added names are replaced. Every executor gets the rules as
     one file and maps it into memory.
     """
-    file = write_rules(rules, tempfile.mkdtemp(prefix="lakeshore-"))
+    file = write_rules(rules)
     urls.sparkSession.sparkContext.addFile(file)
     name, lengths = os.path.basename(file), sorted({len(rule[rule.index("/"):]) for rule in rules})
 

@@ -1,3 +1,5 @@
+import xxhash
+
 from lakeshore.llm.url_filter import judge_urls, open_rules, probe, write_rules
 
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -31,10 +33,11 @@ def test_no_rules_and_no_rows(spark):
     assert judge_urls(urls.limit(0), RULES).collect() == []
 
 
-def test_equal_digests_are_told_apart(tmp_path):
-    digests, starts, text = open_rules(write_rules({"a/": "block", "b/": "allow"}, str(tmp_path)))
+def test_equal_digests_are_told_apart():
+    # Two files with the same rules have names of their own.
+    assert write_rules(RULES) != write_rules(RULES)
+    digests, starts, text = open_rules(write_rules({"a/": "block", "b/": "allow"}))
     same = digests.copy()
-    import xxhash
     same[:] = xxhash.xxh64_intdigest("b/")
     assert probe([b"b/"], same, starts, text) == ["allow"]
     assert probe([b"c/", b"a/"], digests, starts, text) == [None, "block"]

@@ -142,9 +142,18 @@ def divisibility_label(n: Column | str) -> Column:
             .otherwise(F.concat(F.lit("e/"), text)))
 
 
+NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+
+
 def split_field(text: Column | str, sep: str, index: int, data_type: str) -> Column:
-    """Field ``index`` (0-based) of delimited text, cast leniently (bad text gives NULL)."""
+    """Field ``index`` (0-based) of delimited text, cast leniently (bad text gives NULL).
+
+    For ``float`` and ``double``, only decimal numbers count, not other forms that a
+    cast accepts, like ``3.5d`` or ``0x1p3``.
+    """
     field = F.get(F.split(_col(text), re.escape(sep)), index)
+    if data_type in ("float", "double"):
+        field = F.when(field.rlike(NUMBER), field)
     return field.try_cast(data_type)
 
 

@@ -17,7 +17,8 @@ COMMIT_MESSAGES = "array<struct<message:string>>"
 # The 32 ASCII punctuation marks and the ten digits.
 PUNCT_AND_DIGITS = r"[\p{Punct}0-9]"
 # Unicode whitespace plus the information separators 0x1C-0x1F, at either end.
-EDGE_WHITESPACE = r"(?U)^[\s\x1c-\x1f]+|[\s\x1c-\x1f]+$"
+# Possessive, and no start inside a run, so that long runs take linear time.
+EDGE_WHITESPACE = r"(?U)^[\s\x1c-\x1f]++|(?<![\s\x1c-\x1f])[\s\x1c-\x1f]++$"
 # Runs of Unicode whitespace, for plain tokenizing.
 WHITESPACE_RUN = r"(?U)[\s\x1c-\x1f]+"
 
@@ -71,8 +72,9 @@ def commit_word_rows(events: DataFrame, key: str = "id",
         F.explode(commit_messages(commits)).alias("message"))
     pieces = messages.select(
         "github_event_foreign_key", F.explode(F.split("message", " ")).alias("piece"))
-    words = pieces.select("github_event_foreign_key", clean_word(F.col("piece")).alias("word"))
-    return words.where(F.col("word") != "")
+    # An array of one, so that each piece is cleaned once and not again by the filter.
+    word = F.filter(F.array(clean_word(F.col("piece"))), lambda w: w != "")
+    return pieces.select("github_event_foreign_key", F.explode(word).alias("word"))
 
 
 def raw_token_rows(events: DataFrame, commits: str = "payload_commits") -> DataFrame:

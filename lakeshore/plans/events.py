@@ -22,7 +22,7 @@ from lakeshore.functions.flatten import JSON_OPTIONS, flatten
 from lakeshore.operators import quality
 from lakeshore.operators.relational import count_by, top_k
 from lakeshore.sources import layout
-from lakeshore.sources.loads import accepted_rows, file_load_report, unreadable
+from lakeshore.sources.loads import backfill, accepted_rows, file_load_report, unreadable
 from lakeshore.sources.readers import bind_by_name, read_table
 from lakeshore.sources.writers import append_table, register_table, stored_schema
 
@@ -104,35 +104,27 @@ def latest_order():
 
 
 def latest(clean: DataFrame, n: int = 1_000_000) -> DataFrame:
-    """The newest ``n`` rows: created_at_timestamp descending (NULL last), then id.
+    """The newest ``n`` rows in order: created_at_timestamp descending (NULL last), then id.
 
-    Two phases keep wide rows out of the top-n heaps: the top ``n`` of the
-    narrow sort key gives the key of the n-th row (one row reaches the driver);
-    only rows at or before that key are kept, and the final top-n runs over
-    about ``n`` rows.
+    Counts per hour tell which hour holds the n-th row, counts per second and per
+    microsecond where in it. Newer rows are kept as they are, and only the rows of
+    that one instant are ranked, so no task gathers the newest rows of all others.
     """
-    # The cut is compared as integer microseconds, independent of any time zone.
     micros = F.unix_micros(F.col("created_at_timestamp"))
-    keys = clean.select(micros.alias("created_at_timestamp"), "id")
-    cutoff = (top_k(keys, n, latest_order())
-              .orderBy(F.col("created_at_timestamp").asc_nulls_first(), F.col("id").desc_nulls_first())
-              .limit(1).collect())
-    if not cutoff:
-        return clean.limit(0)
-    ts, last_id = cutoff[0]
-    ts_col, id_col = micros, F.col("id")
-    if ts is None and last_id is None:
-        return top_k(clean, n, latest_order())
-    if ts is None:
-        # the cut falls among rows without a timestamp, which sort last
-        within = ts_col.isNotNull() | (id_col.isNotNull() & (id_col <= F.lit(last_id)))
-    else:
-        at_cut = ts_col == F.lit(ts)
-        within = (ts_col > F.lit(ts)) | (at_cut & (id_col.isNull() if last_id is None else
-                                                   (id_col.isNotNull() & (id_col <= F.lit(last_id)))))
-        if last_id is None:
-            within = (ts_col > F.lit(ts)) | at_cut
-    return top_k(clean.where(within), n, latest_order())
+    newer, inside, missing = F.lit(False), F.col("created_at_timestamp").isNotNull(), n
+    for unit in (3_600_000_000, 1_000_000, 1):
+        step = F.floor(micros / F.lit(unit)) if unit > 1 else micros
+        counts = clean.where(inside).groupBy(step.alias("step")).agg(F.count(F.lit(1)).alias("held"))
+        upto = F.sum("held").over(Window.orderBy(F.col("step").desc()).rowsBetween(Window.unboundedPreceding, 0))
+        cut = counts.withColumn("upto", upto).where(F.col("upto") >= missing).orderBy("upto").first()
+        if cut is None:
+            # Fewer rows have a timestamp: all of them, and the first of those without one.
+            missing -= clean.where(inside).count()
+            newer, inside = inside, F.col("created_at_timestamp").isNull()
+            break
+        newer, inside = newer | (inside & (step > cut.step)), inside & (step == cut.step)
+        missing -= cut.upto - cut.held
+    return clean.where(newer).unionByName(top_k(clean.where(inside), missing, latest_order())).orderBy(*latest_order())
 
 
 def pushes(flat: DataFrame) -> DataFrame:
@@ -311,7 +303,7 @@ class TooManyBadRecords(RuntimeError):
     """Raised when an hourly file holds more unreadable lines than allowed."""
 
 
-def ingest_hours(raw: DataFrame, hourly_path: str, table_name: str, table_path: str,
+def ingest_hours(raw: DataFrame, hourly_path: str, table_name: str | None, table_path: str,
                  max_bad_records: int = MAX_BAD_RECORDS) -> DataFrame:
     """Flatten hourly archive rows and append them to the flat event table.
 
@@ -334,11 +326,15 @@ def ingest_hours(raw: DataFrame, hourly_path: str, table_name: str, table_path:
     return append_table(loaded, table_name, table_path)
 
 
-def event_hourly_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load every hourly file of the archive once into a fresh flat event table."""
-    root = session.run_location(spark, "event_hourly_ingest")
-    table = ingest_hours(_archive(spark, data_dir), f"{root}/hourly", "github_data",
-                         f"{root}/github_data")
+def event_hourly_ingest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Append every hourly file of the archive to the flat event table below ``root``.
+
+    The table is registered as ``github_data``, and each call adds to it. Without
+    ``root`` the files go to a new table of their own, which has no name.
+    """
+    folder = root or session.run_location(spark, "event_hourly_ingest")
+    table = ingest_hours(_archive(spark, data_dir), f"{folder}/hourly", root and "github_data",
+                         f"{folder}/github_data")
     return table.select(*schemas.FLAT_EVENT_COLUMNS)
 
 
@@ -346,31 +342,29 @@ def hourly_backfill(raw: DataFrame, path: str, first_hour: datetime | None = Non
                     last_hour: datetime | None = None) -> None:
     """Load every hourly file in [first_hour, last_hour] into an hour-partitioned table.
 
-    Partitioned by ``source_hour``; dynamic overwrite replaces re-run hours and
-    leaves the others untouched. Unreadable lines are skipped.
+    Partitioned by ``source_hour``. A re-run hour is replaced, and is empty if its
+    file is gone or unreadable; other hours stay. Unreadable lines are skipped.
     """
-    rows = flat_events(raw, keep=("source_file",)).withColumn("source_hour", source_hour())
-    start = hour_start(F.col("source_hour"))
-    if first_hour is not None:
-        rows = rows.where(start >= wall_clock(first_hour))
-    if last_hour is not None:
-        rows = rows.where(start < wall_clock(last_hour + timedelta(hours=1)))
-    (rows.drop("source_file").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("source_hour").parquet(path))
+    rows = flat_events(raw, keep=("source_file",)).withColumn("source_hour", source_hour()).drop("source_file")
+    backfill(rows, path, F.col("source_hour"), hour_start(F.col("source_hour")), first_hour,
+             last_hour and last_hour + timedelta(hours=1), period_column="source_hour")
 
 
 HOURLY_TABLE_SCHEMA = StructType(schemas.FLAT_EVENT.fields + [StructField("source_hour", StringType())])
 
 
 def event_hourly_backfill(spark: SparkSession, data_dir: str, first_hour: datetime | None = None,
-                          last_hour: datetime | None = None) -> DataFrame:
-    """Backfill the archive's hours into a fresh hour-partitioned table and return it."""
-    path = session.run_location(spark, "github_data_hourly")
+                          last_hour: datetime | None = None, path: str | None = None) -> DataFrame:
+    """Backfill the archive's hours into the hour-partitioned table at ``path`` and return it.
+
+    Without ``path`` the hours go to a new table.
+    """
+    path = path or session.run_location(spark, "github_data_hourly")
     hourly_backfill(_archive(spark, data_dir), path, first_hour, last_hour)
     return spark.read.schema(HOURLY_TABLE_SCHEMA).parquet(path)
 
 
-def tolerant_load(raw: DataFrame, table_name: str, table_path: str,
+def tolerant_load(raw: DataFrame, table_name: str | None, table_path: str,
                   max_bad_records: int = MAX_BAD_RECORDS) -> DataFrame:
     """Per file, count readable and unreadable lines; append the readable lines of
     accepted files to the flat event table. Returns the per-file report."""
@@ -383,10 +377,13 @@ def tolerant_load(raw: DataFrame, table_name: str, table_path: str,
 
 
 def event_load_tolerant(spark: SparkSession, data_dir: str,
-                        max_bad_records: int = MAX_BAD_RECORDS) -> DataFrame:
-    """Per-file load report of the archive; accepted files append to a fresh flat table."""
-    root = session.run_location(spark, "event_load_tolerant")
-    return tolerant_load(_archive(spark, data_dir), "github_data", f"{root}/github_data",
+                        max_bad_records: int = MAX_BAD_RECORDS, root: str | None = None) -> DataFrame:
+    """Per-file load report of the archive; accepted files append to the flat table below ``root``.
+
+    The table is registered as ``github_data``. Without ``root`` it is a new one without a name.
+    """
+    folder = root or session.run_location(spark, "event_load_tolerant")
+    return tolerant_load(_archive(spark, data_dir), root and "github_data", f"{folder}/github_data",
                          max_bad_records)
 
 

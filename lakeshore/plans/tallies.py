@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lakeshore import schemas, session
 from lakeshore.functions.columns import finite_or_null, load_time, split_field
 from lakeshore.sources.readers import bind_by_name, read_table
-from lakeshore.sources.writers import read_csv_export, replace_table, write_csv
+from lakeshore.sources.writers import materialize, read_csv_export, replace_table, write_csv
 
 
 def word_totals(tallies: DataFrame) -> DataFrame:
@@ -42,43 +42,29 @@ def population_by_country(lines: DataFrame, at=None) -> DataFrame:
                   .withColumn("etl_time", load_time(at)))
 
 
-def exact_median(values: DataFrame, column: str, name: str = "median",
-                 max_buffer: int = 1_000_000, accuracy: int = 10_000) -> DataFrame:
+def exact_median(values: DataFrame, column: str, name: str = "median") -> DataFrame:
     """Exact median of ``column`` (mean of the two middle values for an even count).
 
-    One pass counts the values. When at most ``max_buffer`` values exist,
-    Spark's exact percentile is safe (it holds them in one buffer). Otherwise a
-    quantile sketch gives bounds that enclose the middle ranks; only values
-    between them are kept, narrowing until the band stops shrinking or fits.
-    The band's distinct values, counted and ranked cumulatively, then give the
-    middle value(s) exactly, duplicates included.
+    Distinct values are counted and stored in sorted ranges, one per task. The
+    counts of the ranges, one row each, tell which range holds a middle rank, and
+    only there are values ranked one by one.
     """
-    v = values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
-    n = v.count()
-    if n <= max_buffer:
-        return v.agg(F.median("v").alias(name))
-    ranks = sorted({(n + 1) // 2, n // 2 + 1})   # 1-based ranks of the middle value(s)
-    below, band, band_n = 0, v, n
-    eps = 2.0 / accuracy
-    while band_n > max_buffer:
-        lo_p = max(0.0, (ranks[0] - below) / band_n - eps)
-        hi_p = min(1.0, (ranks[-1] - below) / band_n + eps)
-        lo, hi = band.agg(F.percentile_approx("v", [lo_p, hi_p], accuracy)).first()[0]
-        counts = band.agg(F.count(F.when(F.col("v") < lo, 1)).alias("under"),
-                          F.count(F.when(F.col("v").between(lo, hi), 1)).alias("inside")).first()
-        if counts.inside == band_n:
-            break   # duplicates fill the bounds: the band cannot narrow further
-        below += counts.under
-        band = band.where(F.col("v").between(lo, hi))
-        band_n = counts.inside
-    per_value = band.groupBy("v").agg(F.count(F.lit(1)).alias("c"))
-    if band_n > max_buffer and per_value.count() > max_buffer:
-        raise RuntimeError("median band did not narrow; raise accuracy")
-    upto = F.sum("c").over(Window.orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
-    ranked = per_value.withColumn("upto", upto + F.lit(below))
-    at_rank = [ranked.where((F.col("upto") - F.col("c") < r) & (F.col("upto") >= r)).select("v")
-               for r in (ranks[0], ranks[-1])]
-    return at_rank[0].unionAll(at_rank[1]).agg(F.avg("v").alias(name))
+    counts = (values.select(F.col(column).cast("double").alias("v")).where(F.col("v").isNotNull())
+              .groupBy("v").agg(F.count(F.lit(1)).alias("c")))
+    spark = values.sparkSession
+    stored = materialize(counts.repartitionByRange("v").withColumn("part", F.spark_partition_id()),
+                         session.checkpoint_location(spark, "median"))
+    parts = stored.groupBy("part").agg(F.sum("c").alias("held"))
+    upto = F.sum("held").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, 0))
+    n = F.sum("held").over(Window.partitionBy())
+    # 1-based ranks of the middle value(s)
+    low, high = F.floor((F.col("n") + 1) / 2), F.floor(F.col("n") / 2) + 1
+    middle = (parts.select("part", (upto - F.col("held")).alias("before"), upto.alias("upto"), n.alias("n"))
+              .where(((F.col("before") < low) & (F.col("upto") >= low)) | ((F.col("before") < high) & (F.col("upto") >= high))))
+    inside = F.sum("c").over(Window.partitionBy("part").orderBy("v").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = stored.join(F.broadcast(middle.drop("upto")), "part").withColumn("upto", F.col("before") + inside)
+    holds = lambda rank: (F.col("upto") - F.col("c") < rank) & (F.col("upto") >= rank)
+    return ranked.agg(((F.max(F.when(holds(low), F.col("v"))) + F.max(F.when(holds(high), F.col("v")))) / 2).alias(name))
 
 
 def approx_median(values: DataFrame, column: str, name: str = "approx_median",

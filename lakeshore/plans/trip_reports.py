@@ -13,6 +13,7 @@ from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from lakeshore import schemas, session
 from lakeshore.functions.columns import (divisibility_label, duration_minutes, exact_mean,
@@ -140,6 +141,12 @@ def _month_after(ym: str) -> datetime:
     return datetime(y + m // 12, m % 12 + 1, 1)
 
 
+def months(first: str, last: str) -> list[str]:
+    """Labels 'yyyy-MM' from ``first`` to ``last``, both included."""
+    start, end = ([int(x) for x in m.split("-")] for m in (first, last))
+    return [f"{k // 12:04d}-{k % 12 + 1:02d}" for k in range(start[0] * 12 + start[1] - 1, end[0] * 12 + end[1])]
+
+
 def monthly_backfill(trips: DataFrame, ts: str, path: str, first: str, last: str,
                      files_per_month: int | None = None) -> None:
     """Load months ``first``..``last`` ('yyyy-MM', inclusive) into a month-partitioned table.
@@ -150,25 +157,32 @@ def monthly_backfill(trips: DataFrame, ts: str, path: str, first: str, last: str
              _month_start(first), _month_after(last), files_per_month)
 
 
-def _backfill_job(spark, trips, ts, name, first, last, files):
-    # Each call loads into its own table folder, so the result is exactly this run's load.
-    path = session.run_location(spark, name)
-    monthly_backfill(trips, ts, path, first, last, files)
-    return register_table(spark, name, path, partitioned=True)
+def _backfill_job(spark, trips, ts, name, first, last, files, path):
+    """Load into the table at ``path``, registered as ``name``; without ``path`` into a new one without a name."""
+    folder = path or session.run_location(spark, name)
+    monthly_backfill(trips, ts, folder, first, last, files)
+    schema = StructType([*trips.schema.fields, StructField("period", StringType())])
+    if path is None:
+        return spark.read.schema(schema).parquet(folder)
+    return register_table(spark, name, folder, partitioned=True, schema=schema)
+
 
+# Each backfill adds to the table at ``path`` and names it; without ``path`` it fills a new table.
 
 def yellow_monthly_backfill(spark: SparkSession, data_dir: str, first: str = "2020-01",
-                            last: str = "2021-07", files_per_month: int = 2) -> DataFrame:
+                            last: str = "2021-07", files_per_month: int | None = None,
+                            path: str | None = None) -> DataFrame:
     """Backfill yellow trips into table ``yellow_tripdata`` partitioned by period."""
     return _backfill_job(spark, yellow(spark, data_dir), "tpep_pickup_datetime",
-                         "yellow_tripdata", first, last, files_per_month)
+                         "yellow_tripdata", first, last, files_per_month, path)
 
 
 def green_monthly_backfill(spark: SparkSession, data_dir: str, first: str = "2020-01",
-                           last: str = "2021-07", files_per_month: int = 2) -> DataFrame:
+                           last: str = "2021-07", files_per_month: int | None = None,
+                            path: str | None = None) -> DataFrame:
     """Backfill green trips (bound by name, their own layout) into ``green_tripdata``."""
     return _backfill_job(spark, green(spark, data_dir), "lpep_pickup_datetime",
-                         "green_tripdata", first, last, files_per_month)
+                         "green_tripdata", first, last, files_per_month, path)
 
 
 def yellow_external_table(spark: SparkSession, data_dir: str, name: str = "yellow_trips_external") -> DataFrame:
@@ -286,10 +300,11 @@ def fhv_clustered(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fhv_monthly_backfill(spark: SparkSession, data_dir: str, first: str = "2019-01",
-                         last: str = "2019-12", files_per_month: int = 2) -> DataFrame:
+                         last: str = "2019-12", files_per_month: int | None = None,
+                            path: str | None = None) -> DataFrame:
     """Backfill FHV trips into table ``fhv_tripdata`` partitioned by period."""
     return _backfill_job(spark, fhv(spark, data_dir), "pickup_datetime", "fhv_tripdata",
-                         first, last, files_per_month)
+                         first, last, files_per_month, path)
 
 
 # ---------------------------------------------------------------- high-volume for-hire trips

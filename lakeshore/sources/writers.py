@@ -21,16 +21,20 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
     writer.parquet(path)
 
 
+# Stands for NULL in CSV exports; an empty text stays an empty text.
+NULL_MARK = "\\N"
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", files: int | None = None) -> None:
     """Export as CSV with a header; text is written exactly, edge spaces included."""
-    (_sized(df, files).write.mode(mode).option("header", True)
+    (_sized(df, files).write.mode(mode).option("header", True).option("nullValue", NULL_MARK)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back a CSV export written by :func:`write_csv`."""
-    return (spark.read.option("header", True).option("multiLine", True)
+    return (spark.read.option("header", True).option("multiLine", True).option("nullValue", NULL_MARK).option("emptyValue", "")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .schema(schema).csv(path))
 
@@ -63,8 +67,12 @@ def register_table(spark: SparkSession, name: str, path: str, partitioned: bool
 
     Returns the rows read from ``path`` itself, so the result stays tied to
     these files even after the name is pointed at a newer version. A known
-    ``schema`` spares reading it back from the file footers.
+    ``schema`` spares reading it back from the file footers. A table of that name
+    which owns its files is never replaced, since dropping it would delete them.
+    Between the drop and the new registration the name is missing for a moment.
     """
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
+        raise ValueError(f"table {name} owns its files; drop or rename it first")
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     spark.catalog.createTable(name, path=path, source="parquet")
     if partitioned:
@@ -84,13 +92,18 @@ def replace_table(df: DataFrame, name: str, path: str, partition_by: Sequence[st
                           schema=stored_schema(df, partition_by or ()))
 
 
-def append_table(df: DataFrame, name: str, path: str,
+def append_table(df: DataFrame, name: str | None, path: str,
                  partition_by: Sequence[str] | None = None) -> DataFrame:
-    """Append ``df``'s rows to table ``name`` (created when missing); returns the table."""
+    """Append ``df``'s rows to the table at ``path`` (created when missing); returns the table.
+
+    With ``name`` the table is registered under it.
+    """
     writer = df.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    if name is None:
+        return df.sparkSession.read.parquet(path)
     return register_table(df.sparkSession, name, path, partitioned=bool(partition_by))
 
 

@@ -74,7 +74,7 @@ def _trigger(writer, available_now: bool, interval: str):
 
 
 INGESTED_SCHEMA = StructType(schemas.CLEAN_EVENT.fields + [
-    StructField("batch_id", LongType()), StructField("created_date", DateType())])
+    StructField("created_date", DateType()), StructField("batch_id", LongType())])
 REJECTS_SCHEMA = StructType([StructField("source_file", StringType()),
                              StructField("unreadable", LongType()),
                              StructField("batch_id", LongType())])
@@ -82,16 +82,17 @@ REJECTS_SCHEMA = StructType([StructField("source_file", StringType()),
 
 def _ingest_batch(table_path: str, rejects_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # Each micro-batch owns one folder per output and replaces it when
-        # retried, so a batch that runs again never duplicates rows.
+        # Each micro-batch owns its folders, below those of the days, and replaces
+        # them when retried, so a batch that runs again never duplicates rows.
         batch = batch.persist()
         try:
             (batch.where(unreadable(batch)).groupBy("source_file")
                   .agg(F.count(F.lit(1)).alias("unreadable"))
                   .write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}"))
             (clean_stream(batch).withColumn("created_date", F.to_date("created_at_timestamp"))
-                  .write.mode("overwrite").partitionBy("created_date")
-                  .parquet(f"{table_path}/batch_id={batch_id}"))
+                  .withColumn("batch_id", F.lit(batch_id))
+                  .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+                  .partitionBy("created_date", "batch_id").parquet(table_path))
         finally:
             batch.unpersist()
     return write
@@ -225,7 +226,8 @@ def top_words(raw: DataFrame, k: int = 50) -> DataFrame:
 # ---------------------------------------------------------------- jobs over a landing folder
 
 def _paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = session.table_location(spark, name)
+    # The same folder for every call, so that a job goes on where its last run stopped.
+    root = f"{session.storage_root(spark)}/lakeshore/streams/{name}"
     return f"{root}/data", f"{root}/_checkpoint"
 
 
@@ -250,13 +252,14 @@ def ingest_rejects_job(spark: SparkSession, source_dir: str,
             .agg(F.sum("unreadable").alias("unreadable")))
 
 
-def closed_windows_job(spark: SparkSession, source_dir: str, name: str = "closed_windows_stream",
-                       duration: str = "1 hour", watermark: str = "2 hours",
+def closed_windows_job(spark: SparkSession, source_dir: str, watermark: str, name: str = "closed_windows_stream",
+                       duration: str = "1 hour",
                        files_per_trigger: int | None = None) -> DataFrame:
     """Drain ``source_dir`` into per-type window counts appended as windows close.
 
     Windows close once the newest event time seen is ``watermark`` past their
-    end; rows arriving later than that are dropped, which keeps state bounded.
+    end; rows arriving later than that are dropped, which keeps state bounded. So
+    choose a ``watermark`` longer than the longest known delay.
     """
     session.prepare(spark)
     data, checkpoint = _paths(spark, name)

@@ -108,20 +108,20 @@ def test_plain_tokens_match_python_split(spark):
     assert got == want
 
 
-def test_exact_median_with_a_small_buffer_matches_the_full_median(spark):
+def test_exact_median_matches_the_full_median(spark):
     import statistics
     rng = random.Random(5)
     for n in (1, 2, 7, 1000, 1001, 5000):
         data = [(float(rng.choice([rng.randint(0, 50), rng.random()])),) for _ in range(n)]
         df = spark.createDataFrame(data + [(None,)], "x double")
-        got = tallies.exact_median(df, "x", max_buffer=64, accuracy=100).first().median
+        got = tallies.exact_median(df, "x").first().median
         assert got == statistics.median(v for (v,) in data), n
     for data in ([1.0] * 500 + [2.0] * 500, [3.0] * 999, [1.0] * 300 + [2.0] * 2 + [5.0] * 300):
         df = spark.createDataFrame([(x,) for x in data], "x double")
-        assert tallies.exact_median(df, "x", max_buffer=8, accuracy=100).first().median == \
+        assert tallies.exact_median(df, "x").first().median == \
             statistics.median(data)
     empty = spark.createDataFrame([(None,)], "x double")
-    assert tallies.exact_median(empty, "x", max_buffer=0).first().median is None
+    assert tallies.exact_median(empty, "x").first().median is None
 
 
 def test_range_bucket_matches_counting_bounds(spark):

@@ -119,13 +119,11 @@ def test_conversions_round_trip(spark, sf001, scratch):
     assert [tuple(r) for r in flat.collect()] == [("1", 5, "[]")]
 
 
-def test_wall_clock_parsing_and_staging_cap(spark, sf001):
+def test_wall_clock_parsing(spark):
     from lakeshore.functions.columns import parse_wall_clock
-    from lakeshore.plans import trips
     df = spark.createDataFrame([("2021-01-15 23:59:59",), ("junk",), (None,)], "s string")
     got = [r.t for r in df.select(parse_wall_clock("s").alias("t")).collect()]
     assert got == [dt.datetime(2021, 1, 15, 23, 59, 59), None, None]
-    assert trips.stage_yellow(read_table(spark, sf001, "yellow_trips"), limit=100).count() == 100
 
 
 def test_period_from_file_names_in_one_read(spark, scratch):

@@ -11,7 +11,7 @@ def test_prepare_pins_utc_and_adaptive_execution(spark):
 
 def test_locations_live_below_the_shared_folder(spark):
     root = session.storage_root(spark)
-    assert root == spark.conf.get("spark.checkpoint.dir").rstrip("/")
+    assert root == (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()).rstrip("/")
     assert session.table_location(spark, "t").startswith(root + "/lakeshore/tables/")
     a, b = session.run_location(spark, "x"), session.run_location(spark, "x")
     assert a != b and a.startswith(root)

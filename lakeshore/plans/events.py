@@ -20,11 +20,11 @@ from lakeshore.functions import text
 from lakeshore.functions.columns import add_interval, parse_utc_timestamp, wall_clock
 from lakeshore.functions.flatten import JSON_OPTIONS, flatten
 from lakeshore.operators import quality
-from lakeshore.operators.relational import count_by, top_k
+from lakeshore.operators.relational import count_by, first_per_key, top_k
 from lakeshore.sources import layout
-from lakeshore.sources.loads import backfill, accepted_rows, file_load_report, unreadable
+from lakeshore.sources.loads import accepted_rows, backfill, file_load_report, unreadable
 from lakeshore.sources.readers import bind_by_name, read_table
-from lakeshore.sources.writers import append_table, register_table, stored_schema
+from lakeshore.sources.writers import append_table, materialize, register_table, stored_schema
 
 PUSH = "PushEvent"
 
@@ -175,8 +175,49 @@ def hour_start(label):
     return F.to_timestamp_ntz(label, F.lit("yyyy-MM-dd-H"))
 
 
+def arrival_delay(raw: DataFrame) -> DataFrame:
+    """(delay_hours, events, missed_share): how many hours after its creation an event's first file came.
+
+    Each id counts once, by its earliest file. ``missed_share`` is the percentage
+    of events with a known delay that come later still: what a job misses that
+    waits so many hours.
+    """
+    file_hour = hour_start(source_hour())
+    first = raw.where(F.col("id").isNotNull()).groupBy("id").agg(F.min(F.struct(file_hour.alias("file_hour"), "created_at")).alias("first"))
+    created = F.date_trunc("hour", parse_utc_timestamp("first.created_at")).cast("timestamp_ntz")
+    counts = (first.groupBy(F.timestamp_diff("HOUR", created, F.col("first.file_hour")).cast("int").alias("delay_hours"))
+              .agg(F.count(F.lit(1)).alias("events")))
+    # One row per delay.
+    known = Window.partitionBy(F.col("delay_hours").isNull())
+    later = F.coalesce(F.sum("events").over(known.orderBy(F.desc("delay_hours")).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return counts.withColumn("missed_share", F.when(F.col("delay_hours").isNotNull(), 100 * later / F.sum("events").over(known)))
+
+
+def merge_deliveries(flat: DataFrame, raw: DataFrame) -> DataFrame:
+    """One flat row per event id: that of ``flat``, else that of the earliest delivered file.
+
+    Rows without an id are left out.
+    """
+    delivered = flat_events(raw, keep=("source_file",)).withColumn("delivered", hour_start(source_hour())).drop("source_file")
+    loaded = flat.select(*schemas.FLAT_EVENT_COLUMNS).withColumn("delivered", F.lit("0001-01-01").cast("timestamp_ntz"))
+    both = loaded.unionByName(delivered).where(F.col("id").isNotNull())
+    return first_per_key(both, ["id"], ["delivered", "created_at"]).drop("delivered")
+
+
 # ---------------------------------------------------------------- jobs
 
+def event_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delays of all archived events, and the share that a job with a given wait misses."""
+    return arrival_delay(_archive(spark, data_dir))
+
+
+def event_deliveries_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the archive's files into the loaded events; store the clean result, and rows without an id beside it."""
+    raw, folder = _archive(spark, data_dir), session.run_location(spark, "event_deliveries_merge")
+    flat_events(raw, keep=("source_file",)).where(F.col("id").isNull()).write.parquet(f"{folder}/quarantine")
+    return materialize(clean_events(merge_deliveries(_event_rows(spark, data_dir), raw)), f"{folder}/events")
+
+
 def _event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     return bind_by_name(read_table(spark, data_dir, "event_rows"), schemas.FLAT_EVENT)
@@ -507,3 +548,28 @@ SELECT source_file,
 FROM (SELECT source_file, count(*) FILTER (WHERE {_READABLE_SQL}) AS readable,
              count(*) FILTER (WHERE NOT ({_READABLE_SQL})) AS bad
       FROM event_archive GROUP BY 1) t"""
+
+EVENT_ARRIVAL_DELAY_SQL = rf"""
+WITH first AS (
+  SELECT id, min(strptime(regexp_replace(source_file, '\.json\.gz$', ''), '%Y-%m-%d-%H')) AS file_hour,
+         arg_min(created_at, strptime(regexp_replace(source_file, '\.json\.gz$', ''), '%Y-%m-%d-%H')) AS created_at
+  FROM event_archive WHERE id IS NOT NULL GROUP BY id),
+delays AS (
+  SELECT CAST(date_diff('hour', date_trunc('hour', created_at_timestamp), file_hour) AS INTEGER) AS delay_hours, count(*) AS events
+  FROM (SELECT file_hour, CASE WHEN regexp_full_match(created_at, '\d{{4}}-\d{{2}}-\d{{2}}T\d{{2}}:\d{{2}}:\d{{2}}(\.\d{{1,9}})?Z')
+               THEN try_cast(replace(replace(created_at, 'T', ' '), 'Z', '') AS TIMESTAMP) END AS created_at_timestamp FROM first)
+  GROUP BY 1)
+SELECT delay_hours, events, CASE WHEN delay_hours IS NOT NULL THEN 100 * coalesce(
+         (SELECT sum(later.events) FROM delays later WHERE later.delay_hours > delays.delay_hours), 0)
+         / (SELECT sum(events) FROM delays WHERE delay_hours IS NOT NULL) END AS missed_share
+FROM delays"""
+
+EVENT_DELIVERIES_MERGE_SQL = CLEAN_EVENTS_SQL.replace("FROM event_rows", rf"""FROM (
+  SELECT * EXCLUDE (delivered) FROM (
+    SELECT *, NULL AS delivered FROM event_rows
+    UNION ALL
+    SELECT id, created_at, type, actor.id, actor.login, public, repo.id, repo.name, CAST(to_json(payload.commits) AS VARCHAR),
+           strptime(regexp_replace(source_file, '\.json\.gz$', ''), '%Y-%m-%d-%H')
+    FROM event_archive)
+  WHERE id IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivered NULLS FIRST) = 1) AS merged""")

@@ -9,8 +9,9 @@ tables the models are materialized as, and return the result.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeshore import schemas, session
@@ -240,8 +241,31 @@ def payment_violations(staged_by_service: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def monthly_service_share(trips: DataFrame, zones: DataFrame) -> DataFrame:
+    """Trips per month, pickup borough and service, and their share of the month and borough.
+
+    ``trips`` has service_type, pickup_datetime and PULocationID. A zone id that is
+    NULL or unknown counts as borough 'Unknown'. Trips are counted per zone id
+    first, so the zone lookup and the shares only see the counts.
+    """
+    counts = (trips.groupBy(F.trunc("pickup_datetime", "month").cast("timestamp_ntz").alias("month"), "PULocationID", "service_type")
+              .agg(F.count(F.lit(1)).alias("trips")))
+    named = (counts.join(zones.select("locationid", "borough"), F.col("PULocationID") == F.col("locationid"), "left")
+             .groupBy("month", F.coalesce("borough", F.lit("Unknown")).alias("borough"), "service_type").agg(F.sum("trips").alias("trips")))
+    return named.withColumn("share", 100 * F.col("trips") / F.sum("trips").over(Window.partitionBy("month", "borough")))
+
+
 # ---------------------------------------------------------------- jobs
 
+def monthly_service_share_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the trips of each month and pickup borough divide among the four services."""
+    session.prepare(spark)
+    starts = {"yellow": "tpep_pickup_datetime", "green": "lpep_pickup_datetime", "fhv": "pickup_datetime", "hvfhv": "pickup_datetime"}
+    parts = [read_table(spark, data_dir, f"{service}_trips").select(F.lit(service).alias("service_type"), F.col(start).alias("pickup_datetime"), "PULocationID")
+             for service, start in starts.items()]
+    return monthly_service_share(reduce(DataFrame.unionByName, parts), read_table(spark, data_dir, "taxi_zones"))
+
+
 def _inputs(spark: SparkSession, data_dir: str):
     session.prepare(spark)
     return (read_table(spark, data_dir, "green_trips"), read_table(spark, data_dir, "yellow_trips"),
@@ -571,3 +595,14 @@ j AS (
 SELECT j.hour, z.locationid AS zone_id, j.green_amount, j.green_number_records, j.yellow_amount,
        j.yellow_number_records, z.borough, z.zone AS zone_name, z.service_zone
 FROM j JOIN taxi_zones z ON j.zone = z.locationid"""
+
+MONTHLY_SERVICE_SHARE_SQL = """
+WITH trips AS (
+  SELECT 'yellow' AS service_type, tpep_pickup_datetime AS pickup, PULocationID AS zone FROM yellow_trips UNION ALL
+  SELECT 'green', lpep_pickup_datetime, PULocationID FROM green_trips UNION ALL
+  SELECT 'fhv', pickup_datetime, PULocationID FROM fhv_trips UNION ALL
+  SELECT 'hvfhv', pickup_datetime, PULocationID FROM hvfhv_trips),
+counts AS (
+  SELECT CAST(date_trunc('month', pickup) AS TIMESTAMP) AS month, coalesce(borough, 'Unknown') AS borough, service_type, count(*) AS trips
+  FROM trips LEFT JOIN taxi_zones ON zone = locationid GROUP BY ALL)
+SELECT *, 100 * trips / sum(trips) OVER (PARTITION BY month, borough) AS share FROM counts"""

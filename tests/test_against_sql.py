@@ -58,6 +58,9 @@ CASES = [
     (events.events_id_checks, events.EVENTS_ID_CHECKS_SQL),
     (events.events_freshness, events.EVENTS_FRESHNESS_SQL),
     (events.latest_events, events.LATEST_EVENTS_SQL),
+    (events.event_arrival_delay, events.EVENT_ARRIVAL_DELAY_SQL),
+    (events.event_deliveries_merge, events.EVENT_DELIVERIES_MERGE_SQL),
+    (trips.monthly_service_share_report, trips.MONTHLY_SERVICE_SHARE_SQL),
     (events.commit_count_distribution_report, events.COMMIT_COUNT_DISTRIBUTION_SQL),
     (events.push_commit_stats_report, events.PUSH_COMMIT_STATS_SQL),
     (events.commit_word_table, events.COMMIT_WORD_TABLE_SQL),

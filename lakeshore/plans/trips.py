@@ -598,11 +598,11 @@ FROM j JOIN taxi_zones z ON j.zone = z.locationid"""
 
 MONTHLY_SERVICE_SHARE_SQL = """
 WITH trips AS (
-  SELECT 'yellow' AS service_type, tpep_pickup_datetime AS pickup, PULocationID AS zone FROM yellow_trips UNION ALL
+  SELECT 'yellow' AS service_type, tpep_pickup_datetime AS pickup, PULocationID AS pickup_zone FROM yellow_trips UNION ALL
   SELECT 'green', lpep_pickup_datetime, PULocationID FROM green_trips UNION ALL
   SELECT 'fhv', pickup_datetime, PULocationID FROM fhv_trips UNION ALL
   SELECT 'hvfhv', pickup_datetime, PULocationID FROM hvfhv_trips),
 counts AS (
   SELECT CAST(date_trunc('month', pickup) AS TIMESTAMP) AS month, coalesce(borough, 'Unknown') AS borough, service_type, count(*) AS trips
-  FROM trips LEFT JOIN taxi_zones ON zone = locationid GROUP BY ALL)
+  FROM trips LEFT JOIN taxi_zones ON pickup_zone = locationid GROUP BY ALL)
 SELECT *, 100 * trips / sum(trips) OVER (PARTITION BY month, borough) AS share FROM counts"""

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import read_table, sized, text_key
+from lakeshore.llm.common import read_table, sized, text_key, unused
 
 
 def _key(line: Column) -> Column:
@@ -38,16 +38,17 @@ def drop_repeated_lines(docs: DataFrame, site: str = "source", max_ratio: float
     went. A NULL text stays NULL; pages with a NULL site form one site. Pages
     with equal texts count as one, repeated rows included. ``n_chars``, if there, follows the text.
     """
+    of_site, work = unused("boilerplate_site", docs), unused("boilerplate_lines", docs)
     found = sized(repeated_lines(docs.select(site, "text"), site, max_ratio, min_pages)
-                  .withColumnsRenamed({"site": "boilerplate_site", "lines": "boilerplate_lines"}), 100_000)
+                  .withColumnsRenamed({"site": of_site, "lines": work}), 100_000)
     lines = F.split("text", "\n")
-    kept = F.when(F.col("boilerplate_lines").isNull(), lines).otherwise(
-        F.filter(lines, lambda x: ~F.array_contains("boilerplate_lines", _key(x))))
-    out = (docs.join(found, F.col(site).eqNullSafe(F.col("boilerplate_site")), "left")
-           .withColumn("boilerplate_lines", kept)
-           .withColumn("lines_dropped", F.coalesce(F.size(lines) - F.size("boilerplate_lines"), F.lit(0)))
-           .withColumn("text", F.array_join("boilerplate_lines", "\n"))
-           .drop("boilerplate_site", "boilerplate_lines"))
+    kept = F.when(F.col(work).isNull(), lines).otherwise(
+        F.filter(lines, lambda x: ~F.array_contains(work, _key(x))))
+    out = (docs.join(found, F.col(site).eqNullSafe(F.col(of_site)), "left")
+           .withColumn(work, kept)
+           .withColumn("lines_dropped", F.coalesce(F.size(lines) - F.size(work), F.lit(0)))
+           .withColumn("text", F.array_join(work, "\n"))
+           .drop(of_site, work))
     return out.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else out
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import read_table, sized
+from lakeshore.llm.common import read_table, sized, unused
 
 # A word is a run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -52,10 +52,11 @@ def mix(docs: DataFrame, weights: Column, share: float = 1.0, max_repeats: float
     """
     sized_docs = docs.drop("size", "source_size", "target", "copies").withColumn("size", word_count(F.col("text")))
     totals = sized_docs.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = sized(source_targets(totals, weights, share, max_repeats).withColumnRenamed("source", "mix_source"))
+    of_source = unused("mix_source", docs)
+    targets = sized(source_targets(totals, weights, share, max_repeats).withColumnRenamed("source", of_source))
     rate = F.coalesce(F.col("target") / F.nullif(F.col("source_size"), F.lit(0)), F.lit(0.0))
     draw = F.pmod(F.xxhash64(F.lit(seed), "doc_id", "text"), F.lit(2**52)) / F.lit(float(2**52))
-    return (sized_docs.join(targets, F.col("source").eqNullSafe(F.col("mix_source")), "left").drop("mix_source")
+    return (sized_docs.join(targets, F.col("source").eqNullSafe(F.col(of_source)), "left").drop(of_source)
             .withColumn("copies", (F.floor(rate) + (draw < rate - F.floor(rate)).cast("long")).cast("long")))
 
 

@@ -6,17 +6,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def labelled_sample(rows: DataFrame, label: str, per_label: int, max_labels: int = 1000, texts: DataFrame | None = None) -> tuple[list, dict]:
+def labelled_sample(rows: DataFrame, label: str, per_label: int, most_rows: int = 5000, texts: DataFrame | None = None) -> tuple[list, dict]:
     """About ``per_label`` rows (label, text) of every label, and the share of each label's rows that they are.
 
     ``rows`` has the label and the text, or a doc_id by which ``texts`` has it.
     Rows are chosen by a hash, so a rerun chooses the same. Rows with a NULL label,
-    text or id are left out. Of more than ``max_labels`` labels, the most frequent
-    are used.
+    text or id are left out. Of more than 500 labels, the most frequent
+    are used, and many labels have fewer rows each, so that all have about ``most_rows`` at most.
     """
     key = "text" if texts is None else "doc_id"
     usable = rows.select(label, key).where(F.col(label).isNotNull() & F.col(key).isNotNull())
-    counts = usable.groupBy(label).count().orderBy(F.desc("count"), label).limit(max_labels).collect()
+    counts = usable.groupBy(label).count().orderBy(F.desc("count"), label).limit(500).collect()
+    per_label = min(per_label, most_rows // max(1, len(counts)))
     shares = {r[label]: min(1.0, per_label / r["count"]) for r in counts}
     if not shares:
         return [], {}

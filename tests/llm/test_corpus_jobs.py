@@ -16,7 +16,8 @@ def test_lines_that_a_site_repeats_go(documents):
     rows += [(100 + k, f"Menu\nother {k}", None) for k in range(8)] + [(200, "Menu\nonly page", "b"), (201, None, "a"), (202, "", "a")]
     copied = "a text that is copied often\nwith two lines"
     rows += [(300 + k, copied, "a") for k in range(60)]
-    got = {r.doc_id: r for r in drop_repeated_lines(documents(rows)).collect()}
+    docs = documents(rows).withColumn("boilerplate_lines", F.lit("a column with the same name"))
+    got = {r.doc_id: r for r in drop_repeated_lines(docs).collect()}
     assert len(got) == len(rows)
     assert got[1].text == "line 1\n\nShared by few\nline 1" and got[1].lines_dropped == 1 and got[1].n_chars == len(got[1].text)
     assert got[103].text == "other 3"

@@ -37,6 +37,7 @@ def test_base_spans_match_plain_patterns(documents):
 
 
 def test_terms_that_give_an_entity_away(documents):
+    """The name and the address are invented for the test."""
     rows = [(k, f"report {k} by zanzibarov me.z@mail.example the end {'x' * k}") for k in range(6)]
     rows += [(100 + k, f"the report {k} by us has the usual end and the words {k}") for k in range(60)]
     rows += [(200, rows[0][1]), (201, None), (None, "")]

@@ -41,11 +41,6 @@ def union_common(frames: Mapping[str, DataFrame], tag_column: str = "service_typ
     return union_tagged({t: df.select(*common) for t, df in frames.items()}, tag_column)
 
 
-def rename(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
-    """Rename columns to a shared vocabulary."""
-    return df.withColumnsRenamed(dict(mapping))
-
-
 def join_dimension(fact: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,
                    columns: Mapping[str, str], how: str = "inner") -> DataFrame:
     """Join a dimension on one key, adding ``columns`` (dimension name -> new name).

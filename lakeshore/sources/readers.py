@@ -25,11 +25,6 @@ def read_parquet(spark: SparkSession, *paths: str) -> DataFrame:
     return spark.read.parquet(*paths)
 
 
-def read_named_table(spark: SparkSession, name: str) -> DataFrame:
-    """Scan a table registered in the session catalog."""
-    return spark.read.table(name)
-
-
 def read_csv_untyped(spark: SparkSession, path: str, header: bool = True) -> DataFrame:
     """CSV with every column read as text, for exploration."""
     return spark.read.option("header", header).csv(path)

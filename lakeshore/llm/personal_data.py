@@ -12,7 +12,6 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-TERM = r"(?<=\s)\p{L}{2,}+(?=[\s.,;:!?])"
 KINDS = ["email", "ip", "card", "phone", "term"]
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
@@ -73,56 +72,60 @@ def spans_text(spans: Column) -> Column:
     return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", F.get(names, s["kind"]), s["start"], s["end"])), ",")
 
 
-def disclosing_terms(found: DataFrame, words: DataFrame, threshold: float, least_texts: int, reach: int) -> DataFrame:
-    """Spans of terms near personal data that give it away, as rows (text_key, start, end).
+def _forms(text: Column) -> Column:
+    """The distinct words of two letters or more, as written."""
+    return F.filter(F.array_distinct(F.split(text, r"[^\p{L}]+")), lambda w: F.length(w) > 1)
 
-    ``found`` has text_key, text and spans of each distinct text with personal
-    data; ``words`` has the distinct words of every text and the share it counts.
-    A term near an entity discloses it if seeing the term removes at least
-    ``threshold`` of the entity's information: PMI(entity; term) / IC(entity), from
-    the numbers of distinct texts that hold the entity, the term, and both.
+
+def disclosing_terms(entities: DataFrame, words: DataFrame, threshold: float, least_texts: int) -> DataFrame:
+    """Words that give personal data away, in lower case, as rows (term).
+
+    ``entities`` has the distinct pairs (text_key, entity); ``words`` has the distinct
+    words of every text and the share it counts. A term discloses an entity if seeing
+    it removes at least ``threshold`` of the entity's information: PMI(entity; term) /
+    IC(entity), from the numbers of different texts that hold the entity, the term, and both.
     """
-    # The text on both sides of an entity, up to ``reach`` characters, and where it starts.
-    sides = F.array(F.struct(F.greatest(F.col("span.start") - reach, F.lit(0)).alias("start"), F.col("span.start").alias("end")),
-                    F.struct(F.col("span.end").alias("start"), (F.col("span.end") + reach).alias("end")))
-    # Only entities of several texts can reach the least number of texts with a term.
-    entities = found.select("text_key", F.explode("spans").alias("span")).groupBy(F.col("span.match").alias("entity")).agg(F.countDistinct("text_key").alias("n_entity"))
-    entities = sized(entities.where(F.col("n_entity") >= least_texts))
-    near = (found.select("text_key", "text", F.explode("spans").alias("span")).join(entities, F.col("span.match") == F.col("entity"))
-            .select("text_key", "entity", "n_entity", "text", F.explode(sides).alias("side"))
-            .select("text_key", "entity", "n_entity", "side.start", F.explode(matches(F.expr("substring(text, side.start + 1, side.end - side.start)"), TERM)).alias("m"))
-            .select("text_key", "entity", "n_entity", F.lower("m.match").alias("term"), (F.col("start") + F.col("m.start")).alias("start"), (F.col("start") + F.col("m.end")).alias("end")))
-    near = cut(near)
-    both = near.groupBy("entity", "n_entity", "term").agg(F.countDistinct("text_key").alias("n_both")).where(F.col("n_both") >= least_texts)
-    both = cut(both)
-    if both.isEmpty():
-        return near.select("text_key", "start", "end").limit(0)
-    terms = sized(both.select("term").distinct())
-    alone = words.select("share", F.explode("words").alias("term")).join(terms, "term").groupBy("term").agg(F.round(F.sum("share")).alias("n_term"))
-    total = words.agg(F.round(F.sum("share")).alias("n_texts"))
-    information = -F.log2(F.col("n_entity") / F.col("n_texts"))
-    shared = F.log2(F.col("n_both") * F.col("n_texts") / (F.col("n_entity") * F.col("n_term")))
-    disclosing = both.join(alone, "term").join(F.broadcast(total)).where((information > 0) & (shared >= information * threshold)).select("entity", "term")
-    return near.join(sized(disclosing), ["entity", "term"]).select("text_key", "start", "end").distinct()
-
-
-def personal_data(docs: DataFrame, threshold: float = 0.9, least_texts: int = 3, reach: int = 60) -> DataFrame:
+    n_texts = words.agg(F.round(F.sum("share"))).first()[0] or 0.0
+    # Entities of the same texts disclose alike and count as one, so a long list of addresses adds one row per word.
+    same = [F.bit_xor(F.xxhash64("text_key", F.lit(k))).alias(f"texts_{k}") for k in range(2)]
+    groups = sized(entities.groupBy("entity").agg(F.count("*").alias("n_entity"), *same).where(F.col("n_entity") >= least_texts))
+    held = cut(entities.join(groups, "entity").select("text_key", "n_entity", "texts_0", "texts_1").distinct())
+    # A term in more texts than this cannot disclose an entity, even if all the entity's texts hold it.
+    most = F.col("n_entity") * F.pow(n_texts / F.col("n_entity"), F.lit(1 - threshold))
+    limit = held.agg(F.max(most)).first()[0] or 0.0
+    counts = words.select("share", F.explode("words").alias("term")).groupBy("term").agg(F.round(F.sum("share")).alias("n_term")).where(F.col("n_term") <= limit)
+    inside = words.join(sized(held.select("text_key").distinct()), "text_key").select("text_key", F.explode("words").alias("term")).distinct()
+    both = (inside.join(counts, "term").join(held, "text_key").where(F.col("n_term") <= most)
+            .groupBy("term", "n_term", "n_entity", "texts_0", "texts_1").agg(F.count("*").alias("n_both")).where(F.col("n_both") >= least_texts))
+    information = -F.log2(F.col("n_entity") / n_texts)
+    return both.where((information > 0) & (1 + F.log2(F.col("n_both") / F.col("n_term")) / information >= threshold)).select("term").distinct()
+
+
+def term_places(texts: DataFrame, terms: DataFrame) -> DataFrame:
+    """All places of the terms in every text, as rows (text_key, terms)."""
+    forms = texts.select("text_key", F.explode(_forms(F.col("text"))).alias("form")).withColumn("term", F.lower("form"))
+    held = forms.join(sized(terms), "term").groupBy("text_key").agg(F.array_join(F.collect_set("form"), "|").alias("any_form"))
+    pattern = F.concat(F.lit(r"(?<!\p{L})(?:"), F.col("any_form"), F.lit(r")(?!\p{L})"))
+    spans = F.transform(matches(F.col("text"), pattern), lambda m: F.struct(m["start"].alias("start"), F.lit(4).alias("kind"), m["end"].alias("end"), F.lit("").alias("match")))
+    return texts.join(sized(held, 100_000), "text_key").select("text_key", spans.alias("terms")).groupBy("text_key").agg(F.any_value("terms").alias("terms"))
+
+
+def personal_data(docs: DataFrame, threshold: float = 0.9, least_texts: int = 3) -> DataFrame:
     """Spans of personal data in every text, as rows (doc_id, text_key, base, spans).
 
-    ``base`` holds what the patterns find; ``spans`` adds the terms of
-    :func:`disclosing_terms` that do not overlap it. Copies of a text count once in
-    the statistics. A NULL text counts as empty and has no spans.
+    ``base`` holds what the patterns find; ``spans`` adds every place of the
+    :func:`disclosing_terms`, also in texts without personal data, that does not
+    overlap it. Copies of a text count once in the statistics. A NULL text counts
+    as empty and has no spans.
     """
     texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("text_key", text_key(F.col("text")))
     base = cut(texts.select("doc_id", "text_key", base_spans(F.col("text")).alias("base")))
-    several = sized(base.where(F.size("base") > 0).groupBy("text_key").agg(F.any_value("base").alias("spans")))
-    found = texts.select("text_key", "text").join(several, "text_key").dropDuplicates(["text_key"])
+    entities = cut(base.select("text_key", F.explode("base.match").alias("entity")).distinct())
     # Each of n copies of a text counts as one nth, so that all together count once.
     copies = sized(base.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1"))
-    words = texts.join(copies, "text_key", "left").select((1 / F.coalesce("copies", F.lit(1))).alias("share"), F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")).alias("words"))
-    terms = disclosing_terms(found, words, threshold, least_texts, reach)
-    extra = sized(terms.groupBy("text_key").agg(F.collect_list(F.struct(F.col("start"), F.lit(4).alias("kind"), F.col("end"), F.lit("").alias("match"))).alias("terms")))
+    words = texts.join(copies, "text_key", "left").select("text_key", (1 / F.coalesce("copies", F.lit(1))).alias("share"), F.array_distinct(F.transform(_forms(F.col("text")), F.lower)).alias("words"))
+    extra = sized(term_places(texts, disclosing_terms(entities, words, threshold, least_texts)), 100_000)
     apart = lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
     return (base.join(extra, "text_key", "left")
             .select("doc_id", "text_key", "base", F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", F.filter("terms", apart)))).alias("spans")))

@@ -54,5 +54,15 @@ def test_terms_that_give_an_entity_away(documents):
     assert sanitise(docs).columns == docs.columns
 
 
+def test_terms_go_everywhere(documents):
+    """The name and the address are invented for the test."""
+    far = " and so on" * 20
+    rows = [(k, f"Zanzibarov wrote{far} {k} me.z@mail.example{far} (ZANZIBAROV)") for k in range(6)]
+    rows += [(100 + k, f"they wrote{far} number {k}") for k in range(200)] + [(300, "Ask zanzibarov"), (301, "Ask zanzibarovs")]
+    clean = {r.doc_id: r.text for r in sanitise(documents(rows)).collect()}
+    assert clean[3] == f" wrote{far} 3 [email]{far} ()"
+    assert clean[300] == "Ask " and clean[301] == "Ask zanzibarovs" and clean[101] == dict(rows)[101]
+
+
 def test_empty_table(documents):
     assert personal_data(documents([])).collect() == []

@@ -23,24 +23,26 @@ def repeated_lines(docs: DataFrame, site: str, max_ratio: float, min_pages: int)
     texts = docs.select(F.col(site).alias("site"), text_key(F.col("text")).alias("page"), keys.alias("keys"))
     pages = texts.groupBy("site").agg(F.countDistinct("page").alias("pages"))
     counts = (texts.select(F.col("site").alias("on"), "page", F.explode("keys").alias("line"))
-              .groupBy("on", "line").agg(F.countDistinct("page").alias("holding")).where(F.col("holding") >= min_pages))
+              .groupBy("on", "line").agg(F.countDistinct("page").alias("holding")).where("holding > 1"))
+    least = F.least(F.lit(min_pages), F.floor(F.col("pages") / 2) + 1)
     return (counts.join(pages, F.col("on").eqNullSafe(F.col("site")))
-            .where(F.col("holding") > F.col("pages") * max_ratio)
+            .where((F.col("holding") > F.col("pages") * max_ratio) & (F.col("holding") >= least))
             .groupBy("site").agg(F.collect_set("line").alias("lines")))
 
 
-def drop_repeated_lines(docs: DataFrame, site: str = "source", max_ratio: float = 0.1, min_pages: int = 5) -> DataFrame:
+def drop_repeated_lines(docs: DataFrame, site: str = "source", max_ratio: float = 0.005, min_pages: int = 5) -> DataFrame:
     """Remove lines that more than ``max_ratio`` of a site's pages hold.
 
     Lines are compared without outer spaces, by a 64-bit key within their site.
-    Lines on fewer than ``min_pages`` pages and blank lines stay. Every row stays,
+    Such a line must be on ``min_pages`` pages, or on two and more than half of a smaller
+    site's pages; others and blank lines stay. Every row stays,
     in place of its text the remaining lines, and ``lines_dropped`` says how many
     went. A NULL text stays NULL; pages with a NULL site form one site. Pages
     with equal texts count as one, repeated rows included. ``n_chars``, if there, follows the text.
     """
     of_site, work = unused("boilerplate_site", docs), unused("boilerplate_lines", docs)
     found = sized(repeated_lines(docs.select(site, "text"), site, max_ratio, min_pages)
-                  .withColumnsRenamed({"site": of_site, "lines": work}), 100_000)
+                  .withColumnsRenamed({"site": of_site, "lines": work}), 10_000)
     lines = F.split("text", "\n")
     kept = F.when(F.col(work).isNull(), lines).otherwise(
         F.filter(lines, lambda x: ~F.array_contains(work, _key(x))))

@@ -25,6 +25,14 @@ def test_lines_that_a_site_repeats_go(documents):
     assert got[310].text == copied
 
 
+def test_lines_of_part_of_a_site_and_of_small_sites_go(documents):
+    rows = [(k, f"page {k}" + ("\nAll rights reserved." if k % 50 == 0 else ""), "large") for k in range(500)]
+    rows += [(1000 + k, f"Menu\nsmall {k}" + ("\nquoted twice" if k < 2 else ""), "small") for k in range(4)]
+    got = {r.doc_id: r.text for r in drop_repeated_lines(documents(rows)).collect()}
+    assert got[50] == "page 50" and got[51] == "page 51"
+    assert got[1000] == "small 0\nquoted twice" and got[1003] == "small 3"
+
+
 def test_mix_reaches_targets_and_repeats_itself(documents):
     rng = random.Random(4)
     sources = ["a", "b", "c", "é", None]

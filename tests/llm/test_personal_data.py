@@ -66,7 +66,7 @@ def test_terms_go_everywhere(documents):
 
 def test_address_of_a_single_text(documents):
     """The name and the address are invented for the test."""
-    rows = [(k, f"they wrote to us {'again' if k % 2 else 'once'}{' !' * k}") for k in range(1500)] + [(2000, "they wrote to Zanzibarov once at me.z@mail.example")]
+    rows = [(k, f"they wrote to us at {'again' if k % 2 else 'once'}{' !' * k}") for k in range(1500)] + [(2000, "they wrote to Zanzibarov once at me.z@mail.example")]
     assert {r.doc_id: r.text for r in sanitise(documents(rows)).where("doc_id in (7, 2000)").collect()} == {7: rows[7][1], 2000: "they wrote to  once at [email]"}
 
 

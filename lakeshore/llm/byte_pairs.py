@@ -11,6 +11,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +25,7 @@ SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 PIECES = regex.compile(
     rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
 
-# Pieces of up to this many characters are remembered, and at most so many of them in each Python process: about 100 MB.
+# Pieces of up to this many characters are remembered, and at most so many of them in each Python process: about 150 MB.
 REMEMBERED_LENGTH, REMEMBERED_PIECES = 32, 1 << 19
 # Bytes that stand for an id without a token: U+FFFD.
 UNKNOWN = "\ufffd".encode()
@@ -43,44 +44,37 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     """Merge neighbouring tokens of ``piece``, lowest rank first and leftmost among equals, until no pair has a rank.
 
     A segment tree over the byte positions holds, for each live token, the rank of
-    the pair that starts there, and above them the least of every two. Its root is
-    the next merge. A merge changes three leaves, so a piece of n bytes takes
-    n log n steps, also one of a million bytes.
+    the pair that starts there, and above them the least of every 16. Its root is
+    the next merge. A merge changes three leaves and the nodes above them, so a
+    piece of n bytes takes n log n steps, also one of a million bytes.
     """
-    n, none = len(piece), sys.maxsize
+    n, none, get = len(piece), sys.maxsize, ranks.get
     end, before = list(range(1, n + 1)), list(range(-1, n))
-    size = 1 << (n - 1).bit_length()
 
-    def pair(i: int) -> int:
-        """Rank and position of the pair that starts at ``i`` in one number, so that the least one is the leftmost lowest."""
-        j = end[i]
-        rank = ranks.get(piece[i:end[j]]) if j < n else None
-        return none if rank is None else rank * n + i
+    # Rank and position of a pair are one number, so that the least one is the leftmost of the lowest rank.
+    pairs = [none if (rank := get(piece[i:i + 2])) is None else rank * n + i for i in range(n - 1)] + [none]
+    tree = [pairs]
+    while len(tree[-1]) > 1:
+        tree.append([min(tree[-1][i:i + 16]) for i in range(0, len(tree[-1]), 16)])
+    steps, top = list(zip(tree, tree[1:])), tree[-1]
 
-    tree = [none] * size + [pair(i) for i in range(n)] + [none] * (size - n)
-    for at in range(size - 1, 0, -1):
-        a, b = tree[2 * at], tree[2 * at + 1]
-        tree[at] = a if a < b else b
-
-    while tree[1] != none:
-        left = tree[1] % n
+    while top[0] != none:
+        left = top[0] % n
         right = end[left]
         end[left] = after = end[right]
         before[after] = left
-        changed = [(right, none), (left, pair(left))]
+        pairs[right] = none
+        rank = get(piece[left:end[after]]) if after < n else None
+        pairs[left] = none if rank is None else rank * n + left
+        first = left
         if left:
-            changed.append((before[left], pair(before[left])))
-        for at, least in changed:
-            at += size
-            tree[at] = least
-            while at > 1:
-                other = tree[at ^ 1]
-                if other < least:
-                    least = other
-                at >>= 1
-                if tree[at] == least:
-                    break
-                tree[at] = least
+            first = before[left]
+            rank = get(piece[first:after])
+            pairs[first] = none if rank is None else rank * n + first
+        for below, above in steps:
+            first, right = first >> 4, right >> 4
+            for i in range(first, right + 1):
+                above[i] = min(below[16 * i:16 * i + 16])
 
     ids, at = [], 0
     while at < n:
@@ -116,9 +110,12 @@ def shared_encoder(ranks: Broadcast) -> Callable[[str], np.ndarray]:
 
 
 @lru_cache(1)
-def shared_tokens(ranks: Broadcast) -> dict[int, bytes]:
-    """The bytes of each id, for all tasks of a Python process."""
-    return {rank: token for token, rank in ranks.value.items()}
+def shared_tokens(ranks: Broadcast) -> pa.Array:
+    """The bytes of each id, for all tasks of a Python process; those for ids without a token come last."""
+    tokens = [UNKNOWN] * (max(ranks.value.values()) + 2)
+    for token, rank in ranks.value.items():
+        tokens[rank] = token
+    return pa.array(tokens, pa.binary())
 
 
 def as_lists(rows: list[np.ndarray]) -> pa.ListArray:
@@ -153,9 +150,13 @@ def decode(df: DataFrame, ranks: dict[bytes, int], tokens: str = "tokens", to: s
 
     @F.arrow_udf("binary")
     def text_bytes(rows: pa.Array) -> pa.Array:
-        token = shared_tokens(shared).get
-        return pa.array([None if ids is None else b"".join([token(i, UNKNOWN) for i in ids]) for ids in rows.to_pylist()],
-                        pa.binary())
+        tokens = shared_tokens(shared)
+        unknown = len(tokens) - 1
+        ids = pc.fill_null(rows.flatten(), unknown)
+        known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, unknown)), ids, unknown)
+        ends = np.cumsum([0, *pc.fill_null(pc.list_value_length(rows), 0).to_numpy()], dtype=np.int32)
+        joined = pc.binary_join(pa.ListArray.from_arrays(pa.array(ends), tokens.take(known)), b"")
+        return pc.if_else(rows.is_valid(), joined, None)
 
     return df.withColumn(to, text_bytes(F.col(tokens)))
 

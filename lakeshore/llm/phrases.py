@@ -9,7 +9,6 @@ and for each phrase its most frequent extension.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -26,18 +25,12 @@ STOPS = r"[.,;:!?\n-\r]"
 # Texts are counted in portions of about so many bytes, before anything is shuffled.
 PORTION = 8 << 20
 # Stripes are dealt out in parts, by their next word: the shorter the prefix, the longer its stripe.
-PARTS = (1024, 256, 64, 16, 4)
-# Size of the filter of frequent phrases, as a power of two: 16 MB. More phrases than bits make it less sharp, never wrong.
-FILTER_BITS = 27
+PARTS = (256, 64, 16, 4, 1)
+# Bits of a phrase's hash, and of its place in the filter of frequent phrases: 16 MB. More phrases make it less sharp, never wrong.
+HASH_BITS, FILTER_BITS = 40, 27
 STRIPE = "lang string, prefix string, part int, next array<string>, counts array<long>"
 
 
-def phrase_hash(lang: np.ndarray, words: list[np.ndarray]) -> np.ndarray:
-    """Place in the filter of phrases, given the hashes of their language and their words."""
-    total = reduce(lambda sum_, word: sum_ * np.uint64(0x9E3779B97F4A7C15) + word, words, lang)
-    return ((total ^ (total >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - FILTER_BITS)
-
-
 def hashes(texts: pa.Array) -> np.ndarray:
     return pd.util.hash_array(texts.to_numpy(zero_copy_only=False), categorize=False)
 
@@ -52,73 +45,78 @@ def portions(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         start = end
 
 
-def count_stripes(batch: pa.RecordBatch, length: int, frequent: np.ndarray | None) -> pa.RecordBatch:
-    """Stripes of all phrases of ``length`` words whose parts of one word less are both in the filter ``frequent``."""
-    text = pc.binary_join_element_wise(pc.ascii_lower(pc.fill_null(batch["text"], "")), "\n", " ")
-    lists = pc.split_pattern_regex(pc.replace_substring_regex(text, STOPS, " \n "), "[ \t]+")
-    coded, langs = lists.flatten().dictionary_encode(), batch["lang"].dictionary_encode()
-    words, size = coded.dictionary, len(coded.dictionary)
-    ids = coded.indices.to_numpy().astype(np.int64)
-    lang = np.repeat(langs.indices.to_numpy().astype(np.int64), pc.list_value_length(lists).to_numpy())
-    filled = ids != words.index("").as_py()
-    ids, lang = ids[filled], lang[filled]
-
-    stops = np.flatnonzero(ids == words.index("\n").as_py())
-    room = np.repeat(stops, np.diff(stops, prepend=-1)) - np.arange(len(ids))
-    at = np.flatnonzero(room >= length)
-    word_hash = hashes(words)
-    if frequent is not None:
-        lang_hash, hashed = hashes(langs.dictionary), word_hash[ids]
-        for shift in (0, 1):
-            place = phrase_hash(lang_hash[lang[at]], [hashed[at + shift + j] for j in range(length - 1)])
+class Words:
+    """The words of some texts, numbered, with the places where phrases can start."""
+
+    def __init__(self, batch: pa.RecordBatch) -> None:
+        # The blank in front makes the empty word, which stands for rare words, one of the numbered; a line end ends each text.
+        text = pc.binary_join_element_wise("", pc.ascii_lower(pc.fill_null(batch["text"], "")), "\n", " ")
+        lists = pc.split_pattern_regex(pc.replace_substring_regex(text, STOPS, " \n "), "[ \t]+")
+        coded, langs = lists.flatten().dictionary_encode(), batch["lang"].dictionary_encode()
+        self.names, self.langs = coded.dictionary, langs.dictionary
+        self.hash, self.lang_hash = hashes(self.names), hashes(self.langs)
+        self.rare = self.names.index("").as_py()
+        filled = (ids := coded.indices.to_numpy()) != self.rare
+        self.ids = ids[filled]
+        self.lang = np.repeat(langs.indices.to_numpy(), pc.list_value_length(lists).to_numpy())[filled]
+        stops = np.flatnonzero(self.ids == self.names.index("\n").as_py())
+        self.room = np.repeat(stops, np.diff(stops, prepend=-1)) - np.arange(len(self.ids))
+
+    def phrase_hash(self, at: np.ndarray, length: int, shift: int = 0) -> np.ndarray:
+        """Hash of the ``length`` words from each place (moved by ``shift``) and their language."""
+        total = self.lang_hash[self.lang[at]]
+        for j in range(shift, shift + length):
+            total = total * np.uint64(0x9E3779B97F4A7C15) + self.hash[self.ids[at + j]]
+        return ((total ^ (total >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9)) >> np.uint64(64 - HASH_BITS)
+
+    def starts(self, length: int, frequent: np.ndarray, known: int) -> np.ndarray:
+        """Places of phrases that can be frequent, given a filter of frequent phrases of up to ``known`` words.
+
+        A phrase of one word more than that is looked up by its parts without the last and the first word.
+        """
+        at = np.flatnonzero(self.room >= length)
+        for shift in range(length - min(length, known) + 1 if known else 0):
+            place = self.phrase_hash(at, min(length, known), shift) >> np.uint64(HASH_BITS - FILTER_BITS)
             at = at[(frequent[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) == 1]
-
-    prefix = lang[at]
-    for j in range(length - 1):
-        prefix = pd.factorize(prefix * size + ids[at + j])[0].astype(np.int64)
-    pairs, first, counts = np.unique(prefix * size + ids[at + length - 1], return_index=True, return_counts=True)
-    prefix, following = np.divmod(pairs, size)
-    part = (word_hash[following] >> np.uint64(20)).astype(np.int64) % PARTS[length - 1]
-    order = np.lexsort((part, prefix))
-    prefix, part = prefix[order], part[order]
-    heads = np.flatnonzero(np.diff(prefix, prepend=-1) | np.diff(part, prepend=-1))
-    ends = pa.array(np.append(heads, len(order)).astype(np.int32))
-    start = at[first[order][heads]]
-    names = [words.take(pa.array(ids[start + j])) for j in range(length - 1)]
-    return pa.RecordBatch.from_arrays([
-        langs.dictionary.take(pa.array(lang[start])),
-        pc.binary_join_element_wise(*names, " ") if names else pa.array([""] * len(heads), pa.string()),
-        pa.array(part[heads].astype(np.int32)),
-        pa.ListArray.from_arrays(ends, words.take(pa.array(following[order]))),
-        pa.ListArray.from_arrays(ends, pa.array(counts[order].astype(np.int64)))],
-        ["lang", "prefix", "part", "next", "counts"])
-
-
-def merged_stripes(texts: DataFrame, length: int, least: int, frequent: Broadcast | None) -> DataFrame:
-    """Stripes over all ``texts``: ``total`` of all counts, and in ``following`` the words that follow ``least`` times or more."""
+        return at
+
+    def stripes(self, length: int, at: np.ndarray) -> pa.RecordBatch:
+        """Count the phrases of ``length`` words at the given places: for each prefix, the words that follow it."""
+        size, ids = len(self.names), self.ids
+        prefix = self.lang[at].astype(np.int64)
+        for j in range(length - 1):
+            prefix = pd.factorize(prefix * size + ids[at + j])[0].astype(np.int64)
+        pairs, first, counts = np.unique(prefix * size + ids[at + length - 1], return_index=True, return_counts=True)
+        prefix, following = np.divmod(pairs, size)
+        part = (self.hash[following] >> np.uint64(20)).astype(np.int64) % PARTS[min(length, len(PARTS)) - 1]
+        order = np.lexsort((part, prefix))
+        prefix, part = prefix[order], part[order]
+        heads = np.flatnonzero(np.diff(prefix, prepend=-1) | np.diff(part, prepend=-1))
+        ends = pa.array(np.append(heads, len(order)).astype(np.int32))
+        start = at[first[order][heads]]
+        names = [self.names.take(pa.array(ids[start + j])) for j in range(length - 1)]
+        return pa.RecordBatch.from_arrays([
+            self.langs.take(pa.array(self.lang[start])),
+            pc.binary_join_element_wise(*names, " ") if names else pa.array([""] * len(heads), pa.string()),
+            pa.array(part[heads].astype(np.int32)),
+            pa.ListArray.from_arrays(ends, self.names.take(pa.array(following[order]))),
+            pa.ListArray.from_arrays(ends, pa.array(counts[order].astype(np.int64)))],
+            ["lang", "prefix", "part", "next", "counts"])
+
+
+def frequent_hashes(texts: DataFrame, length: int, least: int, shorter: Broadcast) -> np.ndarray:
+    """Filter bits of the phrases of ``length`` words that occur ``least`` times, by their hashes alone.
+
+    Phrases of equal hash count together, so none that is frequent is missed.
+    """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for portion in portions(batch):
-                if portion.num_rows:
-                    yield count_stripes(portion, length, None if frequent is None else frequent.value)
-
-    key = ["lang", "prefix", "part"]
-    return (texts.mapInArrow(count, STRIPE).repartition(*key)
-            .select(*key, F.explode(F.arrays_zip("next", "counts")).alias("entry"))
-            .groupBy(*key, F.col("entry.next").alias("next")).agg(F.sum("entry.counts").alias("a"))
-            .groupBy(*key).agg(F.sum("a").alias("total"),
-                               F.collect_list(F.when(F.col("a") >= least, F.struct("next", "a"))).alias("following"))
-            .where((F.size("following") > 0) | (F.col("prefix") == "")))
-
-
-def phrase_filter(phrases: DataFrame) -> np.ndarray:
-    """Bits of all ``phrases`` (lang, phrase), which have equally many words. Its size does not depend on theirs."""
-    @F.arrow_udf("long")
-    def place(lang: pa.Array, phrase: pa.Array) -> pa.Array:
-        words = hashes(pc.split_pattern(phrase, " ").flatten()).reshape(len(phrase), -1)
-        return pa.array(phrase_hash(hashes(lang), list(words.T)).astype(np.int64))
+        for portion in (p for batch in batches for p in portions(batch) if p.num_rows):
+            words = Words(portion)
+            hashed, counts = np.unique(words.phrase_hash(words.starts(length, shorter.value, length - 1), length), return_counts=True)
+            yield pa.RecordBatch.from_pydict({"hash": hashed.astype(np.int64), "a": counts.astype(np.int64)})
 
-    bits = (phrases.select(place("lang", "phrase").alias("place"))
+    bits = (texts.mapInArrow(count, "hash long, a long").groupBy("hash").agg(F.sum("a").alias("a")).where(F.col("a") >= least)
+            .withColumn("place", F.shiftright("hash", HASH_BITS - FILTER_BITS))
             .groupBy(F.shiftright("place", 6).alias("slot")).agg(F.expr("bit_or(shiftleft(1L, cast(place & 63 as int)))").alias("bits"))
             .toArrow())
     table = np.zeros(1 << (FILTER_BITS - 6), np.int64)
@@ -126,29 +124,50 @@ def phrase_filter(phrases: DataFrame) -> np.ndarray:
     return table.view(np.uint64)
 
 
+def merged_stripes(texts: DataFrame, least: int, longest: int) -> DataFrame:
+    """Stripes of all phrases of 1 to ``longest`` words: in ``following`` the words that follow a prefix ``least`` times or more.
+
+    ``total`` is the sum of a stripe's counts. That of the empty prefix has all
+    words, as rare ones are counted there as the empty word. Passes over the
+    texts first find which phrases can be frequent, one length after the other: a
+    phrase can only be if it is so without its last and without its first word.
+    What is left to shuffle as text is little more than the result.
+    """
+    context = texts.sparkSession.sparkContext
+    frequent = np.zeros(1 << (FILTER_BITS - 6), np.uint64)
+    for length in range(1, longest):
+        frequent = frequent | frequent_hashes(texts, length, least, context.broadcast(frequent))
+    shared = context.broadcast(frequent)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for portion in (p for batch in batches for p in portions(batch) if p.num_rows):
+            words = Words(portion)
+            for length in range(longest, 1, -1):
+                yield words.stripes(length, words.starts(length, shared.value, longest - 1))
+            single = np.full(len(words.ids), words.rare)
+            at = words.starts(1, shared.value, longest - 1)
+            single[at] = words.ids[at]
+            words.ids = single
+            yield words.stripes(1, np.flatnonzero(words.room))
+
+    key = ["lang", "prefix", "part"]
+    return (texts.mapInArrow(count, STRIPE).repartition(*key)
+            .select(*key, F.explode(F.arrays_zip("next", "counts")).alias("entry"))
+            .groupBy(*key, F.col("entry.next").alias("next")).agg(F.sum("entry.counts").alias("a"))
+            .groupBy(*key).agg(F.sum("a").alias("total"), F.collect_list(
+                F.when((F.col("a") >= least) & (F.col("next") != ""), F.struct("next", "a"))).alias("following")))
+
+
 def phrase_counts(docs: DataFrame, least: int, longest: int) -> tuple[DataFrame, DataFrame]:
-    """Count the phrases of 1 to ``longest`` words that occur ``least`` times or more in a language.
+    """The phrases of 1 to ``longest`` words that occur ``least`` times or more in a language, and the number of all words.
 
-    Returns (lang, prefix, words, phrase, a) and the number of all words (lang, n).
-    One pass over the texts for each length counts only phrases whose first and
-    last words, without one, are frequent themselves; no other can be.
+    Returns (lang, prefix, words, phrase, a) and (lang, n).
     """
-    texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    context, frequent, found, sizes = docs.sparkSession.sparkContext, None, None, None
-    for length in range(1, longest + 1):
-        stripes = cut(merged_stripes(texts, length, least, frequent))
-        if length == 1:
-            sizes = stripes.groupBy("lang").agg(F.sum("total").alias("n"))
-        phrases = (stripes.select("lang", "prefix", F.explode("following").alias("entry"))
-                   .select("lang", "prefix", F.lit(length).alias("words"),
-                           F.when(F.col("prefix") == "", F.col("entry.next")).otherwise(F.concat_ws(" ", "prefix", "entry.next")).alias("phrase"),
-                           F.col("entry.a").alias("a")))
-        found = phrases if found is None else found.unionByName(phrases)
-        if phrases.isEmpty():
-            break
-        if length < longest:
-            frequent = context.broadcast(phrase_filter(phrases))
-    return found, sizes
+    stripes = cut(merged_stripes(docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text"), least, longest))
+    phrases = stripes.select("lang", "prefix", F.explode("following").alias("entry")).select(
+        "lang", "prefix", F.when(F.col("prefix") == "", F.col("entry.next")).otherwise(F.concat_ws(" ", "prefix", "entry.next")).alias("phrase"),
+        F.col("entry.a").alias("a")).withColumn("words", F.size(F.split("phrase", " ")))
+    return phrases, stripes.where("prefix = ''").groupBy("lang").agg(F.sum("total").alias("n"))
 
 
 def collocations(docs: DataFrame, least: int = 100, longest: int = 5, share: int = 100, top: int = 2000) -> DataFrame:

@@ -40,17 +40,19 @@ def _sketches(texts: list[bytes], words: int) -> tuple[list[bytes | None], np.nd
 
 
 def shingle_sketches(docs: DataFrame, words: int) -> DataFrame:
-    """One row per document: doc_id, text_key, node (key of its shingle set, NULL without words), bits and minima."""
-    def sketch(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            for start, texts in portions(frame["text"].tolist()):
-                keys, bits, minima = _sketches(texts, words)
-                part = frame.iloc[start:start + len(texts)]
-                yield pd.DataFrame({"doc_id": part["doc_id"], "text_key": part["text_key"], "node": keys, "bits0": bits[:, 0], "bits1": bits[:, 1],
-                                    "minima": [m.tobytes() for m in minima]})
+    """One row per document: doc_id, text_key, node (key of its shingle set, NULL without words), bits and minima.
 
-    return (docs.select("doc_id", text_key(F.col("text")).alias("text_key"), "text")
-            .mapInPandas(sketch, "doc_id long, text_key binary, node binary, bits0 long, bits1 long, minima binary"))
+    Only texts go to Python, so ids stay exact.
+    """
+    @F.pandas_udf("node binary, bits0 long, bits1 long, minima binary")
+    def sketch(column: pd.Series) -> pd.DataFrame:
+        parts = [pd.DataFrame({"node": [], "bits0": [], "bits1": [], "minima": []})]
+        for _, texts in portions(column.tolist()):
+            keys, bits, minima = _sketches(texts, words)
+            parts.append(pd.DataFrame({"node": keys, "bits0": bits[:, 0], "bits1": bits[:, 1], "minima": [m.tobytes() for m in minima]}))
+        return pd.concat(parts[1:] or parts, ignore_index=True)
+
+    return docs.select("doc_id", text_key(F.col("text")).alias("text_key"), sketch("text").alias("sketch")).select("doc_id", "text_key", "sketch.*")
 
 
 def _near(a: str, b: str, reach: int) -> Column:

@@ -63,3 +63,11 @@ def test_repeated_rows_and_missing_ids(documents):
 def test_empty_table(documents):
     assert similar_documents(documents([])).collect() == []
     assert keep_one_of_each_class(documents([])).collect() == []
+
+
+def test_ids_stay_exact_beside_missing_ones(documents):
+    text = "the same seven words in every row"
+    rows = [(2**60 + 3, text), (2**60 + 1, text), (None, "other words that only one row has")]
+    assert {(r.doc_id, r.class_id) for r in similar_documents(documents(rows).coalesce(1)).collect()} == {
+        (2**60 + 1, 2**60 + 1), (2**60 + 3, 2**60 + 1), (None, None)}
+    assert {r.doc_id for r in keep_one_of_each_class(documents(rows).coalesce(1)).collect()} == {2**60 + 1, None}

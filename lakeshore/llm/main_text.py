@@ -126,4 +126,4 @@ def main_text(html: Column, model: PageModel | None = None) -> Column:
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Main text of every page and its length in characters."""
     pages = read_table(spark, data_dir, "pages")
-    return pages.select("page_id", "url", main_text(pages["html"]).alias("text")).withColumn("n_chars", F.length("text"))
+    return pages.select("page_id", "url", main_text(pages["html"]).alias("text")).withColumn("n_chars", F.length("text").cast("long"))

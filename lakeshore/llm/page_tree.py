@@ -7,7 +7,7 @@ from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
 # Elements whose text is never shown as part of the page's text.
-SILENT = {"script", "style", "noscript", "template", "svg", "math", "iframe", "object", "canvas", "select", "button", "textarea", "head", "title", "audio", "video", "datalist"}
+SILENT = {"script", "style", "noscript", "template", "svg", "iframe", "object", "canvas", "select", "button", "textarea", "head", "title", "audio", "video", "datalist"}
 BLOCKS = set("""address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure footer form
 h1 h2 h3 h4 h5 h6 header hr html legend li main menu nav ol p pre search section summary table tbody td tfoot th thead tr ul""".split())
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
@@ -53,7 +53,7 @@ class PageTree(HTMLParser):
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.silent and tag in BLOCKS and self.silent[0] in ("head", "title"):
             self.silent.clear()
-        if tag in SILENT:
+        if tag in SILENT or self.silent and tag in BLOCKS - VOID:
             self.silent.append(tag)
         if self.silent:
             return
@@ -84,7 +84,9 @@ class PageTree(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag in self.silent:
-            del self.silent[self.silent.index(tag):]
+            # An end tag ends all open elements of a silent kind, but only the innermost block.
+            places = [i for i, name in enumerate(self.silent) if name == tag]
+            del self.silent[places[0 if tag in SILENT else -1]:]
         elif tag == "a":
             self.links = max(0, self.links - 1)
         elif tag in BLOCKS:

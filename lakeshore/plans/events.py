@@ -208,29 +208,29 @@ def merge_deliveries(flat: DataFrame, raw: DataFrame) -> DataFrame:
 
 def event_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delays of all archived events, and the share that a job with a given wait misses."""
-    return arrival_delay(_archive(spark, data_dir))
+    return arrival_delay(archive_rows(spark, data_dir))
 
 
 def event_deliveries_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the archive's files into the loaded events; store the clean result, and rows without an id beside it."""
-    raw, folder = _archive(spark, data_dir), session.run_location(spark, "event_deliveries_merge")
+    raw, folder = archive_rows(spark, data_dir), session.run_location(spark, "event_deliveries_merge")
     flat_events(raw, keep=("source_file",)).where(F.col("id").isNull()).write.parquet(f"{folder}/quarantine")
-    return materialize(clean_events(merge_deliveries(_event_rows(spark, data_dir), raw)), f"{folder}/events")
+    return materialize(clean_events(merge_deliveries(event_rows(spark, data_dir), raw)), f"{folder}/events")
 
 
-def _event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     return bind_by_name(read_table(spark, data_dir, "event_rows"), schemas.FLAT_EVENT)
 
 
-def _archive(spark: SparkSession, data_dir: str) -> DataFrame:
+def archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     return read_table(spark, data_dir, "event_archive")
 
 
 def clean_event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean event rows, computed from the flat event table."""
-    return clean_events(_event_rows(spark, data_dir))
+    return clean_events(event_rows(spark, data_dir))
 
 
 def events_clean_table(spark: SparkSession, data_dir: str, grain: str = "day") -> DataFrame:
@@ -307,34 +307,34 @@ def latest_events(spark: SparkSession, data_dir: str, n: int = 1_000_000) -> Dat
 
 def commit_count_distribution_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Push events per number of commits."""
-    return commit_count_distribution(_event_rows(spark, data_dir))
+    return commit_count_distribution(event_rows(spark, data_dir))
 
 
 def push_commit_stats_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits and cleaned words of every push row."""
-    return push_commit_stats(_event_rows(spark, data_dir))
+    return push_commit_stats(event_rows(spark, data_dir))
 
 
 def commit_word_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace table ``words_data`` in full, clustered by event key then word; return it."""
-    words = commit_words(_event_rows(spark, data_dir))
+    words = commit_words(event_rows(spark, data_dir))
     return layout.store_layout(words, "words_data", session.table_location(spark, "words_data"),
                                cluster_by=["github_event_foreign_key", "word"])
 
 
 def top_commit_words(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
     """The ``k`` most frequent cleaned commit words."""
-    return top_words(commit_words(_event_rows(spark, data_dir)), k)
+    return top_words(commit_words(event_rows(spark, data_dir)), k)
 
 
 def commit_word_count_plain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each raw whitespace-separated commit token."""
-    return plain_token_counts(_event_rows(spark, data_dir))
+    return plain_token_counts(event_rows(spark, data_dir))
 
 
 def event_flatten_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every archive line with all nested fields flattened."""
-    return flatten_all(_archive(spark, data_dir))
+    return flatten_all(archive_rows(spark, data_dir))
 
 
 MAX_BAD_RECORDS = 1000
@@ -374,7 +374,7 @@ def event_hourly_ingest(spark: SparkSession, data_dir: str, root: str | None = N
     ``root`` the files go to a new table of their own, which has no name.
     """
     folder = root or session.run_location(spark, "event_hourly_ingest")
-    table = ingest_hours(_archive(spark, data_dir), f"{folder}/hourly", root and "github_data",
+    table = ingest_hours(archive_rows(spark, data_dir), f"{folder}/hourly", root and "github_data",
                          f"{folder}/github_data")
     return table.select(*schemas.FLAT_EVENT_COLUMNS)
 
@@ -401,7 +401,7 @@ def event_hourly_backfill(spark: SparkSession, data_dir: str, first_hour: dateti
     Without ``path`` the hours go to a new table.
     """
     path = path or session.run_location(spark, "github_data_hourly")
-    hourly_backfill(_archive(spark, data_dir), path, first_hour, last_hour)
+    hourly_backfill(archive_rows(spark, data_dir), path, first_hour, last_hour)
     return spark.read.schema(HOURLY_TABLE_SCHEMA).parquet(path)
 
 
@@ -424,7 +424,7 @@ def event_load_tolerant(spark: SparkSession, data_dir: str,
     The table is registered as ``github_data``. Without ``root`` it is a new one without a name.
     """
     folder = root or session.run_location(spark, "event_load_tolerant")
-    return tolerant_load(_archive(spark, data_dir), root and "github_data", f"{folder}/github_data",
+    return tolerant_load(archive_rows(spark, data_dir), root and "github_data", f"{folder}/github_data",
                          max_bad_records)
 
 

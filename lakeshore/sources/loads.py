@@ -11,7 +11,7 @@ from pyspark.sql.types import IntegerType, StringType, StructField, StructType
 
 from lakeshore.functions.columns import wall_clock
 from lakeshore.sources.readers import bind_by_name
-from lakeshore.sources.writers import NULL_MARK
+from lakeshore.sources.writers import NULL_MARK, restore_marks
 
 _FILE, _FILES = "__file", "__files"
 
@@ -65,12 +65,12 @@ def load_file_range(spark: SparkSession, source: str, months: Sequence[str], pat
 
     ``source`` is a path with ``{month}`` in it. Only the files of the range are
     read; a month without a file adds nothing. Each row keeps the period of its file,
-    whatever its own dates are. A month that is loaded again is replaced, and other
-    months in the table stay. Text that is empty and text that is NULL stay apart if the files
+    whatever its own dates are. A month that is loaded again is replaced, and is empty
+    if its file has no rows now; other months in the table stay. Text that is empty and text that is NULL stay apart if the files
     were written by :func:`lakeshore.sources.writers.write_csv`.
     """
     stored = StructType([*schema.fields, StructField("period", StringType())])
-    rows = spark.createDataFrame([], stored)
+    rows, emptied = spark.createDataFrame([], stored), []
     for month in months:
         # One read for each month: Spark takes the header of one file for all files of a read.
         try:
@@ -80,8 +80,12 @@ def load_file_range(spark: SparkSession, source: str, months: Sequence[str], pat
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
         else:
-            rows = rows.unionByName(bind_by_name(raw, schema).withColumn("period", F.lit(month)))
+            rows = rows.unionByName(bind_by_name(restore_marks(raw), schema).withColumn("period", F.lit(month)))
+            if raw.isEmpty():
+                emptied.append(month)
     rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("period").parquet(path)
+    for month in emptied:
+        spark.createDataFrame([], schema).write.mode("overwrite").parquet(f"{path}/period={month}")
     return spark.read.schema(stored).parquet(path)
 
 

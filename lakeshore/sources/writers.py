@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructType
 
 
 def _sized(df: DataFrame, files: int | None) -> DataFrame:
@@ -21,22 +22,36 @@ def write_parquet(df: DataFrame, path: str, mode: str = "errorifexists",
     writer.parquet(path)
 
 
-# Stands for NULL in CSV exports; an empty text stays an empty text.
+# Stands for NULL in CSV exports; an empty text stays an empty text. A text that looks like it gets one more backslash.
 NULL_MARK = "\\N"
 
 
+def mark_texts(df: DataFrame) -> DataFrame:
+    """Put a backslash before texts that are the NULL mark, or that are so after any number of backslashes."""
+    return df.select(*[F.when(F.col(c).rlike(r"^\\+N$"), F.concat(F.lit("\\"), F.col(c))).otherwise(F.col(c)).alias(f.name)
+                       if isinstance(f.dataType, StringType) else F.col(c)
+                       for f in df.schema.fields for c in [f"`{f.name.replace('`', '``')}`"]])
+
+
+def restore_marks(df: DataFrame) -> DataFrame:
+    """Undo :func:`mark_texts`."""
+    return df.select(*[F.when(F.col(c).rlike(r"^\\\\+N$"), F.substr(F.col(c), F.lit(2))).otherwise(F.col(c)).alias(f.name)
+                       if isinstance(f.dataType, StringType) else F.col(c)
+                       for f in df.schema.fields for c in [f"`{f.name.replace('`', '``')}`"]])
+
+
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", files: int | None = None) -> None:
     """Export as CSV with a header; text is written exactly, edge spaces included."""
-    (_sized(df, files).write.mode(mode).option("header", True).option("nullValue", NULL_MARK)
+    (_sized(mark_texts(df), files).write.mode(mode).option("header", True).option("nullValue", NULL_MARK)
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .csv(path))
 
 
 def read_csv_export(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read back a CSV export written by :func:`write_csv`."""
-    return (spark.read.option("header", True).option("multiLine", True).option("nullValue", NULL_MARK).option("emptyValue", "")
-            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-            .schema(schema).csv(path))
+    return restore_marks(spark.read.option("header", True).option("multiLine", True).option("nullValue", NULL_MARK).option("emptyValue", "")
+                         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                         .schema(schema).csv(path))
 
 
 def write_jdbc(df: DataFrame, url: str, table: str, mode: str = "overwrite",
@@ -69,10 +84,22 @@ def register_table(spark: SparkSession, name: str, path: str, partitioned: bool
     these files even after the name is pointed at a newer version. A known
     ``schema`` spares reading it back from the file footers. A table of that name
     which owns its files is never replaced, since dropping it would delete them.
-    Between the drop and the new registration the name is missing for a moment.
+
+    A table of the same columns is pointed at the new files in one change of the
+    catalog, so readers always find the old rows or the new ones. Partitioned tables
+    and those whose columns change are dropped and registered anew; their name is
+    missing for a moment.
     """
-    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "MANAGED":
-        raise ValueError(f"table {name} owns its files; drop or rename it first")
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType == "MANAGED":
+            raise ValueError(f"table {name} owns its files; drop or rename it first")
+        schema = schema or spark.read.parquet(path).schema
+        old = spark.catalog.listColumns(name)
+        if (not partitioned and not any(c.isPartition for c in old)
+                and [(c.name, c.dataType) for c in old] == [(f.name, f.dataType.simpleString()) for f in schema]):
+            spark.sql(f"ALTER TABLE `{name}` SET LOCATION :path", args={"path": path})
+            spark.catalog.refreshTable(name)
+            return spark.read.schema(schema).parquet(path)
     spark.sql(f"DROP TABLE IF EXISTS `{name}`")
     spark.catalog.createTable(name, path=path, source="parquet")
     if partitioned:

@@ -1,7 +1,7 @@
 """Each job against its DuckDB statement on the sf0.01 tables and the odd-rows tables."""
 import pytest
 
-from lakeshore.plans import events, tallies, trip_reports, trips
+from lakeshore.plans import dashboard, events, tallies, trip_reports, trips
 from tests.compare import same_rows
 from tests.conftest import duck
 
@@ -60,6 +60,7 @@ CASES = [
     (events.latest_events, events.LATEST_EVENTS_SQL),
     (events.event_arrival_delay, events.EVENT_ARRIVAL_DELAY_SQL),
     (events.event_deliveries_merge, events.EVENT_DELIVERIES_MERGE_SQL),
+    (dashboard.event_dashboard_refresh, dashboard.EVENT_DASHBOARD_SQL),
     (trips.monthly_service_share_report, trips.MONTHLY_SERVICE_SHARE_SQL),
     (events.commit_count_distribution_report, events.COMMIT_COUNT_DISTRIBUTION_SQL),
     (events.push_commit_stats_report, events.PUSH_COMMIT_STATS_SQL),
@@ -96,7 +97,7 @@ def test_ordered_reports_keep_their_order(spark, sf001):
 
 def test_every_statement_is_compared():
     used = {sql for _, sql in CASES}
-    for module in (events, tallies, trip_reports, trips):
+    for module in (dashboard, events, tallies, trip_reports, trips):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 assert getattr(module, name) in used or any(

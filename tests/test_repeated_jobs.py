@@ -89,7 +89,7 @@ def test_a_table_that_owns_its_files_is_not_replaced(spark, scratch):
 
 
 def test_csv_keeps_empty_and_missing_texts_apart(spark, scratch):
-    rows = [("", 1), (None, 2), (" a ", 3), ("NULL", 4)]
+    rows = [("", 1), (None, 2), (" a ", 3), ("NULL", 4), ("\\N", 5), ("\\\\N", 6), ("\\n", 7)]
     write_csv(spark.createDataFrame(rows, "word string, n int"), scratch)
     assert sorted(map(tuple, read_csv_export(spark, scratch, "word string, n int").collect()), key=lambda r: r[1]) == rows
 
@@ -121,3 +121,8 @@ def test_a_range_of_monthly_files(spark, sf001, scratch):
         assert sorted((r.period, r.VendorID) for r in load("2019-12", "2020-12").collect()) == want
     assert sorted((r.period, r.VendorID) for r in load("2021-01", "2021-02").collect()) == want + [("2021-01", 4)]
     assert load("2030-01", "2030-02").count() == 4
+    with open(f"{scratch}/in/yellow_2020-01.csv") as file:
+        header = file.readline()
+    with open(f"{scratch}/in/yellow_2020-01.csv", "w") as file:
+        file.write(header)
+    assert sorted((r.period, r.VendorID) for r in load("2020-01", "2020-12").collect()) == [("2020-02", 3), ("2021-01", 4)]

@@ -24,8 +24,8 @@ from lakeshore.llm.common import cut, read_table
 STOPS = r"[.,;:!?\n-\r]"
 # Texts are counted in portions of about so many bytes, before anything is shuffled.
 PORTION = 8 << 20
-# Stripes are dealt out in parts, by their next word: the shorter the prefix, the longer its stripe.
-PARTS = (256, 64, 16, 4, 1)
+# The stripe of the empty prefix, which has all words, is dealt out in so many parts.
+PARTS = 256
 # Bits of a phrase's hash, and of its place in the filter of frequent phrases: 16 MB. More phrases make it less sharp, never wrong.
 HASH_BITS, FILTER_BITS = 40, 27
 STRIPE = "lang string, prefix string, part int, next array<string>, counts array<long>"
@@ -88,7 +88,7 @@ class Words:
             prefix = pd.factorize(prefix * size + ids[at + j])[0].astype(np.int64)
         pairs, first, counts = np.unique(prefix * size + ids[at + length - 1], return_index=True, return_counts=True)
         prefix, following = np.divmod(pairs, size)
-        part = (self.hash[following] >> np.uint64(20)).astype(np.int64) % PARTS[min(length, len(PARTS)) - 1]
+        part = (self.hash[following] >> np.uint64(20)).astype(np.int64) % (PARTS if length == 1 else 1)
         order = np.lexsort((part, prefix))
         prefix, part = prefix[order], part[order]
         heads = np.flatnonzero(np.diff(prefix, prepend=-1) | np.diff(part, prepend=-1))

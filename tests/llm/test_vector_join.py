@@ -1,9 +1,11 @@
 import math
 import random
+from collections import Counter, defaultdict
+from itertools import combinations, product
 
 import pytest
 
-from lakeshore.llm.vector_join import near_vectors
+from lakeshore.llm.vector_join import choose_pivots, deal, near_vectors
 
 
 def brute_force(rows, least):
@@ -47,3 +49,22 @@ def test_same_links_as_all_pairs(spark, per_cell, block):
 
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).collect() == []
+
+
+@pytest.mark.parametrize("width, per_cell, block", [(3, 1024, 2048), (3, 10, 16), (40, 10, 16)])
+def test_no_pair_is_compared_twice(spark, width, per_cell, block):
+    rng = random.Random(5)
+    rows = [(str(k), k % 2, width, [rng.gauss(0, 1) for _ in range(width)]) for k in range(300)]
+    nodes = spark.createDataFrame(rows, "node string, label int, width int, embedding array<double>")
+    assert {kind: len(own) for kind, own in choose_pivots(nodes, per_cell).items()} == {(label, width): max(2, 150 // per_cell) for label in (0, 1)}
+    cells = defaultdict(lambda: ([], [], []))
+    for r in deal(nodes, 0.93, per_cell, block).collect():
+        cells[r.cell][r.side].append(r.node)
+    met = Counter(frozenset(pair) for one, two, alone in cells.values() for pair in [*product(one, two), *combinations(alone, 2)])
+    pairs = [(a, b) for a, b in combinations(rows, 2) if a[1] == b[1]]
+    assert max(met.values()) == 1 and len(met) <= len(pairs)
+    if width == 3:
+        assert len(met) < len(pairs)
+    for a, b in pairs:
+        if sum(x * y for x, y in zip(a[3], b[3])) / math.hypot(*a[3]) / math.hypot(*b[3]) >= 0.93:
+            assert met[frozenset((a[0], b[0]))] == 1

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,18 +18,52 @@ KINDS = ["email", "ip", "card", "phone", "term"]
 BYTE = r"0*(?:25[0-5]|2[0-4][0-9]|[01]?[0-9]?[0-9])"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All matches from left to right, as structs (start, end, match) in code points, the end exclusive."""
-    between, found = F.split(text, pattern, -1), F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    empty = F.array().cast("array<struct<start:int,end:int,match:string>>")
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once although ``use`` reads it in a lambda."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
+
+
+def running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """What ``combine`` makes of each entry and all before it: running sums, say, or maxima.
+
+    An array that grows is copied for each entry. So the n entries are taken in
+    blocks of about the square root of n, and no array that grows is longer than that.
+    """
+    def plain(items: Column) -> Column:
+        return F.aggregate(items, F.array().cast("array<int>"), lambda done, x: F.concat(
+            done, F.array(F.when(F.size(done) == 0, x).otherwise(combine(F.element_at(done, -1), x)))))
+
+    def in_blocks(items: Column) -> Column:
+        step = F.greatest(F.ceil(F.sqrt(F.size(items))).cast("int"), F.lit(1))
+        starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), step)
+        blocks = F.filter(F.transform(starts, lambda k: plain(F.slice(items, k, step))), lambda b: F.size(b) > 0)
+        return bound(blocks, lambda done: bound(plain(F.transform(done, lambda b: F.element_at(b, -1))), lambda ends: F.flatten(F.transform(
+            done, lambda b, k: F.when(k == 0, b).otherwise(F.transform(b, lambda x: combine(F.get(ends, k - 1), x)))))))
 
-    def add(state: Column, pair: Column) -> Column:
-        start = state["at"] + F.length(pair["between"])
-        end = start + F.length(pair["found"])
-        return F.struct(F.concat(state["done"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["found"].alias("match")))).alias("done"), end.alias("at"))
+    return bound(values, in_blocks)
 
+
+def matches(text: Column, pattern: str | Column) -> Column:
+    """All matches from left to right, as structs (start, end, match) in code points, the end exclusive."""
+    between = F.split(text, pattern, -1)
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     pairs = F.filter(F.arrays_zip(between.alias("between"), found.alias("found")), lambda p: p["found"].isNotNull())
-    return F.aggregate(pairs, F.struct(empty.alias("done"), F.lit(0).alias("at")), add, lambda state: state["done"])
+    ends = lambda p: running(F.transform(p, lambda x: F.length(x["between"]) + F.length(x["found"])), lambda a, b: a + b)
+    return bound(pairs, lambda p: bound(ends(p), lambda end: F.transform(p, lambda x, k: F.struct(
+        (F.get(end, k) - F.length(x["found"])).alias("start"), F.get(end, k).alias("end"), x["found"].alias("match")))))
+
+
+def without_overlaps(base: Column, terms: Column) -> Column:
+    """All spans of ``base`` and the terms that overlap none of them, in order."""
+    is_term = lambda s: s["kind"] == KINDS.index("term")
+
+    def kept(spans: Column) -> Column:
+        before = running(F.transform(spans, lambda s: F.when(is_term(s), 0).otherwise(s["end"])), F.greatest)
+        after = F.reverse(running(F.transform(F.reverse(spans), lambda s: F.when(is_term(s), 2**31 - 1).otherwise(s["start"])), F.least))
+        return bound(before, lambda low: bound(after, lambda high: F.filter(
+            spans, lambda s, k: ~is_term(s) | ((F.get(low, k) <= s["start"]) & (s["end"] <= F.get(high, k))))))
+
+    return bound(F.array_sort(F.concat(base, terms)), kept)
 
 
 def _digits(match: Column) -> Column:
@@ -128,9 +164,8 @@ def personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
     copies = sized(base.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1"))
     words = texts.join(copies, "text_key", "left").select("text_key", (1 / F.coalesce("copies", F.lit(1))).alias("share"), F.array_distinct(F.transform(_forms(F.col("text")), F.lower)).alias("words"))
     extra = sized(term_places(texts, disclosing_terms(entities, words, threshold)), 100_000)
-    apart = lambda t: ~F.exists("base", lambda b: (b["start"] < t["end"]) & (t["start"] < b["end"]))
     return (base.join(extra, "text_key", "left")
-            .select("doc_id", "text_key", "base", F.when(F.col("terms").isNull(), F.col("base")).otherwise(F.array_sort(F.concat("base", F.filter("terms", apart)))).alias("spans")))
+            .select("doc_id", "text_key", "base", F.when(F.col("terms").isNull(), F.col("base")).otherwise(without_overlaps(F.col("base"), F.col("terms"))).alias("spans")))
 
 
 def sanitised(text: Column, spans: Column) -> Column:

@@ -1,9 +1,10 @@
 import hashlib
+import random
 import re
 
 from pyspark.sql import functions as F
 
-from lakeshore.llm.personal_data import base_spans, personal_data, sanitise, spans_text
+from lakeshore.llm.personal_data import base_spans, personal_data, sanitise, spans_text, without_overlaps
 
 
 def luhn(digits):
@@ -26,7 +27,7 @@ def plain(text):
 TEXTS = [
     "a@b.c", "x a.b+c@d-e.example.org. next@", "a@b.com.@c.de", "@a.b a@b a@b.", "é 😀 me@x.example 1.2.3.4", "256.1.1.1 01.002.3.4 1.2.3.4.5.6.7.8 1.2.3", "0000000000255.0.0.0",
     "4111 1111 1111 1111", "4111-1111-1111-1112 4111111111111111", "4111  1111 1111 1111", "+1 (980) 555-6268", "+1-2", "+12345678901 2345678", "++1 234 567 8901", "+1 234 567 8901.",
-    "", None, "\n", "1" * 50000, "a" * 50000, "a@" * 20000, "+1 " * 20000, "a@b" + ".c" * 20000, "1.2.3.4 " * 800, "4111111111111111 +14155550100 a@b.example",
+    "", None, "\n", "1" * 50000, "a" * 50000, "a@" * 20000, "+1 " * 20000, "a@b" + ".c" * 20000, "1.2.3.4 " * 800, "".join(f"é u{k}@mail.example, " for k in range(40_000)), "4111111111111111 +14155550100 a@b.example",
 ]
 
 
@@ -36,6 +37,16 @@ def test_base_spans_match_plain_patterns(documents):
     assert {i: hashlib.sha256(s.encode()).hexdigest() for i, s in got} == {i: hashlib.sha256(plain(t).encode()).hexdigest() for i, t in enumerate(TEXTS)}
 
 
+def test_terms_beside_and_inside_other_spans(spark):
+    rng = random.Random(2)
+    span = lambda kind: (lambda a: (a, kind, a + rng.randint(1, 6), ""))(rng.randint(0, 120))
+    rows = [(k, [span(rng.randrange(4)) for _ in range(k % 9)], [span(4) for _ in range(k % 25)]) for k in range(120)]
+    kind = "array<struct<start int, kind int, end int, match string>>"
+    got = spark.createDataFrame(rows, f"id int, base {kind}, terms {kind}").select("id", without_overlaps(F.col("base"), F.col("terms")).alias("spans"))
+    assert {r.id: [tuple(s) for s in r.spans] for r in got.collect()} == {
+        k: sorted(base + [t for t in terms if not any(b[0] < t[2] and t[0] < b[2] for b in base)]) for k, base, terms in rows}
+
+
 def test_terms_that_give_an_entity_away(documents):
     """The name and the address are invented for the test."""
     rows = [(k, f"report {k} by zanzibarov me.z@mail.example the end {'x' * k}") for k in range(6)]

@@ -53,12 +53,12 @@ def flat_events(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         *keep)
 
 
-def clean_events(flat: DataFrame) -> DataFrame:
-    """Typed clean rows: UTC instant of created_at, ids as decimal text. Nothing filtered."""
+def clean_events(flat: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed clean rows (plus ``keep``): UTC instant of created_at, ids as decimal text. Nothing filtered."""
     return flat.select(
         "id", parse_utc_timestamp("created_at").alias("created_at_timestamp"), "type",
         F.col("actor_id").cast("string").alias("actor_id_string"), "actor_login", "public",
-        F.col("repo_id").cast("string").alias("repo_id_string"), "repo_name", "payload_commits")
+        F.col("repo_id").cast("string").alias("repo_id_string"), "repo_name", "payload_commits", *keep)
 
 
 def events_per_hour_by_type(clean: DataFrame) -> DataFrame:
@@ -193,17 +193,6 @@ def arrival_delay(raw: DataFrame) -> DataFrame:
     return counts.withColumn("missed_share", F.when(F.col("delay_hours").isNotNull(), 100 * later / F.sum("events").over(known)))
 
 
-def merge_deliveries(flat: DataFrame, raw: DataFrame) -> DataFrame:
-    """One flat row per event id: that of ``flat``, else that of the earliest delivered file.
-
-    Rows without an id are left out.
-    """
-    delivered = flat_events(raw, keep=("source_file",)).withColumn("delivered", hour_start(source_hour())).drop("source_file")
-    loaded = flat.select(*schemas.FLAT_EVENT_COLUMNS).withColumn("delivered", F.lit("0001-01-01").cast("timestamp_ntz"))
-    both = loaded.unionByName(delivered).where(F.col("id").isNotNull())
-    return first_per_key(both, ["id"], ["delivered", "created_at"]).drop("delivered")
-
-
 # ---------------------------------------------------------------- jobs
 
 def event_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -211,13 +200,6 @@ def event_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrival_delay(archive_rows(spark, data_dir))
 
 
-def event_deliveries_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the archive's files into the loaded events; store the clean result, and rows without an id beside it."""
-    raw, folder = archive_rows(spark, data_dir), session.run_location(spark, "event_deliveries_merge")
-    flat_events(raw, keep=("source_file",)).where(F.col("id").isNull()).write.parquet(f"{folder}/quarantine")
-    return materialize(clean_events(merge_deliveries(event_rows(spark, data_dir), raw)), f"{folder}/events")
-
-
 def event_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     session.prepare(spark)
     return bind_by_name(read_table(spark, data_dir, "event_rows"), schemas.FLAT_EVENT)
@@ -563,13 +545,3 @@ SELECT delay_hours, events, CASE WHEN delay_hours IS NOT NULL THEN 100 * coalesc
          (SELECT sum(later.events) FROM delays later WHERE later.delay_hours > delays.delay_hours), 0)
          / (SELECT sum(events) FROM delays WHERE delay_hours IS NOT NULL) END AS missed_share
 FROM delays"""
-
-EVENT_DELIVERIES_MERGE_SQL = CLEAN_EVENTS_SQL.replace("FROM event_rows", rf"""FROM (
-  SELECT * EXCLUDE (delivered) FROM (
-    SELECT *, NULL AS delivered FROM event_rows
-    UNION ALL
-    SELECT id, created_at, type, actor.id, actor.login, public, repo.id, repo.name, CAST(to_json(payload.commits) AS VARCHAR),
-           strptime(regexp_replace(source_file, '\.json\.gz$', ''), '%Y-%m-%d-%H')
-    FROM event_archive)
-  WHERE id IS NOT NULL
-  QUALIFY row_number() OVER (PARTITION BY id ORDER BY delivered NULLS FIRST) = 1) AS merged""")

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -325,6 +325,34 @@ def hvfhv_longest_trips(spark: SparkSession, data_dir: str, k: int = 20) -> Data
                             F.col("dropoff_datetime").asc()])
 
 
+def most_under_way(trips: DataFrame) -> DataFrame:
+    """Per licence and day with a pickup: the most trips under way at one instant, and the first such instant.
+
+    A trip is under way from its pickup up to, not including, its drop-off. Starts
+    and ends are summed per instant before the shuffle, and each day is put in order by
+    itself; what is still under way at midnight comes from the sums of the days before.
+    """
+    key = ["hvfhs_license_num", "day"]
+    change = lambda column, n: F.struct(F.col(column).alias("time"), F.lit(n).alias("change"), F.lit(n == 0).alias("asked"))
+    trips = trips.where(F.col("pickup_datetime").isNotNull()).withColumn("midnight", F.col("pickup_datetime").cast("date").cast("timestamp_ntz"))
+    lasting = F.col("dropoff_datetime") > F.col("pickup_datetime")
+    steps = F.when(lasting, F.array(change("midnight", 0), change("pickup_datetime", 1), change("dropoff_datetime", -1))).otherwise(F.array(change("midnight", 0)))
+    changes = (trips.select("hvfhs_license_num", F.explode(steps).alias("at")).groupBy("hvfhs_license_num", "at.time")
+               .agg(F.sum("at.change").alias("change"), F.bool_or("at.asked").alias("asked")).withColumn("day", F.col("time").cast("date")))
+    within = changes.withColumn("level", F.sum("change").over(Window.partitionBy(*key).orderBy("time")))
+    days = within.groupBy(*key).agg(F.sum("change").alias("change"), F.bool_or("asked").alias("asked"), F.max("level").alias("level"),
+                                    F.min_by("time", F.struct(-F.col("level"), F.col("time"))).alias("peak_time"))
+    # One row per licence and day.
+    before = Window.partitionBy("hvfhs_license_num").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    return (days.withColumn("peak_trips", F.col("level") + F.coalesce(F.sum("change").over(before), F.lit(0)))
+            .where("asked").select(*key, "peak_trips", "peak_time"))
+
+
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most high-volume trips of each licence at the same time, per day."""
+    return most_under_way(hvfhv(spark, data_dir))
+
+
 def base_counts(trips: DataFrame) -> DataFrame:
     """Trips per dispatching base (exact text) -> (dispatching_base_num, c)."""
     return trips.groupBy("dispatching_base_num").agg(F.count(F.lit(1)).alias("c"))
@@ -515,3 +543,14 @@ SELECT CASE WHEN PULocationID % 7 = 0 THEN 's/' || CAST(PULocationID AS VARCHAR)
        CAST(pickup_datetime AS DATE) AS pickup_date, CAST(dropoff_datetime AS DATE) AS dropoff_date,
        PULocationID, DOLocationID
 FROM hvfhv_trips"""
+
+TRIPS_UNDER_WAY_SQL = """
+WITH changes AS (
+  SELECT hvfhs_license_num, pickup_datetime AS time, 1 AS change FROM hvfhv_trips WHERE dropoff_datetime > pickup_datetime
+  UNION ALL SELECT hvfhs_license_num, dropoff_datetime, -1 FROM hvfhv_trips WHERE dropoff_datetime > pickup_datetime
+  UNION ALL SELECT DISTINCT hvfhs_license_num, date_trunc('day', pickup_datetime), 0 FROM hvfhv_trips WHERE pickup_datetime IS NOT NULL),
+levels AS (SELECT hvfhs_license_num, time, sum(change) OVER (PARTITION BY hvfhs_license_num ORDER BY time) AS level FROM changes)
+SELECT hvfhs_license_num, CAST(time AS DATE) AS day, CAST(max(level) AS BIGINT) AS peak_trips, arg_min(time, (-level, time)) AS peak_time
+FROM levels
+WHERE (coalesce(hvfhs_license_num, ''), CAST(time AS DATE)) IN (SELECT (coalesce(hvfhs_license_num, ''), CAST(pickup_datetime AS DATE)) FROM hvfhv_trips)
+GROUP BY 1, 2"""

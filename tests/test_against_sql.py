@@ -1,7 +1,7 @@
 """Each job against its DuckDB statement on the sf0.01 tables and the odd-rows tables."""
 import pytest
 
-from lakeshore.plans import dashboard, deliveries, events, tallies, trip_reports, trips
+from lakeshore.plans import activity, dashboard, deliveries, events, tallies, trip_reports, trips
 from tests.compare import same_rows
 from tests.conftest import duck
 
@@ -59,6 +59,9 @@ CASES = [
     (events.events_freshness, events.EVENTS_FRESHNESS_SQL),
     (events.latest_events, events.LATEST_EVENTS_SQL),
     (events.event_arrival_delay, events.EVENT_ARRIVAL_DELAY_SQL),
+    (activity.actor_sessions, activity.ACTOR_SESSIONS_SQL),
+    (activity.event_volume_monitor, activity.EVENT_VOLUME_MONITOR_SQL),
+    (trip_reports.trips_under_way, trip_reports.TRIPS_UNDER_WAY_SQL),
     (deliveries.event_deliveries_merge, deliveries.EVENT_DELIVERIES_MERGE_SQL),
     (dashboard.event_dashboard_refresh, dashboard.EVENT_DASHBOARD_SQL),
     (trips.monthly_service_share_report, trips.MONTHLY_SERVICE_SHARE_SQL),
@@ -97,7 +100,7 @@ def test_ordered_reports_keep_their_order(spark, sf001):
 
 def test_every_statement_is_compared():
     used = {sql for _, sql in CASES}
-    for module in (dashboard, deliveries, events, tallies, trip_reports, trips):
+    for module in (activity, dashboard, deliveries, events, tallies, trip_reports, trips):
         for name in dir(module):
             if name.endswith("_SQL") and not name.startswith("_"):
                 assert getattr(module, name) in used or any(

@@ -15,8 +15,8 @@ def delivery(spark, rows):
     return spark.createDataFrame(full, f"{fields}, delivered timestamp_ntz")
 
 
-def files(path):
-    return {day: sorted(os.listdir(f"{path}/{day}")) for day in os.listdir(path) if day.startswith("created_date=")}
+def files(path, prefix="created_date="):
+    return {day: sorted(os.listdir(f"{path}/{day}")) for day in os.listdir(path) if day.startswith(prefix)}
 
 
 def test_only_touched_days_are_written(spark, scratch):

@@ -136,7 +136,7 @@ def near_vectors(vectors: DataFrame, least: float = 0.93, rows_per_cell: int = 1
     found = (nodes.select("node", "first_id", "copies").join(links.groupBy("node").agg(F.sum("n_links").alias("n_links")), "node", "left")
              .join(joined, "node", "left").withColumn("root", F.coalesce("root", "node")))
     smallest = found.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    found = sized(found.join(smallest, "root").select("node", "component_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
+    found = sized(found.join(sized(smallest), "root").select("node", "component_id", (F.coalesce("n_links", F.lit(0)) + F.col("copies") - 1).alias("n_links")))
     return (rows.select("vec_id", "node").join(found, "node", "left")
             .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component_id", "vec_id").alias("component_id"))
             .withColumn("kept", F.col("vec_id") == F.col("component_id")))

@@ -62,27 +62,47 @@ def _share(a: Column, b: Column) -> Column:
     return weight(F.array_intersect(a, b)) / weight(F.array_union(a, b))
 
 
+def _with_previous(hashes: Column) -> Column:
+    """Each shingle with the one before it, 0 for the first."""
+    return F.get(F.transform(F.array(hashes), lambda h: F.slice(F.arrays_zip(
+        h.alias("shingle"), F.concat(F.array(F.lit(0).cast("long")), h).alias("previous")), 1, F.size(h))), F.lit(0))
+
+
+def _whole_texts(docs: DataFrame, items: DataFrame, words: int) -> DataFrame:
+    """Texts that have the same words as an item of fewer than ``words`` words."""
+    few = rf"^[^\p{{L}}\p{{N}}]*+(?:[\p{{L}}\p{{N}}]++[^\p{{L}}\p{{N}}]*+){{1,{words - 1}}}$"
+    short = items.where(F.size("words").between(1, words - 1)).distinct()
+    return (docs.where(F.col("text").rlike(few)).select(text_key(F.col("text")).alias("text_key"), word_hashes(F.col("text")).alias("words"))
+            .join(sized(short), "words").select("text_key", "item_id", F.lit(1.0).alias("similarity")).distinct())
+
+
 def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.8, words: int = 5) -> DataFrame:
     """Texts that contain a benchmark item, as rows (text_key, item_id, similarity).
 
-    A window has as many words as an item. It lies where the text shares a
-    shingle with some item, so that the shingle has the same place in both; no
-    other window can be similar. Windows whose SimHash fingerprint is within 17
+    A window has as many words as an item. Windows are taken around every run of
+    shingles that text and item share: one where the item would begin if the run has its
+    place in it, and one from the run's start, which finds items whose parts stand in another
+    order. Windows whose SimHash fingerprint is within 17
     of 64 bits of an item's are then compared exactly: the weights of common
     shingles, divided by those of all, must reach ``least``. Two sets at 0.8
     differ in 10 bits on average, and 1 pair in 200 at that similarity is missed;
     equal ones differ in none.
 
-    Items of fewer than ``words`` words and NULL items match nothing, and neither
+    An item of fewer than ``words`` words is found where it is the whole text, as
+    so few words also stand in texts that have nothing to do with it. Items without words match nothing, and neither
     do NULL texts. Items with equal texts match together.
     """
-    items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words")).where(F.size("words") >= words)
+    all_items = benchmark.select("item_id", word_hashes(F.col("text")).alias("words"))
+    items = all_items.where(F.size("words") >= words)
     items = items.withColumn("item_key", F.xxhash64("words")).withColumn("parts", weighted(F.col("words"), words))
     items = cut(items.withColumn("item_bits", simhash(F.col("parts"))))
-    places = items.select(F.size("words").alias("n_words"), F.posexplode(shingles(F.col("words"), words)).alias("offset", "shingle")).distinct()
+    places = (items.select(F.size("words").alias("n_words"), F.posexplode(_with_previous(shingles(F.col("words"), words))).alias("offset", "at"))
+              .select("n_words", "offset", "at.shingle", F.col("at.previous").alias("item_previous")).distinct())
+    run_start = F.when(F.col("previous") != F.col("item_previous"), F.col("place"))
+    starts = F.array_compact(F.array(F.greatest(F.col("place") - F.col("offset"), F.lit(0)), run_start))
     found = (docs.select(text_key(F.col("text")).alias("text_key"), word_hashes(F.col("text")).alias("words"))
-             .select("text_key", F.posexplode(shingles(F.col("words"), words)).alias("place", "shingle"))
-             .join(sized(places), "shingle").select("text_key", F.greatest(F.col("place") - F.col("offset"), F.lit(0)).alias("start"), "n_words").distinct())
+             .select("text_key", F.posexplode(_with_previous(shingles(F.col("words"), words))).alias("place", "at")).select("text_key", "place", "at.*")
+             .join(sized(places), "shingle").select("text_key", F.explode(starts).alias("start"), "n_words").distinct())
     windows = sized(found.groupBy("text_key").agg(F.collect_list(F.struct("start", "n_words")).alias("windows")))
     near = (docs.select(text_key(F.col("text")).alias("text_key"), "text").join(windows, "text_key").dropDuplicates(["text_key"])
             .select("text_key", word_hashes(F.col("text")).alias("words"), "windows")
@@ -95,7 +115,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, least: float = 0.8,
              .where(F.bit_count(F.col("bits").bitwiseXOR(F.col("item_bits"))) <= RADIUS))
     return (pairs.join(sized(items.select("item_key", "item_id", "parts")), "item_key")
             .select("text_key", "item_id", _share(F.col("window"), F.col("parts")).alias("similarity")).where(F.col("similarity") >= least)
-            .groupBy("text_key", "item_id").agg(F.max("similarity").alias("similarity")))
+            .groupBy("text_key", "item_id").agg(F.max("similarity").alias("similarity"))
+            .unionByName(_whole_texts(docs, all_items, words)))
 
 
 def contaminated_documents(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:

@@ -108,6 +108,14 @@ def test_benchmark_items_are_found_wherever_windows_are_similar(spark, documents
     assert drop_contaminated(table, benchmark.limit(0)).count() == table.count()
 
 
+def test_reordered_and_very_short_items_are_found(spark, documents):
+    item, other = [f"w{k}" for k in range(80)], " ".join(f"x{k}" for k in range(70))
+    benchmark = spark.createDataFrame([(1, " ".join(item)), (2, "Who wrote War, Peace?")], "item_id long, text string")
+    docs = documents([(1, f"{other} {' '.join(item[40:] + item[:40])} {other}"), (2, "who wrote war peace"), (3, f"who wrote war peace {other}"),
+                      (4, " ".join(item[50:] + item[25:50] + item[:25])), (5, "who wrote war"), (6, None), (7, "who wrote war\n peace!")])
+    assert sorted((r.doc_id, r.item_id) for r in contaminated_documents(docs, benchmark).collect()) == [(1, 1), (2, 2), (4, 1), (7, 2)]
+
+
 def test_pipeline_on_odd_rows(spark, data_root):
     folder = os.path.join(data_root, "odd")
     docs = spark.read.parquet(f"{folder}/documents.parquet")

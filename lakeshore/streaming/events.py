@@ -9,8 +9,8 @@ neither skipping nor repeating one.
 Aggregates run without a watermark, because late events must still be
 counted in their own hour or minute; their state therefore grows with the
 number of distinct groups (hours, minutes, words). Results are written with
-``foreachBatch`` as a full replacement per micro-batch, which is idempotent
-when a batch is retried. The clean-table ingest writes each micro-batch into
+``foreachBatch`` as a new version per micro-batch, which a retried batch
+replaces. The clean-table ingest writes each micro-batch into
 its own folder (replaced on retry) together with its count of skipped lines;
 the word table uses the Parquet file sink, whose commit log makes appends
 exactly-once. An optional watermark mode bounds the state of window counts.
@@ -139,12 +139,21 @@ def commit_word_stream(spark: SparkSession, source_dir: str, table_path: str, ch
     return _run(query) if available_now else query
 
 
-def _replace_each_batch(path: str):
+def _publish_each_batch(path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(path)
+        batch.write.mode("overwrite").parquet(f"{path}/versions/{batch_id}")
+        # One small file, which appears at once when the version is complete.
+        published = batch.sparkSession.range(batch_id, batch_id + 1, numPartitions=1)
+        published.write.mode("append").parquet(f"{path}/published")
     return write
 
 
+def current_result(spark: SparkSession, path: str) -> DataFrame:
+    """The newest complete version of a result kept by :func:`running_result`."""
+    newest = spark.read.schema("id long").parquet(f"{path}/published").agg(F.max("id")).first()[0]
+    return spark.read.parquet(f"{path}/versions/{newest}")
+
+
 @contextmanager
 def _state_partitions(spark: SparkSession, n: int | None):
     """Start a stateful query with ``n`` state partitions (kept by its checkpoint after that)."""
@@ -163,12 +172,16 @@ def running_result(result: DataFrame, path: str, checkpoint: str, available_now:
                    interval: str = "1 minute", state_partitions: int | None = None) -> StreamingQuery:
     """Keep the full current result of a streaming aggregate stored at ``path``.
 
+    Every micro-batch writes a new version, so readers never find it half written, and what
+    they read earlier stays. Read it with :func:`current_result`. Older versions are left for a
+    retention policy to remove.
+
     ``state_partitions`` fixes the number of state-store partitions when the
     query first starts (a restarted query keeps the number in its checkpoint);
     every micro-batch runs one task per state partition.
     """
     writer = (result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(_replace_each_batch(path)))
+              .foreachBatch(_publish_each_batch(path)))
     with _state_partitions(result.sparkSession, state_partitions):
         query = _trigger(writer, available_now, interval).start()
     return _run(query) if available_now else query
@@ -290,7 +303,7 @@ def _aggregate_job(spark, source_dir, name, build, files_per_trigger, from_raw=F
     # one state partition per core of the cluster
     running_result(build(raw if from_raw else clean_stream(raw)), data, checkpoint,
                    state_partitions=spark.sparkContext.defaultParallelism)
-    return spark.read.parquet(data)
+    return current_result(spark, data)
 
 
 def event_count_job(spark: SparkSession, source_dir: str, name: str = "event_count_stream",

@@ -33,7 +33,7 @@ def test_ingest_and_counts_survive_a_restart(spark, sf001, scratch):
     got = streams.read_ingested(spark, table).select(*batch.columns)
     assert sorted(got.collect(), key=str) == sorted(batch.collect(), key=str)
     want_hours = events.events_per_hour_by_type(batch)
-    assert sorted(spark.read.parquet(per_hour).collect(), key=str) == sorted(want_hours.collect(), key=str)
+    assert sorted(streams.current_result(spark, per_hour).collect(), key=str) == sorted(want_hours.collect(), key=str)
 
 
 def test_ingest_counts_unreadable_lines_and_reads_file_names(spark, scratch):

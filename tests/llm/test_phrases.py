@@ -76,3 +76,21 @@ def test_texts_are_counted_in_portions(documents, monkeypatch):
     monkeypatch.setattr(phrases, "PORTION", 10)
     batch = pa.RecordBatch.from_pydict({"text": ["abcdef", None, "gh ij kl mn op qr", "s", "", "tuvwxyz"]})
     assert sum((p["text"].to_pylist() for p in phrases.portions(batch)), []) == batch["text"].to_pylist()
+
+
+def test_a_row_has_the_counts_of_many_phrases():
+    """However many phrases a task finds, it shuffles a row for each language and cell at most."""
+    import pyarrow as pa
+    draw = random.Random(1)
+    text = " ".join(draw.choices([f"w{i}" for i in range(300)], k=20_000))
+    every = ~phrases.np.zeros(1 << (phrases.FILTER_BITS - 6), phrases.np.uint64)
+    batch = phrases.Words(pa.RecordBatch.from_pydict({"lang": ["en"], "text": [text]})).counted(every, 5)
+    assert batch.num_rows <= 256 and len(batch["phrases"].flatten()) > 50_000
+    assert sum(c for p, c in zip(batch["phrases"].flatten().to_pylist(), batch["counts"].flatten().to_pylist()) if " " not in p and p) == 20_000
+
+
+def test_hashes_are_summed_in_cells():
+    np, low = phrases.np, 1 << (phrases.HASH_BITS - phrases.CELL_BITS)
+    found = [(np.array([0, 5, low + 1], np.uint64), np.array([1, 2, 3])), (np.array([5, low + 1, low + 2], np.uint64), np.array([10, 20, 30]))]
+    assert phrases.in_cells(found).to_pylist() == [{"cell": 0, "hashes": [0, 5], "counts": [1, 12]}, {"cell": 1, "hashes": [1, 2], "counts": [23, 30]}]
+    assert phrases.in_cells([(np.array([], np.uint64), np.array([], np.int64))]).num_rows == 0

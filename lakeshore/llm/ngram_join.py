@@ -10,7 +10,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import components, cut, read_table, sized, text_key
+from lakeshore.llm.common import components, cut, packed, read_table, sized, text_key
 from lakeshore.llm.grams import distinct_shingles, mix, portions, shingle_hashes
 from lakeshore.llm.links import forest, in_blocks
 
@@ -73,20 +73,24 @@ def candidate_links(nodes: DataFrame, runs: int, small: int, reach: int) -> Data
     step = F.xxhash64("path", F.substring("minima", coordinate, F.lit(4)))
     frontier = nodes.select(F.struct("node", "bits0", "bits1").alias("item"), "minima", F.explode(F.sequence(F.lit(1), F.lit(runs))).alias("run")).select(
         "item", "minima", F.xxhash64("run").alias("path"))
-    found = []
+    found, compared = [], []
     while True:
         here = frontier.withColumn("path", step)
         buckets = here.groupBy("path").agg(F.count("*").alias("n"), F.min("item").alias("hub")).where(F.col("n") > small)
         large = sized(buckets.select("path", "hub"), 200_000)
-        pairs = (here.select("path", "item").join(large, "path", "left_anti").groupBy("path").agg(F.array_sort(F.collect_list("item")).alias("items"))
-                 .where("size(items) > 1").select("items", F.posexplode("items").alias("place", "one"))
-                 .select("one", F.explode(F.slice("items", F.col("place") + 2, small)).alias("two")))
-        found.append(cut(pairs.where(_near("one", "two", reach)).select(F.col("one.node").alias("a"), F.col("two.node").alias("b")).distinct()))
+        compared.append(here.select(F.lit(len(compared)).alias("depth"), "path", "item").join(large, "path", "left_anti"))
         if large.isEmpty():
-            return reduce(DataFrame.unionByName, found)
+            break
         rest = cut(here.join(large, "path").withColumn("near", _near("item", "hub", reach)))
+        rest = packed(rest, rest.count())
         found.append(rest.where("near and item.node != hub.node").select(F.col("hub.node").alias("a"), F.col("item.node").alias("b")))
         frontier = rest.where("not near").select("item", "minima", "path")
+    # The small buckets of all steps are compared at once, as a step leaves only a few.
+    pairs = (reduce(DataFrame.unionByName, compared).groupBy("depth", "path").agg(F.array_sort(F.collect_list("item")).alias("items"))
+             .where("size(items) > 1").select("items", F.posexplode("items").alias("place", "one"))
+             .select("one", F.explode(F.slice("items", F.col("place") + 2, small)).alias("two"))
+             .where(_near("one", "two", reach)).select(F.col("one.node").alias("a"), F.col("two.node").alias("b")))
+    return reduce(DataFrame.unionByName, found, pairs)
 
 
 def _similar(left: list[np.ndarray], right: list[np.ndarray], least: float) -> np.ndarray:
@@ -160,7 +164,7 @@ def similar_documents(docs: DataFrame, least: float = 0.8, words: int = 5, runs:
     # 128 one-bit minima of two sets at 0.8 differ in 13 bits on average, with a deviation of 3.4.
     reach = int(COORDINATES * (1 - least) / 2 + 3 * (COORDINATES * (1 - least) / 2) ** 0.5)
     roots = components(candidate_links(nodes, runs, small, reach))
-    roots = cut(roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct()))
+    roots = roots.unionByName(roots.select(F.col("root").alias("node"), "root").distinct())
     chosen = roots.join(roots.groupBy("root").agg(F.count("*").alias("size")), "root").join(nodes.select("node", "copies", "text_key"), "node")
 
     def shingles(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

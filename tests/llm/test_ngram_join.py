@@ -71,3 +71,19 @@ def test_ids_stay_exact_beside_missing_ones(documents):
     assert {(r.doc_id, r.class_id) for r in similar_documents(documents(rows).coalesce(1)).collect()} == {
         (2**60 + 1, 2**60 + 1), (2**60 + 3, 2**60 + 1), (None, None)}
     assert {r.doc_id for r in keep_one_of_each_class(documents(rows).coalesce(1)).collect()} == {2**60 + 1, None}
+
+
+def test_settled_links_take_no_further_pass(spark, monkeypatch):
+    from lakeshore.llm import common
+    stored, cut = [], common.cut
+    monkeypatch.setattr(common, "cut", lambda df: stored.append(1) or cut(df))
+    stars = spark.createDataFrame([(1, 2), (3, 1), (5, 6), (7, 7)], "a long, b long")
+    assert sorted(map(tuple, common.components(stars).collect())) == [(2, 1), (3, 1), (6, 5)] and len(stored) == 1
+    chain = spark.createDataFrame([(i, i + 1) for i in range(20)], "a long, b long")
+    assert sorted(map(tuple, common.components(chain).collect())) == [(i, 0) for i in range(1, 21)]
+
+
+def test_few_rows_do_not_keep_the_partitions_of_their_source(spark):
+    from lakeshore.llm import common
+    few = common.sized(spark.range(0, 1000, 1, 300).where("id < 9"))
+    assert few.count() == 9 and few.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism

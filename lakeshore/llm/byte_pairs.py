@@ -83,12 +83,43 @@ def merge_pairs(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+def word_merger(ranks: dict[bytes, int]) -> Callable[[bytes], list[int]]:
+    """A function that gives the same ids as :func:`merge_pairs`, faster for pieces of the length of a word.
+
+    It looks through all pairs for each merge, and finds what two tokens make by their ids.
+    """
+    size, none = max(ranks.values()) + 1, sys.maxsize
+    single = [ranks[bytes([b])] for b in range(256)]
+    joined = {ranks[token[:i]] * size + ranks[token[i:]]: rank for token, rank in ranks.items()
+              for i in range(1, len(token)) if token[:i] in ranks and token[i:] in ranks}
+    get = joined.get
+
+    def merge(piece: bytes) -> list[int]:
+        ids = [single[b] for b in piece]
+        pairs = [get(a * size + b, none) for a, b in zip(ids, ids[1:])]
+        while pairs and (lowest := min(pairs)) != none:
+            i = pairs.index(lowest)
+            del pairs[i], ids[i + 1]
+            ids[i] = lowest
+            if i:
+                pairs[i - 1] = get(ids[i - 1] * size + lowest, none)
+            if i < len(pairs):
+                pairs[i] = get(lowest * size + ids[i + 1], none)
+        return ids
+
+    return merge
+
+
 def text_encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
     """A function from a text to its ids. Pieces that are tokens themselves are not merged."""
+    merge_word = word_merger(ranks)
+
     def ids_of(piece: str) -> bytes:
         data = piece.encode()
         whole = ranks.get(data)
-        return array("i", merge_pairs(data, ranks) if whole is None else [whole]).tobytes()
+        if whole is not None:
+            return array("i", [whole]).tobytes()
+        return array("i", merge_word(data) if len(piece) <= REMEMBERED_LENGTH else merge_pairs(data, ranks)).tobytes()
 
     remembered = lru_cache(REMEMBERED_PIECES)(ids_of)
 

@@ -2,11 +2,12 @@ import hashlib
 import os
 import random
 import shutil
+import time
 
 import pytest
 import tiktoken
 
-from lakeshore.llm.byte_pairs import decode, document_tokens, encode, merge_pairs, read_ranks
+from lakeshore.llm.byte_pairs import decode, document_tokens, encode, merge_pairs, read_ranks, word_merger
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD_TEXTS = [None, "", " ", "a", "don't  stop\n\n now ", "x" * 5000, "é" * 700, "\x1c\x1d  　a\x85", "<|endoftext|>", "数据 🙂🙂 ½²",
@@ -42,6 +43,18 @@ def test_lowest_rank_merges_first_and_the_leftmost_of_equals():
     assert merge_pairs(b"z", ranks) == [122]
 
 
+def test_words_take_less_time_than_long_pieces(vocabulary):
+    ranks, draw = read_ranks(vocabulary), random.Random(3)
+    words = ["".join(draw.choices("aeinrst é数", k=draw.randrange(1, 12))).encode() for _ in range(5000)]
+
+    def timed(merge):
+        start = time.process_time()
+        return [merge(word) for word in words], time.process_time() - start
+
+    (ids, seconds), (expected, longer) = timed(word_merger(ranks)), timed(lambda word: merge_pairs(word, ranks))
+    assert ids == expected and seconds < 0.7 * longer
+
+
 def test_ids_without_a_token_decode_to_the_replacement_character(spark, vocabulary):
     df = spark.createDataFrame([([64, 999_999, None],), (None,), ([],)], "tokens array<int>")
     assert [r.decoded and bytes(r.decoded) for r in decode(df, read_ranks(vocabulary)).collect()] == [b"a\xef\xbf\xbd\xef\xbf\xbd", None, b""]

@@ -89,6 +89,23 @@ def test_a_row_has_the_counts_of_many_phrases():
     assert sum(c for p, c in zip(batch["phrases"].flatten().to_pylist(), batch["counts"].flatten().to_pylist()) if " " not in p and p) == 20_000
 
 
+@pytest.mark.parametrize("held", [1 << 20, 10, 3])
+def test_a_task_passes_on_a_phrase_of_many_portions_once(monkeypatch, held):
+    import pyarrow as pa
+    monkeypatch.setattr(phrases, "PORTION", 20)
+    monkeypatch.setattr(phrases, "HELD_PHRASES", held)
+    every = ~phrases.np.zeros(1 << (phrases.FILTER_BITS - 6), phrases.np.uint64)
+    batch = pa.RecordBatch.from_pydict({"lang": ["en", "de"] * 30, "text": ["new york times", "new york"] * 30})
+    found = [(row["lang"], phrase, a) for part in phrases.count_phrases(iter([batch, batch]), every, 3) for row in part.to_pylist()
+             for phrase, a in zip(row["phrases"], row["counts"], strict=True)]
+    total = Counter()
+    for lang, phrase, a in found:
+        total[lang, phrase] += a
+    assert total == {("en", p): 60 for p in ["new", "york", "times", "new york", "york times", "new york times"]} | {
+        ("de", p): 60 for p in ["new", "york", "new york"]} | {("en", ""): 180, ("de", ""): 120}
+    assert held < 1 << 20 or len(found) == len(total)
+
+
 def test_hashes_are_summed_in_cells():
     np, low = phrases.np, 1 << (phrases.HASH_BITS - phrases.CELL_BITS)
     found = [(np.array([0, 5, low + 1], np.uint64), np.array([1, 2, 3])), (np.array([5, low + 1, low + 2], np.uint64), np.array([10, 20, 30]))]

@@ -17,16 +17,16 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.common import read_table
+from lakeshore.llm.common import read_table, text_slices
 
-# Unicode's White_Space; \s may have U+001C to U+001F too.
-SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
-# Merges never cross the matches of this pattern: contractions, words, numbers, other characters, white space.
-PIECES = regex.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+# Kinds of characters. \s may have U+001C to U+001F too, which are no white space in Unicode.
+OTHER, SPACE, LETTER, NUMBER = range(4)
+KINDS = {SPACE: r"\p{White_Space}+", LETTER: r"\p{L}+", NUMBER: r"\p{N}+"}
 
-# Pieces of up to this many characters are remembered, and at most so many of them in each Python process: about 150 MB.
-REMEMBERED_LENGTH, REMEMBERED_PIECES = 32, 1 << 19
+# Pieces of up to this many bytes are remembered, and at most so many of them in each Python process: about 150 MB.
+REMEMBERED_LENGTH, REMEMBERED_PIECES = 64, 1 << 19
+# Texts are cut in portions of about so many bytes, which take some 30 times that room.
+PORTION = 2 << 20
 # Bytes that stand for an id without a token: U+FFFD.
 UNKNOWN = "\ufffd".encode()
 
@@ -110,32 +110,80 @@ def word_merger(ranks: dict[bytes, int]) -> Callable[[bytes], list[int]]:
     return merge
 
 
-def text_encoder(ranks: dict[bytes, int]) -> Callable[[str], np.ndarray]:
-    """A function from a text to its ids. Pieces that are tokens themselves are not merged."""
+@lru_cache(1)
+def char_kinds() -> np.ndarray:
+    """The kind of every code point."""
+    kinds = np.full(sys.maxunicode + 1, OTHER, np.uint8)
+    every = np.arange(len(kinds), dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    for kind, pattern in KINDS.items():
+        for run in regex.finditer(pattern, every):
+            kinds[run.start():run.end()] = kind
+    return kinds
+
+
+def split_pieces(texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+    """Cut texts into the pieces that merges never cross, all texts at once.
+
+    A piece is a contraction ('s 't 're 've 'm 'll 'd), or a run of letters, of numbers
+    or of other characters with the blank before it, or white space. White space
+    before a run leaves its last character to the run, or alone if it is no blank.
+    Returns the pieces, and for each text the number of pieces up to its end.
+    """
+    # The end has three more characters, so that there is something to look at after each quote.
+    text = "".join(texts) + "\0\0\0"
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    kinds, ends = char_kinds()[codes], np.cumsum([0, *map(len, texts)])
+    first = np.zeros(len(codes), bool)
+    first[ends] = True
+    starts = first.copy()
+    starts[1:] |= kinds[1:] != kinds[:-1]
+
+    runs = np.flatnonzero(starts & ~first & (kinds != SPACE))
+    runs = runs[kinds[runs - 1] == SPACE]
+    starts[runs - 1] = True
+    starts[runs[codes[runs - 1] == ord(" ")]] = False
+
+    quotes = np.flatnonzero(starts & (codes == ord("'")))
+    quotes = quotes[~first[quotes + 1]]
+    one, two = codes[quotes + 1], np.where(first[quotes + 2], 0, codes[quotes + 2])
+    short = quotes[np.isin(one, [ord(c) for c in "stmd"])]
+    long = quotes[(np.isin(one, [ord(c) for c in "rv"]) & (two == ord("e"))) | ((one == ord("l")) & (two == ord("l")))]
+    starts[short + 1] = starts[long + 1] = False
+    starts[short + 2] = starts[long + 3] = True
+
+    at, data = np.flatnonzero(starts), text.encode()
+    places = np.flatnonzero((np.frombuffer(data, np.uint8) & 0xC0) != 0x80)[at].astype(np.int32)
+    pieces = pa.Array.from_buffers(pa.binary(), len(at) - 1, [None, pa.py_buffer(places), pa.py_buffer(data)])
+    return pieces, np.searchsorted(at, ends[1:])
+
+
+def text_encoder(ranks: dict[bytes, int]) -> Callable[[list[str]], pa.ListArray]:
+    """A function from texts to the ids of each. Different pieces are merged once; those that are tokens themselves are not."""
     merge_word = word_merger(ranks)
 
-    def ids_of(piece: str) -> bytes:
-        data = piece.encode()
-        whole = ranks.get(data)
+    def ids_of(piece: bytes) -> bytes:
+        whole = ranks.get(piece)
         if whole is not None:
             return array("i", [whole]).tobytes()
-        return array("i", merge_word(data) if len(piece) <= REMEMBERED_LENGTH else merge_pairs(data, ranks)).tobytes()
+        return array("i", merge_word(piece) if len(piece) <= REMEMBERED_LENGTH else merge_pairs(piece, ranks)).tobytes()
 
     remembered = lru_cache(REMEMBERED_PIECES)(ids_of)
 
-    def encode(text: str) -> np.ndarray:
-        pieces = PIECES.findall(text)
-        if max(map(len, pieces), default=0) <= REMEMBERED_LENGTH:
-            ids = map(remembered, pieces)
-        else:
-            ids = (remembered(p) if len(p) <= REMEMBERED_LENGTH else ids_of(p) for p in pieces)
-        return np.frombuffer(b"".join(ids), np.int32)
+    def encode(texts: list[str]) -> pa.ListArray:
+        pieces, text_ends = split_pieces(texts)
+        coded = pieces.dictionary_encode()
+        found = [remembered(p) if len(p) <= REMEMBERED_LENGTH else ids_of(p) for p in coded.dictionary.to_pylist()]
+        ends = np.cumsum([0, *map(len, found)]) // 4
+        ids = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(found), np.int32)))
+        sizes = np.diff(ends)[coded.indices.to_numpy()]
+        return pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(np.append(0, sizes))[text_ends]), pa.int32()),
+                                        ids.take(coded.indices).flatten())
 
     return encode
 
 
 @lru_cache(1)
-def shared_encoder(ranks: Broadcast) -> Callable[[str], np.ndarray]:
+def shared_encoder(ranks: Broadcast) -> Callable[[list[str]], pa.ListArray]:
     """The encoder of a Python process; all its tasks share the remembered pieces."""
     return text_encoder(ranks.value)
 
@@ -149,12 +197,6 @@ def shared_tokens(ranks: Broadcast) -> pa.Array:
     return pa.array(tokens, pa.binary())
 
 
-def as_lists(rows: list[np.ndarray]) -> pa.ListArray:
-    """Rows of ids as one Arrow column."""
-    ends = np.cumsum([0, *map(len, rows)], dtype=np.int32)
-    return pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.array([], np.int32), *rows])))
-
-
 def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", to: str = "tokens") -> DataFrame:
     """Add the token ids of every whole text as column ``to``, an array of int.
 
@@ -166,7 +208,8 @@ def encode(df: DataFrame, ranks: dict[bytes, int], text: str = "text", to: str =
     @F.arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
         encoder = shared_encoder(shared)
-        return as_lists([encoder(text or "") for text in texts.to_pylist()])
+        parts = text_slices(pa.RecordBatch.from_arrays([pc.fill_null(texts, "")], ["text"]), PORTION)
+        return pa.concat_arrays([encoder(part["text"].to_pylist()) for part in parts])
 
     return df.withColumn(to, ids(F.col(text)))
 

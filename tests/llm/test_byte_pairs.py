@@ -5,9 +5,10 @@ import shutil
 import time
 
 import pytest
+import regex
 import tiktoken
 
-from lakeshore.llm.byte_pairs import decode, document_tokens, encode, merge_pairs, read_ranks, word_merger
+from lakeshore.llm.byte_pairs import decode, document_tokens, encode, merge_pairs, read_ranks, split_pieces, text_encoder, word_merger
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 ODD_TEXTS = [None, "", " ", "a", "don't  stop\n\n now ", "x" * 5000, "é" * 700, "\x1c\x1d  　a\x85", "<|endoftext|>", "数据 🙂🙂 ½²",
@@ -36,6 +37,31 @@ def test_ids_equal_those_of_another_implementation_and_decode_to_the_text(spark,
         assert row.tokens == reference.encode_ordinary(text) and bytes(row.decoded) == text.encode() and row.shared == "kept"
 
 
+def test_pieces_are_those_of_the_pattern():
+    """Quotes, blanks and ends of texts in all orders, cut in one go."""
+    draw = random.Random(9)
+    texts = ["".join(draw.choices("'''  \n\u3000\x1cstmdrevl1é,🙂", k=draw.randrange(9))) for _ in range(40_000)]
+    pieces, ends = split_pieces(texts)
+    pieces, starts = [p.decode() for p in pieces.to_pylist()], [0, *ends]
+    pattern = regex.compile(PATTERN.replace(r"\S", r"\P{White_Space}").replace(r"[^\s", r"[^\p{White_Space}").replace(r"\s", r"\p{White_Space}"))
+    assert [pieces[a:b] for a, b in zip(starts, ends)] == [pattern.findall(t) for t in texts]
+
+
+def test_repeated_words_cost_little(vocabulary):
+    """Texts are cut and looked up in columns: less time than a pattern takes just to find their words."""
+    draw = random.Random(4)
+    words = ["".join(draw.choices("aeinrst", k=draw.randrange(1, 9))) for _ in range(3000)]
+    texts = [" ".join(draw.choices(words, k=1000)) for _ in range(1000)]
+    encoder = text_encoder(read_ranks(vocabulary))
+    encoder(texts)
+    start = time.process_time()
+    encoder(texts)
+    middle = time.process_time()
+    for text in texts:
+        regex.findall(PATTERN, text)
+    assert middle - start < time.process_time() - middle
+
+
 def test_lowest_rank_merges_first_and_the_leftmost_of_equals():
     ranks = {bytes([b]): b for b in range(256)} | {b"aa": 300, b"ab": 299, b"aaa": 301}
     assert merge_pairs(b"aaaaa", ranks) == [300, 301]

@@ -111,3 +111,14 @@ def test_hashes_are_summed_in_cells():
     found = [(np.array([0, 5, low + 1], np.uint64), np.array([1, 2, 3])), (np.array([5, low + 1, low + 2], np.uint64), np.array([10, 20, 30]))]
     assert phrases.in_cells(found).to_pylist() == [{"cell": 0, "hashes": [0, 5], "counts": [1, 12]}, {"cell": 1, "hashes": [1, 2], "counts": [23, 30]}]
     assert phrases.in_cells([(np.array([], np.uint64), np.array([], np.int64))]).num_rows == 0
+
+
+def test_no_task_sends_the_text_of_a_longer_phrase(documents, monkeypatch):
+    """Counted by its text, a common phrase would be shuffled once for every task."""
+    docs, sent = documents([(i, "new york times, new york", None, "en") for i in range(80)]).repartition(8), []
+    run = type(docs).mapInArrow
+    monkeypatch.setattr(type(docs), "mapInArrow", lambda *args: sent.append(run(*args)) or sent[-1])
+    found = {(r.phrase, r.a) for r in phrases.frequent_phrases(docs.select("lang", "text"), 5, 3).collect()}
+    assert found == {("", 400), ("new", 160), ("york", 160), ("times", 80), ("new york", 160), ("york times", 80), ("new york times", 80)}
+    texts = [phrase for rows in sent if "phrases" in rows.columns for row in rows.collect() for phrase in row.phrases]
+    assert "york" in texts and not [t for t in texts if " " in t]

op10_personal_data: split each text into words once a pass

Symptom: finding the words that give personal data away took most of the query's CPU time, 780 CPU seconds a GB in all over 0.51 GB of documents.
Evidence: the plan split every text twice in each counting pass, once for the word list and once in a filter on that list's size; the pass over texts with an address also split all other texts.
Fix: words are split where they are exploded, so no such filter arises, and texts without personal data are left out before the split.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 959 -> 635 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.62 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 299 -> 299 MB; at 6 GB of input CPU 6824 -> 3989 s, shuffle 10.19 -> 10.19 GB, spill 0.00 -> 0.00 GB, read 36.15 -> 36.15 GB, longest task 49 -> 39 s, peak JVM execution memory of a task 404 -> 404 MB; with hot keys, at 0.6 GB of input CPU 491 -> 353 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 283 -> 283 MB.

@@ -113,17 +113,22 @@ def _forms(text: Column) -> Column:
     return F.filter(F.array_distinct(F.split(text, r"[^\p{L}]+")), lambda w: F.length(w) > 1)
 
 
-def disclosing_terms(entities: DataFrame, words: DataFrame, threshold: float) -> DataFrame:
+def _words(text: Column) -> Column:
+    """The distinct words of two letters or more, in lower case."""
+    return F.array_distinct(F.transform(_forms(text), F.lower))
+
+
+def disclosing_terms(entities: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
     """Words that give personal data away, in lower case, as rows (term).
 
-    ``entities`` has the distinct pairs (text_key, entity); ``words`` has the distinct
-    words of every text and the share it counts. A term discloses an entity if seeing
+    ``entities`` has the distinct pairs (text_key, entity); ``texts`` has every text
+    with its text_key and the share it counts. A term discloses an entity if seeing
     it removes at least ``threshold`` of the entity's information: PMI(entity; term) /
     IC(entity), from the numbers of different texts that hold the entity, the term, and both. One more text with the term and without the
     entity is assumed, so that a single text is weaker evidence than many. A rare
     word that leads to the only text with an address discloses it.
     """
-    n_texts = words.agg(F.round(F.sum("share"))).first()[0] or 0.0
+    n_texts = texts.agg(F.round(F.sum("share"))).first()[0] or 0.0
     # Entities of the same texts disclose alike and count as one, so a long list of addresses adds one row per word.
     same = [F.bit_xor(F.xxhash64("text_key", F.lit(k))).alias(f"texts_{k}") for k in range(2)]
     groups = sized(entities.groupBy("entity").agg(F.count("*").alias("n_entity"), *same))
@@ -131,8 +136,10 @@ def disclosing_terms(entities: DataFrame, words: DataFrame, threshold: float) ->
     # A term in more texts than this cannot disclose an entity, even if all the entity's texts hold it.
     most = F.col("n_entity") * F.pow(n_texts / F.col("n_entity"), F.lit(1 - threshold))
     limit = held.agg(F.max(most)).first()[0] or 0.0
-    counts = words.select("share", F.explode("words").alias("term")).groupBy("term").agg(F.round(F.sum("share")).alias("n_term")).where(F.col("n_term") + 1 <= limit)
-    inside = words.join(sized(held.select("text_key").distinct()), "text_key").select("text_key", F.explode("words").alias("term")).distinct()
+    # Words are split where they are exploded: of a column of words, Spark also tests the size, and so splits each text twice.
+    term = F.explode(_words(F.col("text"))).alias("term")
+    counts = texts.select("share", term).groupBy("term").agg(F.round(F.sum("share")).alias("n_term")).where(F.col("n_term") + 1 <= limit)
+    inside = texts.join(sized(held.select("text_key").distinct()), "text_key").select("text_key", term).distinct()
     both = (inside.join(counts, "term").join(held, "text_key").where(F.col("n_term") + 1 <= most)
             .groupBy("term", "n_term", "n_entity", "texts_0", "texts_1").agg(F.count("*").alias("n_both")))
     information = -F.log2(F.col("n_entity") / n_texts)
@@ -162,8 +169,8 @@ def personal_data(docs: DataFrame, threshold: float = 0.9) -> DataFrame:
     entities = cut(base.select("text_key", F.explode("base.match").alias("entity")).distinct())
     # Each of n copies of a text counts as one nth, so that all together count once.
     copies = sized(base.groupBy("text_key").agg(F.count("*").alias("copies")).where("copies > 1"))
-    words = texts.join(copies, "text_key", "left").select("text_key", (1 / F.coalesce("copies", F.lit(1))).alias("share"), F.array_distinct(F.transform(_forms(F.col("text")), F.lower)).alias("words"))
-    extra = sized(term_places(texts, disclosing_terms(entities, words, threshold)), 100_000)
+    shared = texts.join(copies, "text_key", "left").select("text_key", (1 / F.coalesce("copies", F.lit(1))).alias("share"), "text")
+    extra = sized(term_places(texts, disclosing_terms(entities, shared, threshold)), 100_000)
     return (base.join(extra, "text_key", "left")
             .select("doc_id", "text_key", "base", F.when(F.col("terms").isNull(), F.col("base")).otherwise(without_overlaps(F.col("base"), F.col("terms"))).alias("spans")))
 

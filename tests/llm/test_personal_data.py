@@ -4,7 +4,7 @@ import re
 
 from pyspark.sql import functions as F
 
-from lakeshore.llm.personal_data import base_spans, personal_data, sanitise, spans_text, without_overlaps
+from lakeshore.llm.personal_data import base_spans, disclosing_terms, personal_data, sanitise, spans_text, without_overlaps
 
 
 def luhn(digits):
@@ -83,3 +83,19 @@ def test_address_of_a_single_text(documents):
 
 def test_empty_table(documents):
     assert personal_data(documents([])).collect() == []
+
+
+def test_each_pass_splits_a_text_once(documents, capsys):
+    texts = documents([(1, "some words")]).select(F.col("doc_id").alias("text_key"), F.lit(1.0).alias("share"), "text")
+    entities = texts.select("text_key", F.lit("me.z@mail.example").alias("entity"))
+    disclosing_terms(entities, texts, 0.9).explain()
+    assert capsys.readouterr().out.count("split(") == 2  # one pass counts all texts, the other those with an entity
+
+
+def test_copies_and_repeated_ids_count_once(documents):
+    """The name and the address are invented for the test."""
+    known = "ZANZIBAROV Zanzibarov wrote from me.z@mail.example"
+    rows = [(1, known), (1, known), (2, known), (None, known), (3, None), (3, "")] + [(10 + k, f"they wrote from here{' !' * k}") for k in range(1500)]
+    found = personal_data(documents(rows)).where("doc_id is null or doc_id < 10").collect()
+    assert sorted((r.doc_id or 0, [(s.start, s.end) for s in r.spans]) for r in found) == [
+        (0, [(0, 10), (11, 21), (33, 50)]), (1, [(0, 10), (11, 21), (33, 50)]), (1, [(0, 10), (11, 21), (33, 50)]), (2, [(0, 10), (11, 21), (33, 50)]), (3, []), (3, [])]

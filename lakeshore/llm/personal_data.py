op10_personal_data: search for addresses and cards only in texts that can hold one

Symptom: the pass that looks for e-mail addresses, IP addresses, cards and phone numbers took 54 JVM CPU seconds over 0.51 GB of documents.
Evidence: each text with a full stop was cut up twice in search of IP addresses, and each text with a digit twice in search of cards, though only 2,517 of 51,282 texts (0.10 GB) hold personal data of any kind.
Fix: a text is searched in full only if it has four numbers joined by full stops, or 14 digits in a row with at most one blank or hyphen between them, the least that a match needs.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 959 -> 635 s, shuffle 0.36 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 3.62 -> 3.62 GB, longest task 22 -> 18 s, peak JVM execution memory of a task 299 -> 299 MB; at 6 GB of input CPU 6824 -> 3989 s, shuffle 10.19 -> 10.19 GB, spill 0.00 -> 0.00 GB, read 36.15 -> 36.15 GB, longest task 49 -> 39 s, peak JVM execution memory of a task 404 -> 404 MB; with hot keys, at 0.6 GB of input CPU 491 -> 353 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 1.06 -> 1.06 GB, longest task 11 -> 9 s, peak JVM execution memory of a task 283 -> 283 MB.

@@ -85,10 +85,11 @@ def base_spans(text: Column) -> Column:
     ``kind`` is the place in :data:`KINDS`. Within a kind, matches are leftmost
     and do not overlap; one that fails its check is dropped.
     """
+    # Most texts hold no address or card: a cheap look for the least that a match needs spares them the full search.
     tests = [
         (EMAIL, text.contains("@"), lambda m: F.lit(True)),
-        (IP, text.contains("."), lambda m: m.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")),
-        (CARD, text.rlike("[0-9]"), lambda m: F.length(_digits(m)).between(14, 19) & _luhn(_digits(m))),
+        (IP, text.rlike(r"[0-9](?:\.[0-9]++){3}"), lambda m: m.rlike(rf"^{BYTE}(?:\.{BYTE}){{3}}$")),
+        (CARD, text.rlike(r"[0-9](?:[\x20-]?[0-9]){13}"), lambda m: F.length(_digits(m)).between(14, 19) & _luhn(_digits(m))),
         (PHONE, text.contains("+"), lambda m: F.length(_digits(m)).between(10, 15)),
     ]
     none = F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>")

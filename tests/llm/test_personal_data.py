@@ -26,7 +26,7 @@ def plain(text):
 # Invented for the test: no real person, card or machine.
 TEXTS = [
     "a@b.c", "x a.b+c@d-e.example.org. next@", "a@b.com.@c.de", "@a.b a@b a@b.", "é 😀 me@x.example 1.2.3.4", "256.1.1.1 01.002.3.4 1.2.3.4.5.6.7.8 1.2.3", "0000000000255.0.0.0",
-    "4111 1111 1111 1111", "4111-1111-1111-1112 4111111111111111", "4111  1111 1111 1111", "+1 (980) 555-6268", "+1-2", "+12345678901 2345678", "++1 234 567 8901", "+1 234 567 8901.",
+    "4111 1111 1111 1111", "4111-1111-1111-1112 4111111111111111", "4111  1111 1111 1111", "0" * 13, "0" * 14, "-".join("0" * 14), "0" * 20, "+1 (980) 555-6268", "+1-2", "+12345678901 2345678", "++1 234 567 8901", "+1 234 567 8901.",
     "", None, "\n", "1" * 50000, "a" * 50000, "a@" * 20000, "+1 " * 20000, "a@b" + ".c" * 20000, "1.2.3.4 " * 800, "".join(f"é u{k}@mail.example, " for k in range(40_000)), "4111111111111111 +14155550100 a@b.example",
 ]
 

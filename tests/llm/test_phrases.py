@@ -56,6 +56,15 @@ def test_equals_plain_counting(documents, least, longest, share, top):
     assert sorted(map(tuple, result.collect())) == expected(rows, least, longest, share, top)
 
 
+def test_two_lengths_share_a_pass_from_four_words_on(documents, monkeypatch):
+    passes, count = [], phrases.frequent_hashes
+    monkeypatch.setattr(phrases, "frequent_hashes", lambda texts, lengths, *rest: passes.append([*lengths]) or count(texts, lengths, *rest))
+    rows = texts(3, 60) + [("one two three four five six seven", "en"), (None, None)] * 3
+    docs = documents([(i, t, None, lang) for i, (t, lang) in enumerate(rows)])
+    assert sorted(map(tuple, collocations(docs, 3, 6, 100, 2000).collect())) == expected(rows, 3, 6, 100, 2000)
+    assert passes == [[2], [3], [4, 5], [6]]
+
+
 def test_products_beyond_64_bits(spark, documents, monkeypatch):
     """Counts of a very large corpus, given instead of counted."""
     big = 3 * 10**12
